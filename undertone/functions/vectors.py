@@ -1,6 +1,6 @@
 """Column expressions over ``array<double>`` vectors."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,24 +22,32 @@ def dot(left: Column, right: Column) -> Column:
     return F.aggregate(multiply(left, right), F.lit(0.0), lambda total, entry: total + entry)
 
 
+def length(vector: Column) -> Column:
+    return _from_length(vector, lambda size: size)
+
+
 def norm(vector: Column) -> Column:
     """Euclidean length, with a negligible one given as 0."""
-    return F.aggregate(
-        vector,
-        F.lit(0.0),
-        lambda total, entry: total + entry * entry,
-        lambda total: F.when(total < NEGLIGIBLE**2, 0.0).otherwise(F.sqrt(total)),
-    )
+    return _from_length(vector, lambda size: F.when(size < NEGLIGIBLE, 0.0).otherwise(size))
 
 
 def unit(vector: Column) -> Column:
     """The vector scaled to length 1, or null if it is negligible."""
-    return F.aggregate(
-        vector,
-        F.lit(0.0),
-        lambda total, entry: total + entry * entry,
-        lambda total: F.when(total >= NEGLIGIBLE**2, scale(vector, 1 / F.sqrt(total))),
-    )
+    return _from_length(vector, lambda size: F.when(size >= NEGLIGIBLE, scale(vector, 1 / size)))
+
+
+def cosine(query: Column, item: Column) -> Column:
+    """Null if the query is zero or the item is negligible."""
+    return F.try_divide(dot(query, item), length(query) * norm(item))
+
+
+def distance(left: Column, right: Column) -> Column:
+    return length(F.zip_with(left, right, lambda a, b: a - b))
+
+
+def signature(vector: Column) -> Column:
+    """A hash that copies of a unit vector share even if their last digits differ."""
+    return F.xxhash64(F.transform(vector, lambda entry: F.rint(entry * 1e8).cast("bigint")))
 
 
 def scale(vector: Column, factor: Column | float) -> Column:
@@ -52,3 +60,10 @@ def add(left: Column, right: Column) -> Column:
 
 def multiply(left: Column, right: Column) -> Column:
     return F.zip_with(left, right, lambda a, b: a * b)
+
+
+def _from_length(vector: Column, result: Callable[[Column], Column]) -> Column:
+    """Work out the length once; named as an ordinary column it would be computed again for every use."""
+    return F.aggregate(
+        vector, F.lit(0.0), lambda total, entry: total + entry * entry, lambda total: result(F.sqrt(total))
+    )

@@ -14,7 +14,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from undertone.limits import SOLVER_BYTES
@@ -221,7 +221,7 @@ class ShardedPanels(Panels):
         shipped = self._matrix.columns_by_block().join(last, "column")
         return blocks.groupBy("block").cogroup(by_block(shipped, self._matrix.block_count)).applyInArrow(run, schema)
 
-    def _by_shard(self, rows: DataFrame):
+    def _by_shard(self, rows: DataFrame) -> GroupedData:
         return by_block(rows.withColumn("block", block_of("column", self._shards)), self._shards)
 
 

@@ -1,5 +1,6 @@
 """One block of a sparse matrix, as a task holds it."""
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -27,8 +28,22 @@ class SparseRows(NamedTuple):
         return cls(by_length, lengths[by_length], columns[order], weights[order])
 
     def __matmul__(self, dense: np.ndarray) -> np.ndarray:
+        product = np.zeros((len(self.rows), dense.shape[1]))
+        for rows, weights, gathered in self._runs(dense):
+            product[rows] = (weights @ gathered)[:, 0]
+        return product
+
+    def ratio_product(self, own: np.ndarray, dense: np.ndarray) -> np.ndarray:
+        """``(self / (own @ dense.T)) @ dense``, with the division done only where there are entries."""
+        product = np.zeros_like(own)
+        for rows, weights, gathered in self._runs(dense):
+            fitted = own[rows, None] @ gathered.transpose(0, 2, 1)
+            product[rows] = ((weights / fitted) @ gathered)[:, 0]
+        return product
+
+    def _runs(self, dense: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Runs of equally long rows: their numbers, their weights, and the dense rows of their columns."""
         dense, width = np.ascontiguousarray(dense), dense.shape[1]
-        product = np.zeros((len(self.rows), width))
         start = 0
         runs = np.unique(self.lengths, return_index=True, return_counts=True)
         for length, first, count in zip(*(run.tolist() for run in runs)):
@@ -37,9 +52,8 @@ class SparseRows(NamedTuple):
                 rows = self.rows[at : min(at + step, first + count)]
                 span = slice(start, start + len(rows) * length)
                 gathered = dense.take(self.columns[span], axis=0).reshape(len(rows), length, width)
-                product[rows] = (self.weights[span].reshape(len(rows), 1, length) @ gathered)[:, 0]
+                yield rows, self.weights[span].reshape(len(rows), 1, length), gathered
                 start = span.stop
-        return product
 
     def to_bytes(self) -> bytes:
         indices = np.concatenate([self.rows, self.lengths, self.columns], dtype=np.int32)

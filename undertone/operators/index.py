@@ -3,7 +3,7 @@
 from dataclasses import asdict, dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from undertone.functions.weights import Weighting, weight
@@ -37,6 +37,11 @@ class Index:
         size = self.saved.properties.get("corpus_size")
         return self.postings.select("doc_id").distinct().count() if size is None else size
 
+    @property
+    def occurrences(self) -> int:
+        """The number of terms in the corpus, with repeats."""
+        return self.saved.properties["occurrences"]
+
     @property
     def fingerprint(self) -> str:
         """A checksum of the ids and texts that were indexed."""
@@ -108,7 +113,7 @@ def load_index(spark: SparkSession, path: str) -> Index:
     return Index(Store(spark, path).load("index"))
 
 
-def corpus_fingerprint(corpus: DataFrame, *columns: str) -> str:
+def corpus_fingerprint(corpus: DataFrame, *columns: Column | str) -> str:
     """A checksum of ``doc_id`` and the given columns that does not depend on the order of the rows."""
     checksum = F.xxhash64(F.col("doc_id").cast("bigint"), *columns)
     return _fingerprint(*corpus.agg(F.count("*"), F.bit_xor(checksum)).first())
@@ -134,12 +139,26 @@ def term_totals(postings: DataFrame) -> DataFrame:
 def publish_index(store: Store, draft: Version, analyzer: Analyzer) -> Index:
     """Measure a draft index from its files and make it the store's newest version."""
     index = Index(draft)
-    documents = index.documents.agg(F.count("*"), F.bit_xor("checksum"), F.count_if(F.col("length") > 0))
-    terms = index.terms.agg(F.count("*"), F.sum("df"), F.sum(F.octet_length("term")))
-    (size, checksum, indexed), (vocabulary, postings, term_bytes) = documents.union(terms).collect()
-    shape = MatrixShape(vocabulary, indexed, postings or 0, term_bytes or 0)
-    properties = {"corpus_size": size, "fingerprint": _fingerprint(size, checksum), "shape": asdict(shape)}
-    return Index(store.publish(draft, kind="index", analyzer=analyzer.settings(), **properties))
+    totals = index.documents.unionByName(index.terms, allowMissingColumns=True).agg(
+        F.count("doc_id"),
+        F.bit_xor("checksum"),
+        F.sum("occurrences"),
+        F.count("term"),
+        F.count_if(F.col("length") > 0),
+        F.sum("df"),
+        F.sum(F.octet_length("term")),
+    )
+    size, checksum, occurrences, *shape = (total or 0 for total in totals.first())
+    saved = store.publish(
+        draft,
+        kind="index",
+        analyzer=analyzer.settings(),
+        corpus_size=size,
+        fingerprint=_fingerprint(size, checksum),
+        occurrences=occurrences,
+        shape=asdict(MatrixShape(*shape)),
+    )
+    return Index(saved)
 
 
 def index_totals(index: Index) -> DataFrame:

@@ -106,6 +106,9 @@ def fit_model(
             "terms": index.terms.select("term", "df"),
             "spectrum": small_table(spark, spectrum, "component int, sigma double, inv_sigma double").coalesce(1),
         }
+        if (applied := index.saved.read_if_saved("applied")) is not None:
+            # The model inherits the index's record of edits, so that a late, older edit is not folded in.
+            tables["applied"] = applied
         draft = store.write(tables)
     recipe = _recipe(index, rank, weighting, tolerance)
     return Model(store.publish(draft, **recipe, corpus_size=index.corpus_size, effective_rank=len(sigma), sigma=sigma))

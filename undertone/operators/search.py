@@ -87,7 +87,7 @@ def feedback_search(model: Model, queries: DataFrame, top: int = DEFAULT_HITS, p
     first = materialize(nearest(asked, model.document_vectors))
     found = attach(first, model.document_vectors)
     centres = found.groupBy("query_id").agg(mean_vector(vectors.unit(F.col("vector"))).alias("centre"))
-    length = F.sqrt(vectors.dot(F.col("vector"), F.col("vector")))
+    length = vectors.length(F.col("vector"))
     moved = vectors.add(F.col("vector"), vectors.scale(F.col("centre"), pull * length))
     second = nearest(asked.join(centres, "query_id").withColumn("vector", moved).drop("centre"), model.document_vectors)
     earlier = first.select("query_id", "doc_id", F.col("rank").alias("first_rank"))
@@ -101,7 +101,7 @@ def explain_hits(model: Model, index: Index, queries: DataFrame, top: int = DEFA
     """
     asked = materialize(query_vectors(model, queries).select("query_id", "vector", F.lit(top).alias("depth")))
     hits = attach(nearest(asked, model.document_vectors), model.document_vectors.toDF("doc_id", "document"))
-    lengths = asked.select("query_id", F.sqrt(vectors.dot(F.col("vector"), F.col("vector"))).alias("length"))
+    lengths = asked.select("query_id", vectors.length(F.col("vector")).alias("length"))
     counts = model.analyzer.term_counts(queries, "query_text", ["query_id"])
     terms = attach(counts, model.term_vectors, "term").where(F.col("vector").isNotNull())
 

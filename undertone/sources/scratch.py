@@ -45,10 +45,10 @@ def fresh_path(spark: SparkSession, label: str) -> str:
 
 
 class ScratchTable:
-    """A DataFrame written to a fresh folder; ``rows`` reads it back."""
+    """A DataFrame written to a fresh folder; ``rows`` reads it back, in another session if one is given."""
 
-    def __init__(self, frame: DataFrame, partition_by: tuple[str, ...] = ()):
-        spark = frame.sparkSession
+    def __init__(self, frame: DataFrame, partition_by: tuple[str, ...] = (), spark: SparkSession | None = None):
+        spark = spark or frame.sparkSession
         self._path = fresh_path(spark, "table")
         if (made := _scope.get()) is not None:
             made.append(self)

@@ -6,6 +6,7 @@ readable, and readers of an older version are never disturbed. One job writes to
 """
 
 import json
+from collections.abc import Callable
 from dataclasses import asdict, dataclass, replace
 from functools import reduce
 from typing import Any
@@ -93,6 +94,9 @@ class Store:
         self._files = FileSystem(spark, str(path))
         self.path = self._files.qualified(str(path))
 
+    def is_empty(self) -> bool:
+        return self._latest_number() == 0
+
     def latest(self) -> Version | None:
         """The newest version, or ``None`` if there is none or some of its files have gone."""
         number = self._latest_number()
@@ -180,7 +184,7 @@ class Store:
         return Version(self.spark, self.path, number, tables, manifest["properties"])
 
 
-def _relocate(table: Table, move) -> Table:
+def _relocate(table: Table, move: Callable[[str], str]) -> Table:
     """Manifests name a store's own folders relative to it, so that the store can be copied elsewhere."""
     parts = tuple(Part(move(part.rows), part.replaced and move(part.replaced)) for part in table.parts)
     sizes = {move(folder): size for folder, size in table.folder_bytes.items()}
