@@ -4,5 +4,40 @@ import sys
 
 from pyspark import cloudpickle
 
+from undertone.operators.analysis import Analyzer
+from undertone.operators.changes import fold_in_documents, update_index, update_model
+from undertone.operators.evaluation import GroundTruth, evaluate_model
+from undertone.operators.experiments import rank_sweep
+from undertone.operators.index import Index, build_index, load_index
+from undertone.operators.model import Model, fit_model, load_model
+from undertone.operators.requests import answer_requests
+from undertone.operators.search import attach, search, search_text
+from undertone.session import create_session
+from undertone.sources.scratch import scratch_scope
+from undertone.sources.store import IncompleteError
+
+__all__ = [
+    "Analyzer",
+    "GroundTruth",
+    "IncompleteError",
+    "Index",
+    "Model",
+    "answer_requests",
+    "attach",
+    "build_index",
+    "create_session",
+    "evaluate_model",
+    "fit_model",
+    "fold_in_documents",
+    "load_index",
+    "load_model",
+    "rank_sweep",
+    "scratch_scope",
+    "search",
+    "search_text",
+    "update_index",
+    "update_model",
+]
+
 # Task code travels with each job, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

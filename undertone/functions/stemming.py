@@ -1,6 +1,7 @@
 """English suffix stripping, after Porter (1980), "An Algorithm for Suffix Stripping"."""
 
-from collections.abc import Collection
+from collections import defaultdict
+from collections.abc import Callable, Iterable
 
 # The paper's suffix tables, in its order: step 1a, step 2, step 3 and step 4.
 PLURALS = {"sses": "ss", "ies": "i", "ss": "ss", "s": ""}
@@ -37,17 +38,42 @@ DERIVED_SUFFIXES = {
 }
 FINAL_SUFFIXES = "al ance ence er ic able ible ant ement ment ent ion ou ism ate iti ous ive ize".split()
 
+# Vowels, "y", whose role depends on its neighbour, and everything else as consonants.
+_LETTER_KINDS = defaultdict(lambda: "c", str.maketrans("aeiouy", "vvvvvy"))
+
+
+def _splitter(suffixes: Iterable[str]) -> Callable[[str], tuple[str, str]]:
+    """A function that cuts off the longest of the suffixes that a word ends in, if any."""
+    longest_first = tuple(sorted(suffixes, key=len, reverse=True))
+
+    def split(word: str) -> tuple[str, str]:
+        if not word.endswith(longest_first):
+            return word, ""
+        suffix = next(filter(word.endswith, longest_first))
+        return word.removesuffix(suffix), suffix
+
+    return split
+
+
+_split_plural = _splitter(PLURALS)
+_split_participle = _splitter(["eed", "ed", "ing"])
+_split_final = _splitter(FINAL_SUFFIXES)
+_REWRITES = [(_splitter(rules), rules) for rules in (COMPOUND_SUFFIXES, DERIVED_SUFFIXES)]
+
 
 def stem(token: str) -> str:
     """The stem of a lower-case token. Tokens of one or two characters are left alone."""
     if len(token) < 3:
         return token
-    word = _strip_participle(_rewrite(token, PLURALS, least_measure=0))
+    base, suffix = _split_plural(token)
+    word = _strip_participle(base + PLURALS.get(suffix, ""))
     if word.endswith("y") and "v" in _shape(word[:-1]):
         word = word[:-1] + "i"
-    word = _rewrite(word, COMPOUND_SUFFIXES, least_measure=1)
-    word = _rewrite(word, DERIVED_SUFFIXES, least_measure=1)
-    base, suffix = _split(word, FINAL_SUFFIXES)
+    for split, rules in _REWRITES:
+        base, suffix = split(word)
+        if suffix and _measure(base) > 0:
+            word = base + rules[suffix]
+    base, suffix = _split_final(word)
     if suffix and _measure(base) > 1 and (suffix != "ion" or base.endswith(("s", "t"))):
         word = base
     if word.endswith("e") and _measure(word[:-1]) > 0 and not _is_short(word[:-1]):
@@ -57,11 +83,7 @@ def stem(token: str) -> str:
 
 def _shape(word: str) -> str:
     """``v`` for each vowel and ``c`` for anything else; ``y`` is a vowel after a consonant."""
-    shape = []
-    for letter in word:
-        vowel = letter in "aeiou" or (letter == "y" and shape[-1:] == ["c"])
-        shape.append("v" if vowel else "c")
-    return "".join(shape)
+    return word.translate(_LETTER_KINDS).replace("cy", "cv").replace("yy", "cv").replace("y", "c")
 
 
 def _measure(word: str) -> int:
@@ -74,21 +96,8 @@ def _is_short(word: str) -> bool:
     return shape.count("vc") == 1 and shape.endswith("cvc") and word[-1] not in "wxy"
 
 
-def _split(word: str, suffixes: Collection[str]) -> tuple[str, str]:
-    """Cut off the longest of the suffixes that the word ends in, if any."""
-    if not word.endswith(tuple(suffixes)):
-        return word, ""
-    suffix = max(filter(word.endswith, suffixes), key=len)
-    return word.removesuffix(suffix), suffix
-
-
-def _rewrite(word: str, rules: dict[str, str], least_measure: int) -> str:
-    base, suffix = _split(word, rules)
-    return base + rules[suffix] if suffix and _measure(base) >= least_measure else word
-
-
 def _strip_participle(word: str) -> str:
-    base, suffix = _split(word, ("eed", "ed", "ing"))
+    base, suffix = _split_participle(word)
     if suffix == "eed":
         return base + "ee" if _measure(base) > 0 else word
     if not suffix or "v" not in _shape(base):

@@ -4,6 +4,7 @@ None of them shuffles. Stemming and counting run on Arrow batches, where each di
 batch is looked at once.
 """
 
+import string
 from collections.abc import Callable, Collection, Iterator
 from functools import lru_cache
 
@@ -18,9 +19,11 @@ from undertone.functions.stemming import stem
 # ASCII white space, as the inside of a character class.
 WHITE_SPACE = r" \t\n\x0B\f\r"
 
-# What normalisation deletes: everything but letters, ASCII digits, "_", "^", "-" and white space.
-NOT_ASCII_WORD = rf"[^A-Za-z0-9_^\-{WHITE_SPACE}]"
-NOT_UNICODE_WORD = rf"[^\p{{L}}0-9_^\-{WHITE_SPACE}]"
+# What normalisation keeps besides letters of other scripts: ASCII letters and digits, "_", "^", "-" and
+# white space. Java matches a class of single characters several times faster than one of ranges.
+KEPT = rf"{string.ascii_letters}{string.digits}_^\-{WHITE_SPACE}"
+NOT_ASCII_WORD = f"[^{KEPT}]"
+NOT_UNICODE_WORD = rf"(?![{KEPT}])\P{{L}}"
 
 REMEMBERED_STEMS = 1 << 18
 

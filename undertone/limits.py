@@ -2,7 +2,9 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, StringType
 
 
 @dataclass(frozen=True)
@@ -25,3 +27,14 @@ SOLVER_BYTES = Limit("spark.undertone.solverBytes", 1 << 30)
 
 # What a row is assumed to cost in a broadcast hash table, apart from its strings and arrays.
 ROW_BYTES = 64
+
+
+def row_bytes(frame: DataFrame) -> Column:
+    """The memory a row takes, for rows of scalars, strings and arrays of numbers."""
+    sizes = [f"{ROW_BYTES}L"]
+    for field in frame.schema:
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            sizes.append(f"coalesce(octet_length(`{field.name}`), 0)")
+        elif isinstance(field.dataType, ArrayType):
+            sizes.append(f"8L * coalesce(array_size(`{field.name}`), 0)")
+    return F.expr(" + ".join(sizes))

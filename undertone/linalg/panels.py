@@ -7,8 +7,10 @@ panels are broadcast while they fit ``SOLVER_BYTES`` and live in a sharded table
 """
 
 import math
+import os
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
+from concurrent.futures import Executor, ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
 
@@ -22,12 +24,14 @@ from undertone.linalg.arrays import contiguous, pack_rows, places_of, to_matrix,
 from undertone.linalg.matrix import BlockedMatrix, unpack_blocks
 from undertone.linalg.products import block_of, by_block, matrix_total
 from undertone.linalg.sparse import Block, SparseRows
+from undertone.linalg.threads import single_threaded_blas
 from undertone.sources.scratch import ScratchTable
 
 Step = Callable[[list[np.ndarray]], list[np.ndarray]]
 Measure = Callable[[list[np.ndarray]], np.ndarray]
 Kernel = Callable[[Block, np.ndarray], np.ndarray]
 
+CHUNK_ROWS = 1500
 SHARD_BYTES = 128 << 20
 
 
@@ -77,23 +81,24 @@ class MemoryPanels(Panels):
 
 
 class BroadcastPanels(Panels):
-    """Panels of a checked size. A sweep broadcasts one of them and is a single job."""
+    """Panels of a checked size, in chunks of rows. A sweep broadcasts one panel and is a single job."""
 
-    def __init__(self, matrix: BlockedMatrix, start: DataFrame):
+    def __init__(self, matrix: BlockedMatrix, start: DataFrame, threads: Executor):
         table = start.toArrow().sort_by("column")
-        self._matrix, self._context = matrix, matrix.spark.sparkContext
+        self._matrix, self._context, self._threads = matrix, matrix.spark.sparkContext, threads
         self._numbers = matrix.blocks.drop("row_keys")
         self._keys = self._context.broadcast(contiguous(table["column"]))
-        self._panels = [to_matrix(table["vector"])]
+        self._chunks = [[rows] for rows in np.array_split(to_matrix(table["vector"]), 1 + len(table) // CHUNK_ROWS)]
 
     def update(self, step: Step) -> None:
-        self._panels = step(self._panels)
+        self._chunks = list(self._threads.map(step, self._chunks))
 
     def total(self, measure: Measure) -> np.ndarray:
-        return measure(self._panels)
+        return sum(self._threads.map(measure, self._chunks))
 
     def sweep(self, kernel: Kernel) -> None:
-        keys, panel = self._keys, self._context.broadcast(self._panels[-1])
+        last = self._whole(-1)
+        keys, panel = self._keys, self._context.broadcast(last)
 
         def product(batch: pa.RecordBatch) -> np.ndarray:
             total = np.zeros_like(panel.value)
@@ -102,12 +107,14 @@ class BroadcastPanels(Panels):
                 total[used] += kernel(block, panel.value[used])
             return total
 
-        shape = self._panels[-1].shape
-        self._panels.append(matrix_total(self._numbers, product, shape, self._matrix.block_count))
+        swept = matrix_total(self._numbers, product, last.shape, self._matrix.block_count)
         panel.destroy()
+        for chunk, rows in zip(self._chunks, np.array_split(swept, len(self._chunks))):
+            chunk.append(rows)
 
     def column_vectors(self, panel: int) -> DataFrame:
-        keys, values, parts = self._keys, self._context.broadcast(self._panels[panel]), self._matrix.block_count
+        keys, values = self._keys, self._context.broadcast(self._whole(panel))
+        parts = min(len(self._chunks), self._context.defaultParallelism)
 
         def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -119,7 +126,7 @@ class BroadcastPanels(Panels):
         return self._matrix.spark.range(0, parts, 1, parts).mapInArrow(emit, schema)
 
     def row_vectors(self, kernel: Kernel) -> DataFrame:
-        keys, panel = self._keys, self._context.broadcast(self._panels[-1])
+        keys, panel = self._keys, self._context.broadcast(self._whole(-1))
 
         def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -129,6 +136,9 @@ class BroadcastPanels(Panels):
 
         return self._matrix.blocks.mapInArrow(emit, f"key {self._matrix.row_type}, vector array<double>")
 
+    def _whole(self, panel: int) -> np.ndarray:
+        return np.vstack([chunk[panel] for chunk in self._chunks])
+
 
 class ShardedPanels(Panels):
     """Panels of any size, kept side by side in a table with one row per key.
@@ -248,7 +258,11 @@ def open_panels(
     matrix = BlockedMatrix(entries, entry_count, joinable=sharded)
     try:
         first = start(matrix.columns_by_block().select("column").distinct())
-        yield ShardedPanels(matrix, first, width, working_bytes) if sharded else BroadcastPanels(matrix, first)
+        with single_threaded_blas(), ThreadPoolExecutor(os.cpu_count()) as threads:
+            if sharded:
+                yield ShardedPanels(matrix, first, width, working_bytes)
+            else:
+                yield BroadcastPanels(matrix, first, threads)
     finally:
         matrix.release()
 

@@ -21,7 +21,7 @@ Vectors = TypeVar("Vectors", DataFrame, pa.Table)
 
 # Relative residuals at which iteration stops. Cosines are sensitive to where the rank cuts the
 # spectrum, so a converged fit needs far more digits than its scores show.
-CONVERGED = 1e-10
+CONVERGED = 1e-9
 APPROXIMATE = 0.1
 
 # Singular values up to this share of the largest count as zero.

@@ -1,0 +1,36 @@
+"""Keeping NumPy's matrix library from fighting Spark for the cores of the machine that submits jobs."""
+
+import ctypes
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from threading import Lock
+
+import numpy as np
+
+_lock = Lock()
+_earlier_counts: list[int] = []
+
+
+@contextmanager
+def single_threaded_blas() -> Iterator[None]:
+    """Run matrix products on the calling thread only; the earlier setting returns with the last user.
+
+    OpenBLAS threads spin while they wait for each other. Next to a busy JVM or a second fit, that makes
+    small products ten times slower. With any other matrix library this does nothing.
+    """
+    get_count, set_count = _openblas("get_num_threads"), _openblas("set_num_threads")
+    with _lock:
+        _earlier_counts.append(get_count())
+        set_count(1)
+    try:
+        yield
+    finally:
+        with _lock:
+            set_count(_earlier_counts.pop())
+
+
+def _openblas(function: str) -> Callable[..., int]:
+    try:
+        return getattr(ctypes.CDLL(np.linalg._umath_linalg.__file__), f"scipy_openblas_{function}64_")
+    except (AttributeError, OSError):
+        return lambda *count: 1

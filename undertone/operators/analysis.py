@@ -4,6 +4,7 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from typing import Any
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,6 +62,11 @@ def total_count(counts: Column) -> Column:
     return F.aggregate(counts["tf"], F.lit(0).cast("bigint"), lambda total, tf: total + tf)
 
 
+def english_stop_words() -> list[str]:
+    """The English stop list that comes with Spark. It needs an active session."""
+    return StopWordsRemover.loadDefaultStopWords("english")
+
+
 def read_stop_words(words: DataFrame) -> list[str]:
     """The entries of a one-column table, refusing one that is too long to be a stop list."""
     rows = words.take(MOST_STOP_WORDS + 1)

@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from undertone.functions.weights import Weighting, weight
-from undertone.limits import BROADCAST_BYTES, ROW_BYTES
+from undertone.limits import BROADCAST_BYTES, ROW_BYTES, row_bytes
 from undertone.linalg.svd import MatrixShape
 from undertone.operators.analysis import Analyzer, total_count
-from undertone.operators.joins import row_bytes, skew_join
+from undertone.operators.joins import skew_join
 from undertone.operators.ranking import dense_ids, number_rows
 from undertone.sources.store import Store, Version
 

@@ -2,26 +2,14 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType
 
-from undertone.limits import BROADCAST_BYTES, ROW_BYTES, TASK_ROWS
+from undertone.limits import BROADCAST_BYTES, TASK_ROWS, row_bytes
 from undertone.sources.tables import small_table
 
 # Only this many of the heaviest keys are split; each of the others has under 0.01% of the rows.
 MOST_HOT_KEYS = 10_000
 
 
-def row_bytes(frame: DataFrame) -> Column:
-    """The memory a row takes, for rows of scalars, strings and arrays of numbers."""
-    total = F.lit(ROW_BYTES).cast("bigint")
-    for field in frame.schema:
-        if isinstance(field.dataType, (StringType, BinaryType)):
-            total += F.coalesce(F.octet_length(field.name), F.lit(0))
-        elif isinstance(field.dataType, ArrayType):
-            total += 8 * F.coalesce(F.array_size(field.name), F.lit(0))
-    return total
-
-
 def lookup_join(
     rows: DataFrame, table: DataFrame, key: str, how: str = "inner", load: DataFrame | None = None
 ) -> DataFrame:

@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import accumulate
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from undertone.sources.scratch import materialize
+from undertone.sources.tables import small_table
 
 Order = Sequence[Column | str]
 
@@ -44,9 +46,8 @@ def number_rows(
         ordered.withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
     )
     extents = sliced.groupBy(*by, "_slice").agg(F.count("*").alias("_rows"), F.min("_place").alias("_start"))
-    earlier = F.sum("_rows").over(Window.partitionBy(*by).orderBy("_slice")) - F.col("_rows")
-    shifts = extents.select(
-        F.struct(*by, "_slice").alias("_extent"), (earlier - F.col("_start") + first).alias("_shift")
+    shifts = _with_earlier_rows(extents, by).select(
+        F.struct(*by, "_slice").alias("_extent"), (F.col("_earlier") - F.col("_start") + first).alias("_shift")
     )
     same_extent = reduce(and_, [F.col(key).eqNullSafe(F.col("_extent")[key]) for key in (*by, "_slice")])
     return sliced.join(shifts, same_extent).select(*frame.columns, (F.col("_place") + F.col("_shift")).alias(name))
@@ -55,3 +56,14 @@ def number_rows(
 def dense_ids(frame: DataFrame, order: Order, name: str) -> DataFrame:
     """Number all rows from 0 without gaps."""
     return number_rows(frame, order, name=name, first=0)
+
+
+def _with_earlier_rows(extents: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add ``_earlier``, the rows of the same group in earlier slices. A group has one extent per slice."""
+    if by:
+        so_far = F.sum("_rows").over(Window.partitionBy(*by).orderBy("_slice"))
+        return extents.withColumn("_earlier", so_far - F.col("_rows"))
+    slices = sorted(extents.collect())
+    earlier = accumulate((extent["_rows"] for extent in slices), initial=0)
+    rows = [(*extent, count) for extent, count in zip(slices, earlier)]
+    return small_table(extents.sparkSession, rows, "_slice int, _rows bigint, _start bigint, _earlier bigint")

@@ -5,6 +5,7 @@ Queries that fit the broadcast limit are sent to the items, which are scanned in
 sides are cut into blocks of that size, and a shuffle brings the blocks together for a matrix product.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
@@ -12,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from undertone.limits import BROADCAST_BYTES
+from undertone.limits import BROADCAST_BYTES, row_bytes
 from undertone.linalg.cosines import (
     HISTOGRAM_BINS,
     NO_SCORE,
@@ -23,14 +24,13 @@ from undertone.linalg.cosines import (
     score_histograms,
 )
 from undertone.linalg.products import type_of
-from undertone.operators.joins import row_bytes
 from undertone.operators.ranking import SHALLOW_DEPTH, Order, best_first, number_rows, top_rows
 from undertone.sources.scratch import materialize
 
 Kernel = Callable[[pa.Table, Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 # Columns that steer the scoring and do not identify a query or an item.
-CONTROLS = ("vector", "depth", "floor", "cell")
+CONTROLS = ("vector", "depth", "floor", "cell", "bytes")
 
 # What a task needs for each hit that it holds.
 HIT_BYTES = 24
@@ -48,7 +48,7 @@ def hit_order(item: str) -> Order:
 def cosine_scores(queries: DataFrame, items: DataFrame, at_least: float | None = None) -> DataFrame:
     """The ``score`` of every pair, null where a vector is negligible, or only those rounding to ``at_least``."""
     floor = NO_SCORE if at_least is None else at_least - TIE_SLACK
-    pairs = _scored(materialize(queries).withColumn("floor", F.lit(floor)), items, pairs_above_floor)
+    pairs = _scored(_sized(materialize(queries).withColumn("floor", F.lit(floor))), items, pairs_above_floor)
     if at_least is None:
         return pairs
     return pairs.where(F.rint(F.col("score") * 10.0**SCORE_DECIMALS) >= round(at_least * 10**SCORE_DECIMALS))
@@ -59,52 +59,61 @@ def nearest(queries: DataFrame, items: DataFrame) -> DataFrame:
 
     If both tables have a ``cell`` column, a query meets only the items of the cells it is listed under.
     """
-    queries = materialize(queries.where("depth >= 1").withColumn("depth", F.col("depth").cast("bigint")))
-    deepest = queries.agg(F.max("depth")).first()[0] or 1
     keys, (item,) = key_columns(queries), key_columns(items)
-    queries = queries.withColumn("wanted", F.col("depth"))
-    is_shallow = F.col("depth") <= SHALLOW_DEPTH
-
-    pairs = _scored(queries.where(is_shallow), items, best_pairs, HIT_BYTES * F.col("depth"))
-    hits = top_rows(pairs, keys, hit_order(item), min(deepest, SHALLOW_DEPTH))
-    if deepest > SHALLOW_DEPTH:
-        pairs = materialize(_scored(_with_floors(queries.where(~is_shallow), items), items, pairs_above_floor))
-        hits = hits.unionByName(number_rows(pairs, hit_order(item), keys))
+    depth, is_shallow = F.col("depth"), F.col("depth") <= SHALLOW_DEPTH
+    queries = materialize(queries.where(depth >= 1).withColumn("depth", depth.cast("bigint")))
+    queries = _sized(queries.withColumn("wanted", depth), F.when(is_shallow, HIT_BYTES * depth).otherwise(0))
+    deepest, size = queries.agg(F.max(depth), F.sum("bytes")).first()
+
+    pairs = _scored(queries.where(is_shallow), items, best_pairs, size)
+    hits = top_rows(pairs, keys, hit_order(item), min(deepest or 1, SHALLOW_DEPTH))
+    if deepest and deepest > SHALLOW_DEPTH:
+        pairs = _scored(_with_floors(queries.where(~is_shallow), items), items, pairs_above_floor, size)
+        hits = hits.unionByName(number_rows(materialize(pairs), hit_order(item), keys))
     return hits.where("rank <= wanted").select(*keys, F.col("rank").cast("int"), item, "score")
 
 
+def _sized(vectors: DataFrame, state_bytes: Column | int = 0) -> DataFrame:
+    """Add ``bytes``: what a task needs for the row and for what the kernel remembers about it."""
+    return vectors.withColumn("bytes", row_bytes(vectors) + state_bytes)
+
+
 def _with_floors(queries: DataFrame, items: DataFrame) -> DataFrame:
     """For lists too long for a task to hold: from a histogram, a score that enough items reach."""
     keys = key_columns(queries)
-    bands = _meet(queries, items, score_histograms, "floor double, items bigint", F.lit(8 * HISTOGRAM_BINS))
+    bands = _meet(_sized(queries, 8 * HISTOGRAM_BINS), items, score_histograms, "floor double, items bigint")
     bands = bands.groupBy(*keys, "floor").agg(F.sum("items").alias("items"))
     better = F.sum("items").over(Window.partitionBy(*keys).orderBy(F.desc("floor"))) - F.col("items")
     needed = bands.withColumn("better", better).where("better < wanted")
-    floors = needed.groupBy(*keys).agg((F.min("floor") - TIE_SLACK).alias("floor"))
-    return materialize(queries.join(floors, keys))
+    return queries.join(needed.groupBy(*keys).agg((F.min("floor") - TIE_SLACK).alias("floor")), keys)
 
 
-def _scored(queries: DataFrame, items: DataFrame, kernel: Kernel, state_bytes: Column | int = 0) -> DataFrame:
+def _scored(queries: DataFrame, items: DataFrame, kernel: Kernel, size: int | None = None) -> DataFrame:
     (item,) = key_columns(items)
-    pairs = _meet(queries, items, kernel, f"item {type_of(items, item)}, score double", state_bytes)
+    pairs = _meet(queries, items, kernel, f"item {type_of(items, item)}, score double", size)
     return pairs.withColumnRenamed("item", item)
 
 
-def _meet(queries: DataFrame, items: DataFrame, kernel: Kernel, fields: str, state_bytes: Column | int) -> DataFrame:
-    """Run a kernel so that it sees every query together with every item exactly once."""
-    spark = queries.sparkSession
-    queries = queries.select(
-        F.struct(*key_columns(queries)).alias("query"),
-        *(column for column in queries.columns if column in CONTROLS),
-        (row_bytes(queries) + state_bytes).alias("bytes"),
-    )
+def _meet(queries: DataFrame, items: DataFrame, kernel: Kernel, fields: str, size: int | None = None) -> DataFrame:
+    """Run a kernel so that it sees every query together with every item exactly once.
+
+    ``size`` bounds the sum of the queries' ``bytes``; it is measured if the caller has not done so.
+    """
+    spark, limit = queries.sparkSession, BROADCAST_BYTES.of(queries.sparkSession)
+    keys = key_columns(queries)
+    queries = queries.select(F.struct(*keys).alias("query"), *queries.drop(*keys).columns)
     items = items.withColumnRenamed(key_columns(items)[0], "item")
     schema = f"query {type_of(queries, 'query')}, {fields}"
+    blocks = F.greatest(F.ceil(F.sum("bytes") / limit), F.lit(1))
+
     if "cell" in queries.columns:
-        results = _meet_in_blocks(queries, items, kernel, schema)
-    elif (queries.agg(F.sum("bytes")).first()[0] or 0) > BROADCAST_BYTES.of(spark):
-        one_cell = {"cell": F.lit(0)}
-        results = _meet_in_blocks(queries.withColumns(one_cell), items.withColumns(one_cell), kernel, schema)
+        query_blocks = queries.groupBy("cell").agg(blocks.alias("query_blocks"))
+        grid = materialize(query_blocks.join(_sized(items).groupBy("cell").agg(blocks.alias("item_blocks")), "cell"))
+        results = _meet_in_blocks(queries.join(grid, "cell"), items.join(grid, "cell"), kernel, schema)
+    elif (query_blocks := math.ceil(size / limit) if size else queries.agg(blocks).first()[0]) > 1:
+        item_blocks = _sized(items).agg(blocks).first()[0]
+        grid = {"cell": F.lit(0), "query_blocks": F.lit(query_blocks), "item_blocks": F.lit(item_blocks)}
+        results = _meet_in_blocks(queries.withColumns(grid), items.withColumns(grid), kernel, schema)
     else:
         shared = spark.sparkContext.broadcast(queries.toArrow().combine_chunks())
         results = items.mapInArrow(lambda batches: kernel(shared.value, batches), schema)
@@ -112,21 +121,17 @@ def _meet(queries: DataFrame, items: DataFrame, kernel: Kernel, fields: str, sta
 
 
 def _meet_in_blocks(queries: DataFrame, items: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
+    """Both tables say how many ``query_blocks`` and ``item_blocks`` each row's ``cell`` is cut into."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = pa.Table.from_batches(batches)
         is_item = pc.is_valid(both["item"])
         yield from kernel(both.filter(pc.invert(is_item)), both.filter(is_item).combine_chunks().to_batches(10_000))
 
-    def blocks_per_cell(frame: DataFrame, side: str) -> DataFrame:
-        blocks = F.ceil(F.sum("bytes") / BROADCAST_BYTES.of(frame.sparkSession))
-        return frame.groupBy("cell").agg(blocks.alias(f"{side}_blocks"))
-
     def deal(frame: DataFrame, side: str, other: str) -> DataFrame:
         own_block = F.pmod(F.xxhash64(side), F.col(f"{side}_blocks")).alias(f"{side}_block")
         other_blocks = F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)).alias(f"{other}_block")
-        return frame.join(grid, "cell").select(*frame.columns, own_block, other_blocks).drop("bytes")
+        return frame.select("*", own_block, other_blocks).drop("bytes", "query_blocks", "item_blocks")
 
-    items = items.withColumn("bytes", row_bytes(items))
-    grid = materialize(blocks_per_cell(queries, "query").join(blocks_per_cell(items, "item"), "cell"))
     both = deal(queries, "query", "item").unionByName(deal(items, "item", "query"), allowMissingColumns=True)
     return both.groupBy("cell", "query_block", "item_block").applyInArrow(run, schema)

@@ -17,6 +17,7 @@ from undertone.operators.joins import skew_join
 from undertone.operators.model import Model
 from undertone.operators.scoring import cosine_scores, nearest
 from undertone.sources.scratch import materialize
+from undertone.sources.tables import small_table
 
 DEFAULT_HITS = 5
 
@@ -48,6 +49,12 @@ def search(
     return nearest(asked if ranks is None else _cut_to_ranks(model, asked, ranks), model.document_vectors)
 
 
+def search_text(model: Model, text: str, top: int = DEFAULT_HITS) -> DataFrame:
+    """``(rank, doc_id, score)`` for a single query."""
+    query = small_table(model.saved.spark, [(0, text)], "query_id bigint, query_text string")
+    return search(model, query, top).drop("query_id")
+
+
 def score_all(model: Model, queries: DataFrame) -> DataFrame:
     """``(query_id, doc_id, score)`` for every query and document; null if either has no direction."""
     known = query_vectors(model, queries)

@@ -1,17 +1,4 @@
-"""A folder of Parquet tables, with the index and the model that the jobs on it share.
-
-================  =================================================================
-articles          doc_id, journal_id, subject, title, description: the main corpus
-article_changes   a feed of later upserts and deletes of articles
-test_queries      query_id, query_text: standing queries
-judgments         query_id, doc_id: the articles that are relevant to them
-run_hits          run_name, query_id, doc_id, score: outside engines' answers to them
-search_requests   request_id, query_text, top_n and times: a log of users' searches
-stop_words        word
-documents         doc_id, text, lang: long texts in several languages
-benchmark         item_id, text: passages to look for in those
-================  =================================================================
-"""
+"""A folder of Parquet tables, with the index and the model that the jobs on it share."""
 
 import hashlib
 from functools import cached_property
@@ -23,22 +10,39 @@ from undertone.operators.evaluation import GroundTruth
 from undertone.operators.index import Index, build_index
 from undertone.operators.model import Model, ensure_model
 from undertone.sources.scratch import shared_folder
-from undertone.sources.tables import read_texts
+from undertone.sources.tables import spread
+from undertone.streaming.feeds import CHANGE_SCHEMA, REQUEST_SCHEMA
 
 TEXT = "description"
 RANK = 100
 
+SCHEMAS = {
+    # The main corpus, and a feed of later upserts and deletes.
+    "articles": "doc_id bigint, journal_id bigint, subject string, title string, description string",
+    "article_changes": CHANGE_SCHEMA,
+    # Standing queries, the articles that are relevant to them, and outside engines' answers to them.
+    "test_queries": "query_id bigint, query_text string",
+    "judgments": "query_id bigint, doc_id bigint",
+    "run_hits": "query_id bigint, run_name string, doc_id bigint, score double",
+    # A log of users' searches.
+    "search_requests": REQUEST_SCHEMA,
+    "stop_words": "word string",
+    # Long texts in several languages, and passages to look for in them.
+    "documents": "doc_id bigint, text string, lang string",
+    "benchmark": "item_id bigint, text string",
+}
+
 
 class Dataset:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, str(folder).rstrip("/")
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
     def texts(self, name: str = "articles") -> DataFrame:
         """A corpus, partitioned for text analysis."""
-        return read_texts(self.spark, f"{self.folder}/{name}.parquet", "doc_id")
+        return spread(self.table(name), "doc_id")
 
     def path(self, name: str) -> str:
         """Where something made from this data set is saved, in this run and in later ones."""

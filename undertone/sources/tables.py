@@ -1,4 +1,4 @@
-"""Plain Parquet tables, and the small tables that jobs build from their own parameters."""
+"""Helpers for tables that are small."""
 
 from collections.abc import Iterable, Sequence
 
@@ -9,21 +9,22 @@ from pyspark.sql.types import StructType
 
 from undertone.sources.files import FileSystem
 
-# Parquet is read one row group at a time. A table under this size per core may leave cores idle.
-ROW_GROUP_BYTES = 32 << 20
+# Parquet is read one row group at a time, so a file under this size may be a single task.
+ROW_GROUP_BYTES = 128 << 20
 
 # Less text than this, as stored, is not worth a task of its own.
-WORTHWHILE_BYTES = 256 << 10
+WORTHWHILE_BYTES = 128 << 10
 
 
-def read_texts(spark: SparkSession, path: str, key: str) -> DataFrame:
-    """A Parquet table whose rows are costly to process. A small one is spread over the idle cores."""
-    table = spark.read.parquet(path)
-    size, cores = FileSystem(spark, path).size(path) or 0, spark.sparkContext.defaultParallelism
+def spread(table: DataFrame, key: str) -> DataFrame:
+    """Deal a table that is read from a few small files over the idle cores, before costly work on its rows."""
+    spark = table.sparkSession
+    files, cores = table.inputFiles(), spark.sparkContext.defaultParallelism
+    if 2 * len(files) > cores:
+        return table
+    size = sum(FileSystem(spark, file).size(file) for file in files)
     tasks = min(cores, size // WORTHWHILE_BYTES)
-    if size < cores * ROW_GROUP_BYTES and len(table.inputFiles()) < tasks:
-        return table.repartition(tasks, key)
-    return table
+    return table.repartition(tasks, key) if tasks > 2 * max(len(files), size // ROW_GROUP_BYTES) else table
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
