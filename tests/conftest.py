@@ -12,6 +12,7 @@ from undertone.limits import BROADCAST_BYTES, TASK_ROWS
 from undertone.operators.analysis import Analyzer
 from undertone.operators.index import build_index
 from undertone.operators.model import fit_model
+from undertone.plans.dataset import WORKSPACE
 from undertone.session import create_session
 from undertone.sources.tables import small_table
 
@@ -21,12 +22,17 @@ def pytest_addoption(parser):
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[4]",
         "spark.driver.memory": "4g",
         "spark.log.level": "ERROR",
         "spark.sql.shuffle.partitions": "4",
+        WORKSPACE: str(tmp_path_factory.mktemp("workspace")),
+        # The tests run thousands of tiny jobs, for which optimising compilers cost more than they save.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         # Far from UTC, to show that no result depends on the session's time zone.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }

@@ -65,7 +65,8 @@ def test_latent_versus_keyword(spark, folder, dense, queries, relevant):
     expected = []
     for query_id, wanted in relevant.items():
         query = queries[query_id]
-        latent, keyword = ranking(dense.scores(query), len(wanted)), ranking(dense.keyword_scores(query), len(wanted), 9)
+        latent = ranking(dense.scores(query), len(wanted))
+        keyword = ranking(dense.keyword_scores(query), len(wanted), 9)
         unmatched = sum(not query & dense.documents[doc_id] for doc_id in wanted.intersection(latent))
         precisions = average_precision(latent, wanted), average_precision(keyword, wanted)
         expected.append((query_id, len(wanted), *precisions, unmatched))

@@ -61,7 +61,8 @@ def test_topics_separate_disjoint_vocabularies_with_sharded_terms(spark, tmp_pat
 def test_a_large_group_gets_a_distributed_fit_with_the_same_result(spark, tmp_path, configure):
     groups = {"large": [*MEMOS, None], "small": MEMOS[5:], "single": ["alone"], "blank": [None], None: MEMOS[:2]}
     rows = [(name, text) for name, texts in groups.items() for text in texts]
-    corpus = small_table(spark, [(number, *row) for number, row in enumerate(rows)], "doc_id int, shelf string, text string")
+    numbered = [(number, *row) for number, row in enumerate(rows)]
+    corpus = small_table(spark, numbered, "doc_id int, shelf string, text string")
     configure({TASK_ROWS.setting: 50})
     saved = fit_group_models(corpus, Analyzer(stemming=False), "text", "shelf", 3, tmp_path)
 

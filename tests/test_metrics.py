@@ -41,7 +41,8 @@ def test_means_agree_with_spark_ml(spark, any_limits):
     truth = truth_of(spark, relevant)
     (means,) = rows(mean_metrics(truth.mark(run_of(spark, rankings)), truth))
 
-    lists = small_table(spark, zip(rankings.values(), relevant.values()), "prediction array<double>, label array<double>")
+    pairs = zip(rankings.values(), relevant.values())
+    lists = small_table(spark, pairs, "prediction array<double>, label array<double>")
     assert (means["queries"], means["answered"]) == (20, 19)
     assert means["mean_ap"] == pytest.approx(RankingEvaluator().evaluate(lists))
     assert means["ndcg_20"] == pytest.approx(RankingEvaluator(metricName="ndcgAtK", k=20).evaluate(lists))
@@ -58,7 +59,8 @@ def test_with_a_single_fold_the_smallest_rank_is_chosen(spark, memo_model):
 
 
 def test_without_judged_queries_every_run_still_has_its_rows(spark):
-    hits = small_table(spark, [("a", 1, 1, 0.5), ("b", 1, 1, None)], "run_name string, query_id long, doc_id long, score double")
+    scored = [("a", 1, 1, 0.5), ("b", 1, 1, None)]
+    hits = small_table(spark, scored, "run_name string, query_id long, doc_id long, score double")
     truth = truth_of(spark, {})
     curve = precision_recall_curve(truth.mark(runs.rank_runs(hits)), truth, runs.run_names(hits))
     assert tuples(runs.mean_average_precision(hits, truth)) == [("a", 0, None), ("b", 0, None)]

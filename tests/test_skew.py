@@ -56,7 +56,8 @@ def test_numbering_equals_a_window_although_groups_are_cut(skewed, configure, by
     order = [F.desc_nulls_last("value"), "id"]
     numbered = number_rows(skewed, order, by)
     assert len(numbered.inputFiles()) == 4
-    assert tuples(numbered) == tuples(skewed.withColumn("rank", F.row_number().over(Window.partitionBy(*by).orderBy(*order))))
+    window = Window.partitionBy(*by).orderBy(*order)
+    assert tuples(numbered) == tuples(skewed.withColumn("rank", F.row_number().over(window)))
 
 
 def test_numbering_nothing(skewed):

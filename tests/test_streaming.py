@@ -80,7 +80,8 @@ def test_late_changes_revise_the_drift_of_their_day(spark, memo_model, land, run
     changes = land("changes", CHANGE_COLUMNS, CHANGES, CHANGES + late)
     run_with_a_stop(monitoring, lambda: monitoring.track_vocabulary_drift(changes, memo_model, tmp_path))
     expected = [(5, 14, 13, 11, 13 / 14), (1, 2, 0, 0, 0.0), (1, 0, 0, 0, None)]
-    assert_rows(monitoring.daily_report(spark, tmp_path), [(hour(24 * day).date(), *row) for day, row in enumerate(expected)])
+    by_day = [(hour(24 * day).date(), *row) for day, row in enumerate(expected)]
+    assert_rows(monitoring.daily_report(spark, tmp_path), by_day)
 
 
 def test_trends_count_each_request_once_and_set_late_ones_aside(spark, land, run_with_a_stop, tmp_path):
@@ -94,10 +95,11 @@ def test_trends_count_each_request_once_and_set_late_ones_aside(spark, land, run
 
 def test_an_empty_feed_gives_empty_tables(spark, land, tmp_path):
     monitoring.track_query_trends(land("requests", REQUEST_SCHEMA), Analyzer(), tmp_path).awaitTermination()
-    assert monitoring.daily_report(spark, tmp_path).count() == monitoring.late_requests(spark, tmp_path).read().count() == 0
+    assert monitoring.daily_report(spark, tmp_path).count() == 0
+    assert monitoring.late_requests(spark, tmp_path).read().count() == 0
 
 
-def test_requests_are_served_during_a_refit_and_then_switch_to_it(spark, memo_index, memo_model, land, tmp_path, monkeypatch):
+def test_serving_goes_on_during_a_refit_and_then_switches(spark, memo_index, memo_model, land, tmp_path, monkeypatch):
     model_path, refit = tmp_path / "upkeep" / "model", upkeep.update_model
 
     def serve(request_id: int) -> None:

@@ -76,7 +76,8 @@ def test_the_unicode_pattern_keeps_letters_of_all_scripts(spark):
 
 
 def test_stop_words_are_compared_with_stems(spark):
-    corpus, analyzer = corpus_of(spark, {0: "This was the cats, cat", 1: None, 2: "the"}), Analyzer(english_stop_words())
+    corpus = corpus_of(spark, {0: "This was the cats, cat", 1: None, 2: "the"})
+    analyzer = Analyzer(english_stop_words())
     assert tuples(analyzer.analyze(corpus, "text", ["doc_id"])) == [(0, ["thi", "wa", "cat", "cat"]), (1, []), (2, [])]
     assert tuples(analyzer.term_counts(corpus, "text", [])) == [("cat", 2), ("thi", 1), ("wa", 1)]
 

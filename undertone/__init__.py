@@ -9,7 +9,7 @@ from undertone.operators.changes import fold_in_documents, update_index, update_
 from undertone.operators.evaluation import GroundTruth, evaluate_model
 from undertone.operators.experiments import rank_sweep
 from undertone.operators.index import Index, build_index, load_index
-from undertone.operators.model import Model, fit_model, load_model
+from undertone.operators.model import Model, fit_corpus, fit_model, load_model
 from undertone.operators.requests import answer_requests
 from undertone.operators.search import attach, search, search_text
 from undertone.session import create_session
@@ -27,6 +27,7 @@ __all__ = [
     "build_index",
     "create_session",
     "evaluate_model",
+    "fit_corpus",
     "fit_model",
     "fold_in_documents",
     "load_index",

@@ -73,8 +73,8 @@ def stem_all(tokens: Column) -> Column:
     return stems(tokens)
 
 
-def count_terms(tokens: Column, stemming: bool, stop_words: Collection[str]) -> Column:
-    """A ``(term, tf)`` entry for each distinct token or stem that is not a stop word.
+def count_terms(normalized: Column, stemming: bool, stop_words: Collection[str]) -> Column:
+    """A ``(term, tf)`` entry for each distinct token or stem of a normalised text that is not a stop word.
 
     Counting inside the row saves the shuffle of every occurrence that a ``groupBy`` would need.
     """
@@ -82,15 +82,16 @@ def count_terms(tokens: Column, stemming: bool, stop_words: Collection[str]) ->
     @F.arrow_udf("array<struct<term: string, tf: bigint>>")
     def term_counts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         stemmer = lru_cache(REMEMBERED_STEMS)(stem) if stemming else None
-        for lists in batches:
+        for texts in batches:
+            lists = pc.ascii_split_whitespace(texts.fill_null(""))
             words, codes = _encode(lists, stemmer)
-            stopped = pc.is_in(words, pa.array(stop_words, words.type)).to_numpy(zero_copy_only=False)
+            stopped = pc.is_in(words, pa.array(["", *stop_words], words.type)).to_numpy(zero_copy_only=False)
             cells = pc.list_parent_indices(lists).to_numpy() << 32 | codes
             cells, counts = np.unique(cells[~stopped[codes]], return_counts=True)
             entries = pa.StructArray.from_arrays([words.take(cells & 0xFFFFFFFF), counts], ["term", "tf"])
             yield _regroup(entries, np.bincount(cells >> 32, minlength=len(lists)))
 
-    return term_counts(tokens)
+    return term_counts(normalized)
 
 
 def _encode(lists: pa.ListArray, stemmer: Callable[[str], str] | None) -> tuple[pa.Array, np.ndarray]:

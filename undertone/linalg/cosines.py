@@ -22,9 +22,12 @@ TIE_SLACK = 2 * 10.0**-SCORE_DECIMALS
 NO_SCORE = -3.0
 ANY_SCORE = -2.0
 
+# Vectors whose entries differ by no more than this are copies that arithmetic has blurred.
+COPY_TOLERANCE = 1e-16
+
 HISTOGRAM_BINS = 1024
-TILE_SCORES = 1 << 20
-TILE_ITEMS = 4096
+TILE_SCORES = 1 << 19
+TILE_ITEMS = 2048
 
 
 class QueryBlock:
@@ -76,10 +79,10 @@ def best_pairs(queries: pa.Table, items: Iterable[pa.RecordBatch]) -> Iterator[p
     floor = np.full(len(queries), ANY_SCORE)
     kept: list[pa.Table] = []
     for batch in items:
-        for rows, keys, scores in block.tiles(batch):
+        for rows, keys, scores in block.tiles(_without_surplus_copies(batch, depth.max(initial=1))):
             passing, deepest = scores >= floor[rows, None], depth[rows].max()
             if np.count_nonzero(passing) > 4 * deepest * len(rows):
-                floor[rows] = np.maximum(floor[rows], np.partition(scores, -deepest)[:, -deepest] - TIE_SLACK)
+                floor[rows] = np.maximum(floor[rows], _reached_by(scores, deepest) - TIE_SLACK)
                 passing = scores >= floor[rows, None]
             kept.append(_pairs(rows, keys, scores, passing))
         if kept:
@@ -104,6 +107,28 @@ def score_histograms(queries: pa.Table, items: Iterable[pa.RecordBatch]) -> Iter
     yield from block.named(pa.table({"row": rows, "floor": bands * (2 / bins) - 1, "items": counts[rows, bands]}))
 
 
+def _without_surplus_copies(items: pa.RecordBatch, depth: int) -> pa.RecordBatch:
+    """Equal vectors tie and ties go by key, so only the first ``depth`` copies of a vector can be hits."""
+    matrix = to_matrix(items["vector"])
+    marks = matrix @ np.random.default_rng(0).standard_normal(matrix.shape[1])
+    _, first, group, sizes = np.unique(marks.astype(np.float32), True, True, True)
+    if sizes.max(initial=0) <= depth:
+        return items
+    wanted = np.ones(len(items), bool)
+    for crowd in np.flatnonzero(sizes > depth):
+        rows, original = np.flatnonzero(group == crowd), matrix[first[crowd]]
+        copies = rows[np.abs(matrix[rows] - original).max(axis=1, initial=0) <= COPY_TOLERANCE]
+        wanted[copies[pc.sort_indices(items["item"].take(copies))[depth:]]] = False
+    return items.filter(wanted)
+
+
+def _reached_by(scores: np.ndarray, count: int) -> np.ndarray:
+    """For each row a score that ``count`` entries reach, found among the maxima of strips of columns."""
+    strips = min(scores.shape[1], max(8 * count, 256))
+    maxima = scores[:, : scores.shape[1] // strips * strips].reshape(len(scores), -1, strips).max(axis=1)
+    return np.partition(maxima, -count)[:, -count]
+
+
 def _pairs(rows: np.ndarray, keys: pa.Array, scores: np.ndarray, chosen: np.ndarray) -> pa.Table:
     cells = np.flatnonzero(chosen)
     down, across = np.divmod(cells, len(keys))

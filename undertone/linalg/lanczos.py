@@ -36,7 +36,7 @@ class Eigenpairs:
 
 def panel_width(rank: int) -> int:
     """Wider panels need fewer sweeps but more arithmetic; the best balance grows slowly with the rank."""
-    return 16 * max(1, round(math.sqrt(rank) / 4.5))
+    return 8 * max(2, round(math.sqrt(rank) / 4.5))
 
 
 def basis_capacity(rank: int, width: int) -> int:

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from undertone.linalg.products import block_count, block_of, by_block, type_of
+from undertone.linalg.products import block_count, block_of, type_of
 from undertone.linalg.sparse import Block, SparseRows, build_block
 
 
@@ -27,7 +27,7 @@ class BlockedMatrix:
             "by_row binary, by_column binary"
         )
         dealt = entries.withColumn("block", block_of("row", self.block_count))
-        blocks = by_block(dealt, self.block_count).applyInArrow(_pack_block, schema)
+        blocks = dealt.repartitionById(self.block_count, "block").mapInArrow(_pack_block, schema)
         self.blocks = (blocks.repartitionById(self.block_count, "block") if joinable else blocks).persist()
 
     def columns_by_block(self) -> DataFrame:
@@ -44,14 +44,15 @@ def unpack_blocks(packed: pa.RecordBatch | pa.Table) -> Iterator[tuple[pa.Array,
         yield keys.values, Block(*halves)
 
 
-def _pack_block(entries: pa.Table) -> pa.Table:
-    row_keys, column_keys, block = build_block(entries)
-    return pa.table(
-        {
-            "block": entries["block"].slice(0, 1),
-            "row_keys": pa.ListArray.from_arrays([0, len(row_keys)], row_keys),
-            "column_keys": pa.ListArray.from_arrays([0, len(column_keys)], column_keys),
-            "by_row": [block.by_row.to_bytes()],
-            "by_column": [block.by_column.to_bytes()],
-        }
-    )
+def _pack_block(partition: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if batches := list(partition):
+        row_keys, column_keys, block = build_block(pa.Table.from_batches(batches))
+        yield pa.record_batch(
+            {
+                "block": batches[0]["block"][:1],
+                "row_keys": pa.ListArray.from_arrays([0, len(row_keys)], row_keys),
+                "column_keys": pa.ListArray.from_arrays([0, len(column_keys)], column_keys),
+                "by_row": [block.by_row.to_bytes()],
+                "by_column": [block.by_column.to_bytes()],
+            }
+        )

@@ -101,7 +101,7 @@ class BroadcastPanels(Panels):
         keys, panel = self._keys, self._context.broadcast(last)
 
         def product(batch: pa.RecordBatch) -> np.ndarray:
-            total = np.zeros_like(panel.value)
+            total = np.zeros(panel.value.shape)
             for column_keys, block in unpack_blocks(batch):
                 used = places_of(column_keys, keys.value)
                 total[used] += kernel(block, panel.value[used])

@@ -85,40 +85,45 @@ def matrix_total(
 ) -> np.ndarray:
     """The sum of ``summand`` over all batches of a table, for results of a bounded ``shape``.
 
-    Each task adds up its own batches. Shuffles then combine the tasks' sums, slice by slice, until
-    what is left is small enough to fetch.
+    Each task adds up its own batches and sends on the rows of its sum that are not zero. Shuffles then
+    combine the tasks' sums, slice by slice, until what is left is small enough to fetch.
     """
+    height, width = math.prod(shape[:-1]), shape[-1]
+    slice_height = max(1, SLICE_VALUES // max(width, 1))
 
     def add_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
         for batch in batches:
             total = summand(batch) if total is None else total + summand(batch)
-        values = np.empty(0) if total is None else total.ravel()
-        for start in range(0, len(values), SLICE_VALUES):
-            yield _slice_row(TaskContext.get().partitionId(), start, values[start : start + SLICE_VALUES])
+        if total is not None:
+            part, total = TaskContext.get().partitionId(), total.reshape(height, width)
+            for start in range(0, height, slice_height):
+                yield _pack_slice(part, start, total[start : start + slice_height])
 
-    def add_slices(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
-        total = sum(values for _, values in _slices(group))
-        return pa.table(_slice_row(key[0].as_py(), key[1].as_py(), total))
+    def add_slices(key: tuple[pa.Scalar, ...], slices: pa.Table) -> pa.Table:
+        part, start = (value.as_py() for value in key)
+        return pa.table(_pack_slice(part, start, _add_slices(slices, start, slice_height, width)))
 
-    schema = "part bigint, start bigint, values binary"
-    total = np.zeros(math.prod(shape))
+    schema = "part bigint, start bigint, rows binary, values binary"
     sums = rows.mapInArrow(add_batches, schema)
     parts = partitions or rows.rdd.getNumPartitions()
-    while parts > 1 and parts * total.nbytes > BROADCAST_BYTES.of(rows.sparkSession):
+    while parts > 1 and parts * 8 * height * width > BROADCAST_BYTES.of(rows.sparkSession):
         merged = sums.withColumn("merged", F.expr(f"part div {FAN_IN}"))
         sums = merged.groupBy("merged", "start").applyInArrow(add_slices, schema)
         parts = math.ceil(parts / FAN_IN)
-    for start, values in _slices(sums.toArrow()):
-        total[start : start + len(values)] += values
-    return total.reshape(shape)
+    return _add_slices(sums.toArrow(), 0, height, width).reshape(shape)
 
 
-def _slice_row(part: int, start: int, values: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"part": [part], "start": [start], "values": pack_rows(values[None])})
+def _pack_slice(part: int, start: int, matrix: np.ndarray) -> pa.RecordBatch:
+    used = np.flatnonzero(matrix.any(axis=1))
+    values = pack_rows(matrix[used].ravel()[None])
+    return pa.record_batch({"part": [part], "start": [start], "rows": [(start + used).tobytes()], "values": values})
 
 
-def _slices(table: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
-    """Slices in the order of their parts, so that sums come out the same in every run."""
-    for row in pc.sort_indices(table["part"]).to_pylist():
-        yield table["start"][row].as_py(), np.frombuffer(table["values"][row].as_buffer())
+def _add_slices(slices: pa.Table, start: int, height: int, width: int) -> np.ndarray:
+    """Slices are added in the order of their parts, so that a sum comes out the same in every run."""
+    total = np.zeros((height, width))
+    for place in pc.sort_indices(slices["part"]).to_pylist():
+        rows = np.frombuffer(slices["rows"][place].as_buffer(), np.int64) - start
+        total[rows] += np.frombuffer(slices["values"][place].as_buffer()).reshape(len(rows), width)
+    return total

@@ -27,6 +27,12 @@ APPROXIMATE = 0.1
 # Singular values up to this share of the largest count as zero.
 SMALLEST_SIGMA = 1e-6
 
+# A panel of up to this many values adds little to the cost of starting a job.
+SMALL_PANEL_VALUES = 600_000
+
+# Inside a task, up to this many columns are cheapest to take all at once.
+SINGLE_SWEEP_COLUMNS = 200
+
 # Beside an earlier model's vectors, this many random ones get this many sweeps to find what is new.
 EXPLORING_VECTORS = 16
 EXPLORING_SWEEPS = 4
@@ -98,7 +104,8 @@ def small_svd(weights: pa.Table, rank: int) -> Factors[pa.Table]:
     """``truncated_svd`` inside one task, for a matrix that is known to be small."""
     entries = weights.select(["term", "doc_id", "weight"]).rename_columns(["row", "column", "weight"])
     terms, documents, block = build_block(entries)
-    for width in (panel_width(rank), rank):
+    widths = [len(documents)] if len(documents) <= SINGLE_SWEEP_COLUMNS else [panel_width(rank), rank]
+    for width in widths:
         first_panel = np.random.default_rng(0).standard_normal((len(documents), width))
         factors = _factorize(MemoryPanels(terms, documents, block, first_panel), rank, width, CONVERGED, True, 1)
         if not _may_lack_repeats(factors.sigma, rank, width):
@@ -116,7 +123,7 @@ def _widths(rank: int, columns: int, known: int) -> tuple[int, int]:
 
     A sweep over a small matrix costs little more than starting the job, so its panels are wider.
     """
-    width = max(panel_width(rank), min(rank, 128, 160_000 // columns), known and known + EXPLORING_VECTORS)
+    width = max(panel_width(rank), min(rank, 128, SMALL_PANEL_VALUES // columns), known and known + EXPLORING_VECTORS)
     return width, max(width, rank)
 
 

@@ -40,17 +40,21 @@ class Analyzer:
     def stems(self, text: str) -> Column:
         return stem_all(self.tokens(text)) if self.stemming else self.tokens(text)
 
+    def terms(self, text: str) -> Column:
+        """The index terms of a text column, in order and with repeats. A null text has none."""
+        return without_words(self.stems(text), self.stop_words)
+
     def counts(self, text: str) -> Column:
         """A ``(term, tf)`` entry for each distinct term of a text column."""
-        return count_terms(self.tokens(text), self.stemming, self.stop_words)
+        return count_terms(normalize(F.col(text), self.deleted), self.stemming, self.stop_words)
 
     def analyze(self, texts: DataFrame, text: str, keep: Sequence[str]) -> DataFrame:
-        """The ``keep`` columns and ``terms``, in order and with repeats. A null text has no terms."""
-        return texts.select(*keep, without_words(self.stems(text), self.stop_words).alias("terms"))
+        """The ``keep`` columns and the list of ``terms``."""
+        return texts.select(*keep, self.terms(text).alias("terms"))
 
     def occurrences(self, texts: DataFrame, text: str, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns, ``term_no`` from 0 and ``term``, for every occurrence of a term."""
-        return self.analyze(texts, text, keep).select(*keep, F.posexplode("terms").alias("term_no", "term"))
+        return texts.select(*keep, F.posexplode(self.terms(text)).alias("term_no", "term"))
 
     def term_counts(self, texts: DataFrame, text: str, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns, ``term`` and ``tf``, for every distinct term of every row."""

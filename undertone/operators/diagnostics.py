@@ -59,8 +59,8 @@ def heaviest_terms(term_vectors: DataFrame, top: int) -> DataFrame:
         for batch in batches:
             weights, depth = np.abs(to_matrix(batch["vector"])), min(top, len(batch))
             rows, entries = np.nonzero(weights >= np.partition(weights, -depth, axis=0)[-depth] - TIE_SLACK)
-            terms = batch["term"].take(rows)
-            yield pa.record_batch({"entry": entries.astype(np.int32) + 1, "term": terms, "weight": weights[rows, entries]})
+            numbers, terms = entries.astype(np.int32) + 1, batch["term"].take(rows)
+            yield pa.record_batch({"entry": numbers, "term": terms, "weight": weights[rows, entries]})
 
     candidates = term_vectors.mapInArrow(contenders, "entry int, term string, weight double")
     ranked = top_rows(candidates, ["entry"], [best_first("weight", SCORE_DECIMALS), "term"], top)

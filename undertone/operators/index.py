@@ -185,8 +185,8 @@ def posting_lists(index: Index, block_size: int = 1000) -> DataFrame:
     entries = F.sort_array(F.collect_list(F.struct("doc_id", "tf"))).alias("postings")
     blocks = numbered.groupBy("term", block_no).agg(entries)
     terms = index.terms.select("term", "df")
-    with_df = skew_join(blocks, terms, "term", load=terms.toDF("term", "count"))
-    return with_df.select("term", "block_no", "df", "postings")
+    load = terms.select("term", (F.col("df") / block_size).alias("count"))
+    return skew_join(blocks, terms, "term", load=load).select("term", "block_no", "df", "postings")
 
 
 def term_document_matrix(index: Index, **weightings: Weighting) -> DataFrame:

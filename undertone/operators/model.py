@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from undertone.functions import vectors
 from undertone.functions.weights import Weighting, weighting_name
 from undertone.linalg.products import weighted_sums
-from undertone.linalg.svd import CONVERGED, Factors, truncated_svd
+from undertone.linalg.svd import CONVERGED, Factors, check_rank, truncated_svd
 from undertone.operators.analysis import Analyzer
-from undertone.operators.index import Index
+from undertone.operators.index import Index, build_index
 from undertone.sources.scratch import scratch_scope
 from undertone.sources.store import Store, Version
 from undertone.sources.tables import small_table
@@ -114,6 +114,20 @@ def fit_model(
     return Model(store.publish(draft, **recipe, corpus_size=index.corpus_size, effective_rank=len(sigma), sigma=sigma))
 
 
+def fit_corpus(
+    corpus: DataFrame,
+    analyzer: Analyzer,
+    rank: int,
+    index_path: str,
+    model_path: str,
+    weighting: Weighting = "tfidf",
+    text: str = "text",
+) -> Model:
+    """From texts to a saved index and a saved model in one call."""
+    check_rank(rank)
+    return fit_model(build_index(corpus, analyzer, index_path, text), rank, model_path, weighting)
+
+
 def load_model(spark: SparkSession, path: str) -> Model:
     """Open a saved model. Raises ``IncompleteError`` if there is no complete one."""
     return Model(Store(spark, path).load("model"))

@@ -60,7 +60,7 @@ def stop_word_candidates(index: Index, corpus: DataFrame, text: str, one_in: int
     """
     analyzer = index.analyzer
     tokens = corpus.select(F.explode(analyzer.tokens(text)).alias("token")).groupBy("token").count()
-    term = stem_all(F.array("token"))[0] if analyzer.stemming else F.col("token")
+    term = F.explode(stem_all(F.array("token"))) if analyzer.stemming else F.col("token")
     common = index.terms.where(F.col("df") * one_in >= index.corpus_size)
     return (
         tokens.withColumn("term", term)

@@ -1,20 +1,21 @@
 """Terms that belong together, in the latent space and in the documents themselves."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from undertone.functions import vectors
 from undertone.operators.index import Index
-from undertone.operators.joins import lookup_join, skew_join
+from undertone.operators.joins import skew_join
 from undertone.operators.model import Model
 from undertone.operators.neighbours import without_self
+from undertone.operators.ranking import dense_ids
 from undertone.operators.scoring import nearest
 from undertone.sources.scratch import materialize
 
 LEAST_DOCUMENTS = 5
 
 # How many postings of a term are sampled, at most and on average, to look for its partners.
-SKETCH_SIZE = 48
+SAMPLE_SIZE = 48
 
 
 def related_terms(model: Model, queries: DataFrame, top: int = 10, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
@@ -37,42 +38,46 @@ def similar_term_pairs(
 ) -> DataFrame:
     """``(term_a, term_b, similarity)`` for nearly all pairs of matrix rows whose cosine is ``at_least``.
 
-    Pairing all terms of all documents would cost the square of each document's length. Instead every
-    term keeps a small coordinated sample of its postings, from which cosines are estimated without bias
-    (Daliri et al. 2024, "Sampling Methods for Inner Product Sketching"). Pairs that reach half the
-    threshold are then measured exactly over all postings, so every returned similarity is the true one.
+    Pairing the terms of every document would cost the square of its length. Instead each term keeps a
+    small coordinated sample of its postings, from which cosines are estimated without bias (Daliri et al.
+    2024, "Sampling Methods for Inner Product Sketching"). Pairs that reach half the threshold are then
+    measured over all postings of their rarer term, so every returned similarity is the true one.
     """
+    # A term's IDF scales its whole row, so the cosine of the counts is that of the TF-IDF weights.
     squares = index.postings.groupBy("term").agg(F.count("*").alias("df"), F.sum(F.expr("tf * tf")).alias("square"))
-    terms = materialize(squares.where(F.col("df").between(least_documents, index.corpus_size - 1)))
-    candidates = materialize(_promising_pairs(index.join_terms(terms), at_least / 2, seed))
+    eligible = materialize(squares.where(F.col("df").between(least_documents, index.corpus_size - 1)))
+    terms = materialize(dense_ids(eligible, ["df", "term"], "rarer"))
+    entry = (F.col("tf") / F.sqrt("square")).alias("entry")
+    entries = materialize(index.join_terms(terms).select("doc_id", "rarer", entry))
+    promising = materialize(_promising_pairs(entries, at_least / 2, seed))
+
+    load = promising.join(terms, "rarer").groupBy("rarer").agg(F.sum("df").alias("count"))
+    halves = lookup_join(entries, promising, "rarer", load=load)
+    products = halves.join(_as_partners(entries).hint("shuffle_merge"), ["doc_id", "commoner"])
+    # Many pairs lie exactly on a threshold like 0.5; the order of the sum must not decide about them.
+    similarity = F.least(F.rint(F.sum(F.col("entry") * F.col("partner_entry")) * 1e12) / 1e12, F.lit(1.0))
+    pairs = products.groupBy("rarer", "commoner").agg(similarity.alias("similarity"))
+
+    names = terms.select("rarer", "term")
+    named = pairs.join(names, "rarer").join(names.toDF("commoner", "partner"), "commoner")
+    first, second = F.least("term", "partner").alias("term_a"), F.greatest("term", "partner").alias("term_b")
+    return named.select(first, second, "similarity").where(F.col("similarity") >= at_least)
+
+
+def _promising_pairs(entries: DataFrame, at_least: float, seed: int) -> DataFrame:
+    """The pairs of unit rows whose estimated cosine is ``at_least``. Large entries are sampled more often."""
+
+    def chance(entry: Column) -> Column:
+        return F.least(F.lit(1.0), SAMPLE_SIZE * entry * entry)
 
-    # A term's IDF scales its whole row, so the cosine of the counts is that of the TF-IDF weights.
-    postings = index.postings.select("term", "doc_id", "tf")
-    load = candidates.groupBy("term").agg(F.sum("df").alias("count"))
-    halves = lookup_join(postings, candidates, "term", load=load)
-    products = halves.join(postings.toDF("partner", "doc_id", "partner_tf"), ["partner", "doc_id"])
-    dots = products.groupBy("term", "partner", "squares").agg(F.sum(F.col("tf") * F.col("partner_tf")).alias("dot"))
-    pairs = dots.select(
-        F.least("term", "partner").alias("term_a"),
-        F.greatest("term", "partner").alias("term_b"),
-        F.least(F.col("dot") / F.sqrt("squares"), F.lit(1.0)).alias("similarity"),
-    )
-    return pairs.where(F.col("similarity") >= at_least)
-
-
-def _promising_pairs(postings: DataFrame, at_least: float, seed: int) -> DataFrame:
-    """Pairs of a ``term`` and a commoner ``partner`` whose estimated cosine is ``at_least``."""
-    share = F.col("tf") * F.col("tf") / F.col("square")
     draw = (F.xxhash64("doc_id", F.lit(seed)) / 2.0**63 + 1) / 2
-    sampled = postings.where(draw <= SKETCH_SIZE * share)
-    sketch = materialize(sampled.select("doc_id", "term", "df", "square", share.alias("share")))
-
-    partners = sketch.toDF("doc_id", "partner", "partner_df", "partner_square", "partner_share")
-    load = sketch.groupBy("doc_id").agg((F.count("*") * F.count("*")).alias("count"))
-    meetings = skew_join(sketch, partners, "doc_id", load=load)
-    meetings = meetings.where("df < partner_df OR (df = partner_df AND term < partner)")
-    chance = F.least(F.lit(1.0), SKETCH_SIZE * F.least("share", "partner_share"))
-    estimate = F.sum(F.sqrt(F.col("share") * F.col("partner_share")) / chance)
-    squares = (F.col("square").cast("double") * F.col("partner_square")).alias("squares")
-    pairs = meetings.groupBy("term", "partner", "df", squares).agg(estimate.alias("estimate"))
+    sample = materialize(entries.where(draw <= chance(F.col("entry"))))
+    load = sample.groupBy("doc_id").agg((F.count("*") * F.count("*")).alias("count"))
+    meetings = skew_join(sample, _as_partners(sample), "doc_id", load=load).where("rarer < commoner")
+    estimate = F.sum(F.col("entry") * F.col("partner_entry") / chance(F.least("entry", "partner_entry")))
+    pairs = meetings.groupBy("rarer", "commoner").agg(estimate.alias("estimate"))
     return pairs.where(F.col("estimate") >= at_least).drop("estimate")
+
+
+def _as_partners(entries: DataFrame) -> DataFrame:
+    return entries.toDF("doc_id", "commoner", "partner_entry")

@@ -16,6 +16,10 @@ from undertone.streaming.feeds import CHANGE_SCHEMA, REQUEST_SCHEMA
 TEXT = "description"
 RANK = 100
 
+# The setting that names a lasting folder for indexes and models, so that later runs find them. Without
+# it, every application starts with an empty folder of its own under spark.checkpoint.dir.
+WORKSPACE = "spark.undertone.workspace"
+
 SCHEMAS = {
     # The main corpus, and a feed of later upserts and deletes.
     "articles": "doc_id bigint, journal_id bigint, subject string, title string, description string",
@@ -45,9 +49,10 @@ class Dataset:
         return spread(self.table(name), "doc_id")
 
     def path(self, name: str) -> str:
-        """Where something made from this data set is saved, in this run and in later ones."""
+        """Where something made from this data set is saved."""
+        own = f"{shared_folder(self.spark)}/saved/{self.spark.sparkContext.applicationId}"
         digest = hashlib.sha256(self.folder.encode()).hexdigest()[:16]
-        return f"{shared_folder(self.spark)}/saved/{digest}/{name}"
+        return f"{self.spark.conf.get(WORKSPACE, own)}/{digest}/{name}"
 
     @cached_property
     def analyzer(self) -> Analyzer:

@@ -62,7 +62,8 @@ def attach_documents(spark: SparkSession, folder: str) -> DataFrame:
 def top_k(spark: SparkSession, folder: str) -> DataFrame:
     """Each engine's five best hits for each query, with the articles' titles and descriptions."""
     data = Dataset(spark, folder)
-    best = runs.rank_runs(data.table("run_hits"), DEFAULT_HITS).select("run_name", "query_id", "rank", "doc_id", "score")
+    ranked = runs.rank_runs(data.table("run_hits"), DEFAULT_HITS)
+    best = ranked.select("run_name", "query_id", "rank", "doc_id", "score")
     return attach(best, data.table("articles").select("doc_id", "title", TEXT))
 
 

@@ -66,7 +66,8 @@ differences AS (
     LEFT JOIN precisions of_a ON of_a.run_name = a.run_name
     LEFT JOIN precisions of_b ON of_b.run_name = b.run_name AND of_b.query_id = of_a.query_id)
 SELECT run_a, run_b,
-       count(*) FILTER (d > 1e-9) AS wins, count(*) FILTER (d < -1e-9) AS losses, count(*) FILTER (abs(d) <= 1e-9) AS ties,
+       count(*) FILTER (d > 1e-9) AS wins, count(*) FILTER (d < -1e-9) AS losses,
+       count(*) FILTER (abs(d) <= 1e-9) AS ties,
        avg(d) AS mean_difference,
        CASE WHEN stddev_samp(d) >= 1e-9 THEN avg(d) / stddev_samp(d) * sqrt(count(d)) END AS t_value
 FROM differences GROUP BY run_a, run_b"""

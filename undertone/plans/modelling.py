@@ -21,7 +21,8 @@ TOPICS = 20
 def fit_model(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the TF-IDF model of the articles at rank 100, replace the saved one, and read its spectrum back."""
     data = Dataset(spark, folder)
-    return model.fit_model(data.index, RANK, data.path("model")).spectrum
+    paths = data.path("index"), data.path("model")
+    return model.fit_corpus(data.texts(), data.analyzer, RANK, *paths, "tfidf", TEXT).spectrum
 
 
 def load_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,7 +132,8 @@ def topic_model(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     fitted = topics.fit_topics(data.index, TOPICS, data.path("topics"))
     best = F.sort_array(F.collect_list(F.struct("rank", "term", "weight")))
-    labels = topics.topic_terms(fitted).groupBy("topic").agg(best["term"].alias("terms"), best["weight"].alias("weights"))
+    by_topic = topics.topic_terms(fitted).groupBy("topic")
+    labels = by_topic.agg(best["term"].alias("terms"), best["weight"].alias("weights"))
     mixes = fitted.read("document_topics").select(
         F.lit("document").alias("kind"),
         F.array_position("vector", F.array_max("vector")).cast("int").alias("topic"),

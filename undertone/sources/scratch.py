@@ -7,12 +7,13 @@ the optimiser its true size.
 import atexit
 import shutil
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
-from contextvars import ContextVar
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager, suppress
+from contextvars import ContextVar, copy_context
 from threading import Lock
 from uuid import uuid4
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from undertone.sources.files import FileSystem
@@ -20,7 +21,7 @@ from undertone.sources.files import FileSystem
 # Vector entries hardly ever repeat, so trying a dictionary on them only costs time.
 PARQUET_OPTIONS = {"parquet.enable.dictionary#vector.list.element": "false"}
 
-_scope: ContextVar[list["ScratchTable"] | None] = ContextVar("scratch_scope", default=None)
+_scope: ContextVar[ExitStack] = ContextVar("scratch_scope")
 _choosing_folder = Lock()
 
 
@@ -40,8 +41,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def fresh_path(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/scratch/{spark.sparkContext.applicationId}/{label}-{uuid4().hex}"
+    """A new, uniquely named scratch folder. It lasts until its ``scratch_scope`` or the program ends."""
+    path = f"{shared_folder(spark)}/scratch/{label}-{uuid4().hex}"
+    at_the_end = _scope.get().callback if _scope.get(None) else atexit.register
+    at_the_end(_discard, FileSystem(spark, path), path)
+    return path
 
 
 class ScratchTable:
@@ -50,14 +54,11 @@ class ScratchTable:
     def __init__(self, frame: DataFrame, partition_by: tuple[str, ...] = (), spark: SparkSession | None = None):
         spark = spark or frame.sparkSession
         self._path = fresh_path(spark, "table")
-        if (made := _scope.get()) is not None:
-            made.append(self)
-        self._spark = spark
         frame.write.options(**PARQUET_OPTIONS).partitionBy(*partition_by).parquet(self._path)
         self.rows = spark.read.schema(frame.schema).parquet(self._path)
 
     def discard(self) -> None:
-        FileSystem(self._spark, self._path).remove(self._path)
+        _discard(FileSystem(self.rows.sparkSession, self._path), self._path)
 
 
 def materialize(frame: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
@@ -66,13 +67,19 @@ def materialize(frame: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFra
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Discard the scratch tables made inside the block when it ends. Save any results before then."""
-    made: list[ScratchTable] = []
-    token = _scope.set(made)
-    try:
-        yield
-    finally:
-        _scope.reset(token)
-        for table in made:
-            table.discard()
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the scratch folders made inside the block when it ends.
+
+    Save results before then, or pass them to the function that the block receives, which materialises
+    them outside the scope.
+    """
+    outside = copy_context()
+    with ExitStack() as cleanup:
+        cleanup.callback(_scope.reset, _scope.set(cleanup))
+        yield lambda result: outside.copy().run(materialize, result)
+
+
+def _discard(files: FileSystem, path: str) -> None:
+    """Failing to tidy up, for instance because the JVM has already gone, must not fail a finished job."""
+    with suppress(Py4JError, OSError):
+        files.remove(path)

@@ -99,8 +99,8 @@ def track_vocabulary_drift(
 
     def count(batch: DataFrame, batch_id: int) -> None:
         terms = known.analyzer.term_counts(batch, text, ["day"]).groupBy("day", "term").agg(F.sum("tf").alias("count"))
-        looked_up = terms.join(known.terms, "term", "left")
-        counts = looked_up.select("day", F.when(F.col("df").isNull(), term).otherwise(recognised).alias("term"), "count")
+        entry = F.when(F.col("df").isNull(), term).otherwise(recognised).alias("term")
+        counts = terms.join(known.terms, "term", "left").select("day", entry, "count")
         counts = counts.union(batch.select("day", F.lit(upserted), F.lit(1)))
         daily.add(counts.groupBy("day", "term").agg(F.sum("count").alias("count")), batch_id)
 
