@@ -123,7 +123,8 @@ def _widths(rank: int, columns: int, known: int) -> tuple[int, int]:
 
     A sweep over a small matrix costs little more than starting the job, so its panels are wider.
     """
-    width = max(panel_width(rank), min(rank, 128, SMALL_PANEL_VALUES // columns), known and known + EXPLORING_VECTORS)
+    usual = panel_width(rank)
+    width = known + EXPLORING_VECTORS if known else max(usual, min(rank, 3 * usual, SMALL_PANEL_VALUES // columns))
     return width, max(width, rank)
 
 
