@@ -31,8 +31,6 @@ def spark(tmp_path_factory):
         WORKSPACE: str(tmp_path_factory.mktemp("workspace")),
         # The tests run thousands of tiny jobs, for which optimising compilers cost more than they save.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-        "spark.sql.codegen.cache.maxEntries": "5000",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         # Far from UTC, to show that no result depends on the session's time zone.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
@@ -83,7 +81,7 @@ def memo_model(memo_index, tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def folder(request, tmp_path_factory) -> str:
-    target = tmp_path_factory.mktemp("tables")
+    target = tmp_path_factory.mktemp("odd tables")
     copy_with_odd_rows(Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--data-set"), target)
     return str(target)
 

@@ -100,8 +100,8 @@ def test_weighted_sums_skip_unknown_columns(spark):
     counts = [(1, "a", 2), (1, "b", 1), (1, "?", 5), (2, "?", 1)]
     entries = small_table(spark, counts, "id int, term string, weight int")
     vectors = small_table(spark, [("a", [1.0, 0.5]), ("b", [0.0, 3.0])], "term string, vector array<double>")
-    assert_rows(weighted_sums(entries, vectors, "id", "term"), [(1, [2.0, 4.0], 3.0)])
-    assert_rows(weighted_sums(entries.where("id = 2"), vectors, "id", "term"), [])
+    assert_rows(weighted_sums(entries, vectors, "id", "term", 2), [(1, [2.0, 4.0], 3.0)])
+    assert_rows(weighted_sums(entries.where("id = 2"), vectors, "id", "term", 2), [])
 
 
 def test_matrix_totals_are_merged_in_a_tree_when_they_are_too_large_to_fetch(spark, configure, monkeypatch):

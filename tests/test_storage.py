@@ -45,13 +45,15 @@ def test_a_version_with_damaged_files_or_of_another_kind_is_refused(spark, tmp_p
         store.load("notes")
 
 
-def test_patches_replace_rows_by_key_and_are_compacted(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("rewrite_share, parts_at_the_end", [(0, 1), (100, 2)])
+def test_patches_replace_rows_by_key_and_are_compacted(spark, tmp_path, monkeypatch, rewrite_share, parts_at_the_end):
     monkeypatch.setattr(store_module, "MOST_PARTS", 3)
+    monkeypatch.setattr(store_module, "REWRITE_SHARE", rewrite_share)
     store = Store(spark, tmp_path)
     versions = [store.publish(store.write({"notes": corpus_of(spark, {1: "a", 2: "b", 3: "c"})}))]
     for change in (patch(spark, {1: "x"}, 2), patch(spark, {2: "y"}, 1), patch(spark, {4: "z"})):
         versions.append(store.publish(store.write({"notes": change}, store.latest())))
-    assert [len(version.tables["notes"].parts) for version in versions] == [1, 2, 3, 1]
+    assert [len(version.tables["notes"].parts) for version in versions] == [1, 2, 3, parts_at_the_end]
     assert [dict(tuples(version.read("notes"))) for version in versions] == [
         {1: "a", 2: "b", 3: "c"},
         {1: "x", 3: "c"},

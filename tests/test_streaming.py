@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.helpers import assert_rows, grouped, tuples
-from tests.memos import CHANGE_COLUMNS, CHANGED_MEMOS, CHANGES, corpus_of, hour, queries_of
+from tests.memos import CHANGE_COLUMNS, CHANGED_MEMOS, CHANGES, MEMOS, corpus_of, hour, queries_of
 from undertone import Analyzer, build_index, load_index, load_model
 from undertone.sources.tables import small_table
 from undertone.streaming import feeds, monitoring, serving, upkeep
@@ -118,3 +118,11 @@ def test_serving_goes_on_during_a_refit_and_then_switches(spark, memo_index, mem
     answers = grouped(serving.answer_log(spark, tmp_path / "serving").read(), "request_id")
     assert [(row["rank"], row["model_version"]) for row in answers[1] + answers[2]] == [(0, 3), (1, 4)]
     assert upkeep.frequency_drift(load_model(spark, model_path), load_index(spark, tmp_path / "upkeep" / "index")) == 0
+
+
+def test_edits_that_leave_frequencies_alone_can_still_cause_a_refit(spark, memo_index, memo_model, land, tmp_path):
+    swap = [(1, 0, "upsert", MEMOS[5], hour(0)), (2, 5, "upsert", MEMOS[0], hour(0))]
+    changes = land("changes", CHANGE_COLUMNS, swap)
+    upkeep.maintain_model(changes, memo_index, memo_model, tmp_path, folded_limit=0.1).awaitTermination()
+    refitted = load_model(spark, tmp_path / "model")
+    assert (refitted.saved.number, refitted.folded_changes) == (3, 0)

@@ -20,6 +20,9 @@ from undertone.sources.scratch import materialize
 # Below this many entries a block is not worth a task of its own.
 WORTHWHILE_ENTRIES = 250_000
 
+# An entry may bring a whole vector into its block. This many of its values count as one more entry.
+VALUES_PER_ENTRY = 16
+
 # Dense partial sums travel in slices of this many values, and this many are added by one task.
 SLICE_VALUES = 1 << 17
 FAN_IN = 64
@@ -52,15 +55,15 @@ def mean_vector(vector: Column) -> Column:
     return vector_to_array(Summarizer.mean(array_to_vector(vector)))
 
 
-def weighted_sums(entries: DataFrame, vectors: DataFrame, row: str, column: str) -> DataFrame:
+def weighted_sums(entries: DataFrame, vectors: DataFrame, row: str, column: str, width: int) -> DataFrame:
     """Sparse times dense: for each ``row``, the sum of ``weight`` times the ``vector`` of ``column``.
 
-    Returns ``(row, vector, matched)``, where ``matched`` adds up the weights that found a vector.
-    Rows that found none are left out. A vector is sent once to each block of rows that needs it,
-    not once per entry, so a column that occurs everywhere causes neither skew nor extra traffic.
+    Returns ``(row, vector, matched)``, with vectors of ``width`` values. ``matched`` adds up the weights that
+    found a vector; rows that found none are left out. A vector is sent once to each block of rows that needs
+    it, not once per entry, so a column that occurs everywhere causes neither skew nor extra traffic.
     """
     entries = materialize(entries.select(row, column, F.col("weight").cast("double")))
-    blocks = block_count(entries.sparkSession, entries.count())
+    blocks = block_count(entries.sparkSession, entries.count() * max(1, width // VALUES_PER_ENTRY))
     entries = entries.withColumn("block", block_of(row, blocks))
     shipped = entries.select("block", column).distinct().join(vectors.select(column, "vector"), column)
 

@@ -13,6 +13,7 @@ from undertone.operators.analysis import Analyzer, total_count
 from undertone.operators.joins import skew_join
 from undertone.operators.ranking import dense_ids, number_rows
 from undertone.sources.store import Store, Version
+from undertone.sources.tables import spread
 
 
 @dataclass(frozen=True)
@@ -103,7 +104,7 @@ def build_index(corpus: DataFrame, analyzer: Analyzer, path: str, text: str = "t
         index = Index(saved)
         if index.analyzer == analyzer and index.fingerprint == corpus_fingerprint(corpus, text):
             return index
-    draft = store.write({"entries": index_entries(corpus, analyzer, text)})
+    draft = store.write({"entries": index_entries(spread(corpus, "doc_id"), analyzer, text)})
     draft = store.write({"terms": term_totals(Index(draft).postings)}, draft)
     return publish_index(store, draft, analyzer)
 

@@ -38,6 +38,11 @@ class Model:
         """The number of documents that the model was fitted on."""
         return self.saved.properties["corpus_size"]
 
+    @property
+    def folded_changes(self) -> int:
+        """How many upserts and deletes have been folded in since the fit."""
+        return self.saved.properties.get("folded_changes", 0)
+
     @property
     def sigma(self) -> np.ndarray:
         return np.array(self.saved.properties["sigma"])
@@ -73,7 +78,7 @@ class Model:
         ``matched`` adds up the weights of known terms. Keys without any are left out, and a negligible
         Uᵀa gives exact zeros.
         """
-        sums = weighted_sums(weights, self.term_vectors, key, "term")
+        sums = weighted_sums(weights, self.term_vectors, key, "term", self.rank)
         scaled = vectors.multiply(F.col("vector"), vectors.constant(1 / self.sigma))
         vector = F.when(vectors.norm(F.col("vector")) > 0, scaled).otherwise(vectors.zeros(self.rank))
         return sums.withColumn("vector", vector)

@@ -73,7 +73,7 @@ class Dataset:
     @cached_property
     def index(self) -> Index:
         """The index of the articles. A saved one is used if it matches their present texts."""
-        return build_index(self.texts(), self.analyzer, self.path("index"), TEXT)
+        return build_index(self.table("articles"), self.analyzer, self.path("index"), TEXT)
 
     @cached_property
     def model(self) -> Model:

@@ -43,7 +43,7 @@ def compare_weightings(spark: SparkSession, folder: str) -> DataFrame:
 def compare_analyzers(spark: SparkSession, folder: str) -> DataFrame:
     """What stemming and the stop list each do to vocabulary size and ranking quality."""
     data = Dataset(spark, folder)
-    results = experiments.compare_analyzers(data.texts(), TEXT, data.analyzer, data.truth, RANK)
+    results = experiments.compare_analyzers(data.table("articles"), TEXT, data.analyzer, data.truth, RANK)
     return results.select("stemming", "stop_list", "terms", "mean_ap", "ndcg_10")
 
 

@@ -22,7 +22,7 @@ def fit_model(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the TF-IDF model of the articles at rank 100, replace the saved one, and read its spectrum back."""
     data = Dataset(spark, folder)
     paths = data.path("index"), data.path("model")
-    return model.fit_corpus(data.texts(), data.analyzer, RANK, *paths, "tfidf", TEXT).spectrum
+    return model.fit_corpus(data.table("articles"), data.analyzer, RANK, *paths, "tfidf", TEXT).spectrum
 
 
 def load_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,7 +57,7 @@ def fit_from_index(spark: SparkSession, folder: str) -> DataFrame:
 def truncated_svd(spark: SparkSession, folder: str) -> DataFrame:
     """The 100 largest singular values of the long documents' TF-IDF matrix, with every word as written."""
     data = Dataset(spark, folder)
-    index = build_index(data.texts("documents"), Analyzer(stemming=False), data.path("word-index"))
+    index = build_index(data.table("documents"), Analyzer(stemming=False), data.path("word-index"))
     return model.fit_model(index, RANK, data.path("word-model")).spectrum.drop("inv_sigma")
 
 

@@ -52,7 +52,7 @@ def search_multilingual(spark: SparkSession, folder: str) -> DataFrame:
     """Look for passages in the long documents, keeping all letters and applying no English rules."""
     data = Dataset(spark, folder)
     analyzer = Analyzer(stemming=False, deleted=NOT_UNICODE_WORD)
-    index = build_index(data.texts("documents"), analyzer, data.path("multilingual-index"))
+    index = build_index(data.table("documents"), analyzer, data.path("multilingual-index"))
     model = ensure_model(index, 10, data.path("multilingual-model"))
     hits = latent.search(model, data.table("benchmark").withColumnRenamed("text", "query_text"), key="item_id")
     hits = latent.attach(hits, data.table("documents").select("doc_id", "lang"))

@@ -20,8 +20,10 @@ from undertone.session import concurrently
 from undertone.sources.files import FileSystem
 from undertone.sources.scratch import PARQUET_OPTIONS
 
-# A table that has gathered this many parts is rewritten as one by the next change.
+# When a table has this many parts, its patches are merged into one. The first, large part is rewritten
+# only once the patches have grown to this share of its size.
 MOST_PARTS = 16
+REWRITE_SHARE = 0.25
 
 
 class IncompleteError(FileNotFoundError):
@@ -43,6 +45,22 @@ class Table:
     folder_bytes: dict[str, int]
     key: str | None = None
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        schema = StructType.fromJson(self.schema)
+        if len(self.parts) == 1:
+            return spark.read.schema(schema).parquet(self.parts[0].rows)
+        rows = _stack(spark, [part.rows for part in self.parts], schema)
+        outdated = (F.col(self.key) == F.col("_key")) & (F.col("_part") < F.col("_replaced_by"))
+        return rows.join(self.replaced_keys(spark).toDF("_key", "_replaced_by"), outdated, "left_anti").drop("_part")
+
+    def replaced_keys(self, spark: SparkSession) -> DataFrame:
+        key_only = StructType([StructType.fromJson(self.schema)[self.key]])
+        return _stack(spark, [part.replaced for part in self.parts], key_only)
+
+    def only(self, parts: tuple[Part, ...]) -> "Table":
+        folders = [folder for part in parts for folder in (part.rows, part.replaced) if folder]
+        return replace(self, parts=parts, folder_bytes={folder: self.folder_bytes[folder] for folder in folders})
+
 
 @dataclass(frozen=True)
 class Patch:
@@ -51,6 +69,9 @@ class Patch:
     rows: DataFrame
     keys: DataFrame
 
+    def applied_to(self, table: DataFrame) -> DataFrame:
+        return table.join(self.keys, self.keys.columns, "left_anti").select(*table.columns).unionByName(self.rows)
+
 
 @dataclass(frozen=True)
 class Version:
@@ -63,24 +84,7 @@ class Version:
     properties: dict[str, Any]
 
     def read(self, name: str) -> DataFrame:
-        table = self.tables[name]
-        schema = StructType.fromJson(table.schema)
-        if len(table.parts) == 1:
-            return self.spark.read.schema(schema).parquet(table.parts[0].rows)
-
-        def stack(folders: list[str | None], fields: StructType) -> DataFrame:
-            reader = self.spark.read.schema(fields)
-            frames = [
-                reader.parquet(folder).withColumn("_age", F.lit(age))
-                for age, folder in enumerate(folders)
-                if folder
-            ]
-            return reduce(DataFrame.union, frames)
-
-        rows = stack([part.rows for part in table.parts], schema)
-        replaced = stack([part.replaced for part in table.parts], StructType([schema[table.key]]))
-        outdated = (F.col(table.key) == F.col("_key")) & (F.col("_age") < F.col("_replaced_at"))
-        return rows.join(replaced.toDF("_key", "_replaced_at"), outdated, "left_anti").drop("_age")
+        return self.tables[name].read(self.spark)
 
     def read_if_saved(self, name: str) -> DataFrame | None:
         return self.read(name) if name in self.tables else None
@@ -153,8 +157,11 @@ class Store:
             return self._write(name, content.rows, None)
         table, (key,) = base.tables[name], content.keys.columns
         if len(table.parts) >= MOST_PARTS:
-            kept = base.read(name).join(content.keys, key, "left_anti")
-            return self._write(name, kept.unionByName(content.rows), None)
+            first, patches = table.only(table.parts[:1]), table.only(table.parts[1:])
+            if sum(patches.folder_bytes.values()) > REWRITE_SHARE * sum(first.folder_bytes.values()):
+                return self._write(name, content.applied_to(table.read(self.spark)), None)
+            all_keys = patches.replaced_keys(self.spark).select(key).union(content.keys).distinct()
+            table, content = first, Patch(content.applied_to(patches.read(self.spark)), all_keys)
         rows, rows_size = self._write_folder(name, content.rows)
         keys, keys_size = self._write_folder(f"{name}-replaced", content.keys)
         sizes = table.folder_bytes | {rows: rows_size, keys: keys_size}
@@ -184,6 +191,13 @@ class Store:
         return Version(self.spark, self.path, number, tables, manifest["properties"])
 
 
+def _stack(spark: SparkSession, folders: list[str | None], schema: StructType) -> DataFrame:
+    """The rows of all folders, with each folder's place in the list as ``_part``."""
+    reader = spark.read.schema(schema)
+    frames = [reader.parquet(folder).withColumn("_part", F.lit(part)) for part, folder in enumerate(folders) if folder]
+    return reduce(DataFrame.union, frames)
+
+
 def _relocate(table: Table, move: Callable[[str], str]) -> Table:
     """Manifests name a store's own folders relative to it, so that the store can be copied elsewhere."""
     parts = tuple(Part(move(part.rows), part.replaced and move(part.replaced)) for part in table.parts)

@@ -1,6 +1,7 @@
 """Helpers for tables that are small."""
 
 from collections.abc import Iterable, Sequence
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ def spread(table: DataFrame, key: str) -> DataFrame:
     files, cores = table.inputFiles(), spark.sparkContext.defaultParallelism
     if 2 * len(files) > cores:
         return table
-    size = sum(FileSystem(spark, file).size(file) for file in files)
+    size = sum(FileSystem(spark, file).size(file) for file in map(unquote, files))
     tasks = min(cores, size // WORTHWHILE_BYTES)
     return table.repartition(tasks, key) if tasks > 2 * max(len(files), size // ROW_GROUP_BYTES) else table
 
