@@ -8,6 +8,7 @@ from tests.helpers import assert_rows, rows
 from undertone.limits import BROADCAST_BYTES, SOLVER_BYTES
 from undertone.linalg import products
 from undertone.linalg.arrays import to_matrix
+from undertone.linalg.panels import BroadcastPanels
 from undertone.linalg.products import matrix_total, weighted_sums
 from undertone.linalg.sparse import SparseRows
 from undertone.linalg.svd import small_svd, truncated_svd
@@ -70,12 +71,33 @@ def test_the_solver_on_matrices_of_any_shape(terms, documents, rank, seed):
     assert_is_svd(matrix, rank, svd.sigma, svd.term_vectors, svd.document_vectors)
 
 
+def test_weights_that_are_not_numbers_are_refused():
+    with pytest.raises(ValueError, match="NaN"):
+        small_svd(entries_of(np.array([[1, np.nan]])), 1)
+
+
 @pytest.mark.parametrize("shape", [(300, 40), (40, 300)])
 def test_distributed_svd_in_both_orientations(spark, shape):
     assert_distributed_svd(spark, sparse_matrix(*shape), 6)
 
 
-def test_distributed_svd_with_sharded_vectors_and_restarts(spark, configure):
+def test_a_factor_too_large_to_broadcast_is_joined_to_the_blocks(spark, configure):
+    configure({BROADCAST_BYTES.setting: 1000})
+    assert_distributed_svd(spark, sparse_matrix(300, 30), 6)
+
+
+def test_a_fit_survives_the_loss_of_its_cached_blocks(spark, monkeypatch):
+    sweep = BroadcastPanels.sweep
+
+    def sweep_after_a_loss(panels, kernel):
+        spark.catalog.clearCache()
+        sweep(panels, kernel)
+
+    monkeypatch.setattr(BroadcastPanels, "sweep", sweep_after_a_loss)
+    assert_distributed_svd(spark, sparse_matrix(300, 40), 6)
+
+
+def test_distributed_svd_with_sharded_vectors(spark, configure):
     configure({SOLVER_BYTES.setting: 1})
     assert_distributed_svd(spark, sparse_matrix(160, 200) * np.logspace(0, -1.5, 160)[:, None], 3)
 

@@ -111,7 +111,7 @@ def _without_surplus_copies(items: pa.RecordBatch, depth: int) -> pa.RecordBatch
     """Equal vectors tie and ties go by key, so only the first ``depth`` copies of a vector can be hits."""
     matrix = to_matrix(items["vector"])
     marks = matrix @ np.random.default_rng(0).standard_normal(matrix.shape[1])
-    _, first, group, sizes = np.unique(marks.astype(np.float32), True, True, True)
+    _, first, group, sizes = np.unique_all(marks.astype(np.float32))
     if sizes.max(initial=0) <= depth:
         return items
     wanted = np.ones(len(items), bool)

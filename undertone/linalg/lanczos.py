@@ -99,6 +99,8 @@ def _orthonormalize(panels: Panels) -> tuple[np.ndarray, np.ndarray]:
     products are needed, which add up across shards; repeating the step restores the precision they lose.
     """
     products = panels.total(_inner_products)
+    if not np.isfinite(products).all():
+        raise ValueError("the matrix has a weight that is null, NaN or infinite")
     width = products.shape[1]
     overlap, remainder = np.zeros((len(products) - width, width)), np.eye(width)
     vanished = 10 * NOISE * math.sqrt(products[-width:].max())

@@ -3,7 +3,7 @@
 A panel is a tall, narrow matrix with one row for each column of the sparse matrix. A solver keeps a
 list of panels and needs three things: to change them row by row, to sum something over their rows,
 and to sweep the last one through the sparse matrix. The sparse matrix is always distributed. The
-panels are broadcast while they fit ``SOLVER_BYTES`` and live in a sharded table beyond that.
+panels stay in memory while they fit ``SOLVER_BYTES`` and live in a sharded table beyond that.
 """
 
 import math
@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from undertone.limits import SOLVER_BYTES
+from undertone.limits import BROADCAST_BYTES, SOLVER_BYTES
 from undertone.linalg.arrays import contiguous, pack_rows, places_of, to_matrix, to_vectors, unpack_rows
 from undertone.linalg.matrix import BlockedMatrix, unpack_blocks
 from undertone.linalg.products import block_of, by_block, matrix_total
@@ -113,20 +113,24 @@ class BroadcastPanels(Panels):
             chunk.append(rows)
 
     def column_vectors(self, panel: int) -> DataFrame:
-        keys, values = self._keys, self._context.broadcast(self._whole(panel))
-        parts = min(len(self._chunks), self._context.defaultParallelism)
+        values = self._whole(panel)
+        width, batches = values.shape[1], pa.table(_packed(self._keys.value, values)).to_batches(CHUNK_ROWS)
 
-        def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for part in batch["id"].to_pylist():
-                    rows = np.arange(part, len(keys.value), parts)
-                    yield _keyed(keys.value.take(rows), values.value[rows])
+        def unpack(partition: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in partition:
+                yield _keyed(batch["column"], unpack_rows(batch["values"], width))
 
-        schema = f"key {self._matrix.column_type}, vector array<double>"
-        return self._matrix.spark.range(0, parts, 1, parts).mapInArrow(emit, schema)
+        schema = pa.schema({"column": self._keys.value.type, "values": pa.binary()})
+        packed = self._matrix.spark.createDataFrame(pa.Table.from_batches(batches, schema))
+        tasks = min(len(self._chunks), self._context.defaultParallelism)
+        return packed.coalesce(tasks).mapInArrow(unpack, f"key {self._matrix.column_type}, vector array<double>")
 
     def row_vectors(self, kernel: Kernel) -> DataFrame:
-        keys, panel = self._keys, self._context.broadcast(self._whole(-1))
+        last = self._whole(-1)
+        if last.nbytes > BROADCAST_BYTES.of(self._matrix.spark):
+            table = self.column_vectors(-1).toDF("column", "vector")
+            return ShardedPanels(self._matrix, table, last.shape[1], last.nbytes).row_vectors(kernel)
+        keys, panel = self._keys, self._context.broadcast(last)
 
         def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:

@@ -8,11 +8,11 @@ from typing import Generic, TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from undertone.functions.vectors import zeros
-from undertone.limits import SOLVER_BYTES
+from undertone.limits import SOLVER_BYTES, TASK_ROWS
 from undertone.linalg.lanczos import basis_capacity, combine, leading_eigenpairs, panel_width
 from undertone.linalg.panels import MemoryPanels, Panels, open_panels, random_vector
 from undertone.linalg.sparse import Block, build_block
@@ -35,7 +35,7 @@ SINGLE_SWEEP_COLUMNS = 200
 
 # Beside an earlier model's vectors, this many random ones get this many sweeps to find what is new.
 EXPLORING_VECTORS = 16
-EXPLORING_SWEEPS = 4
+EXPLORING_SWEEPS = 3
 
 
 @dataclass(frozen=True)
@@ -84,14 +84,12 @@ def truncated_svd(
         return
 
     known = len(start.sigma) if start else 0
-    for width in _widths(rank, min(shape.terms, shape.documents), known):
-        row_bytes = 8 * (basis_capacity(rank, width) + width)
-        by_document = shape.documents < min(shape.terms, SOLVER_BYTES.of(weights.sparkSession) // row_bytes)
+    for width in _widths(weights.sparkSession, shape, rank, known):
+        by_document, working_bytes = _iterated_side(weights.sparkSession, shape, rank, width)
         row, column = ("term", "doc_id") if by_document else ("doc_id", "term")
-        working_bytes = shape.documents * row_bytes if by_document else shape.terms * row_bytes + shape.term_bytes
-        earlier = start and (start.document_vectors if by_document else start.term_vectors).select(column, "vector")
-        first_panel = partial(_first_panel, earlier, known, width, seed)
         entries = weights.select(row, column, F.col("weight").cast("double")).toDF("row", "column", "weight")
+        earlier = (start.document_vectors if by_document else start.term_vectors) if known else None
+        first_panel = partial(_first_panel, earlier, known, width, seed)
         with open_panels(entries, shape.entries, working_bytes, first_panel, width) as panels:
             factors = _factorize(panels, rank, width, tolerance, by_document, EXPLORING_SWEEPS if known else 1)
             if not _may_lack_repeats(factors.sigma, rank, width):
@@ -118,16 +116,30 @@ def check_rank(rank: int) -> None:
         raise ValueError(f"the rank must be at least 1, not {rank}")
 
 
-def _widths(rank: int, columns: int, known: int) -> tuple[int, int]:
+def _widths(spark: SparkSession, shape: MatrixShape, rank: int, known: int) -> tuple[int, int]:
     """The panel width to try first, and one that is safe however often a singular value repeats.
 
-    A sweep over a small matrix costs little more than starting the job, so its panels are wider.
+    Panels are wider where a sweep has a high fixed cost: starting a job if the matrix is small, and
+    rewriting the working vectors if they are sharded.
     """
     usual = panel_width(rank)
-    width = known + EXPLORING_VECTORS if known else max(usual, min(rank, 3 * usual, SMALL_PANEL_VALUES // columns))
+    if known:
+        width = known + EXPLORING_VECTORS
+    elif _iterated_side(spark, shape, rank, usual)[1] > SOLVER_BYTES.of(spark):
+        width = max(usual, rank // 3)
+    else:
+        width = max(usual, min(rank, 3 * usual, SMALL_PANEL_VALUES // min(shape.terms, shape.documents)))
     return width, max(width, rank)
 
 
+def _iterated_side(spark: SparkSession, shape: MatrixShape, rank: int, width: int) -> tuple[bool, int]:
+    """Whether to iterate on documents instead of terms, and the bytes that the working vectors then take."""
+    row_bytes = 8 * (basis_capacity(rank, width) + width)
+    if shape.documents < min(shape.terms, SOLVER_BYTES.of(spark) // row_bytes, TASK_ROWS.of(spark)):
+        return True, shape.documents * row_bytes
+    return False, shape.terms * row_bytes + shape.term_bytes
+
+
 def _may_lack_repeats(sigma: np.ndarray, rank: int, width: int) -> bool:
     """A panel finds at most as many copies of a repeated singular value as it is wide."""
     if width >= rank or len(sigma) < width:
@@ -155,7 +167,7 @@ def _factorize(panels: Panels, rank: int, width: int, tolerance: float, by_docum
     panels.update(lambda basis: [combine(basis, column_side), combine(basis, row_side)])
 
     # A component's sign is arbitrary; pointing its heavier tail upwards makes fits repeatable.
-    signs = np.where(panels.total(lambda sides: np.einsum("ij,ij,ij->j", *[sides[0]] * 3)) < 0, -1.0, 1.0)
+    signs = np.where(panels.total(lambda sides: (sides[0] * np.square(sides[0])).sum(axis=0)) < 0, -1.0, 1.0)
     panels.update(lambda sides: [side * signs for side in sides])
     columns, rows = panels.column_vectors(0), panels.row_vectors(_row_product)
     return Factors(sigma, rows, columns) if by_document else Factors(sigma, columns, rows)

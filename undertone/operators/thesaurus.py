@@ -20,16 +20,17 @@ SAMPLE_SIZE = 48
 
 def related_terms(model: Model, queries: DataFrame, top: int = 10, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
     """``(term, rank, related_term, score)``: expansions for the queries' terms, by cosine of rows of UΣ."""
+    # Scaling by at least 1 leaves cosines alone and never makes a usable row of U look negligible.
+    stretch = vectors.constant(model.sigma / model.sigma.min(initial=1.0))
+    vector = F.col("vector")
+    scaled = F.when(vectors.norm(vector) > 0, vectors.multiply(vector, stretch)).otherwise(vectors.zeros(model.rank))
 
-    def scaled(terms: DataFrame) -> DataFrame:
-        rows = model.term_vectors.join(terms, "term", "left_semi")
-        vector = F.col("vector")
-        weighted = vectors.multiply(vector, vectors.constant(model.sigma / model.sigma.min(initial=1.0)))
-        return rows.select("term", F.when(vectors.norm(vector) > 0, weighted).otherwise(vectors.zeros(model.rank)))
+    def rows_of(terms: DataFrame) -> DataFrame:
+        return model.term_vectors.join(terms, "term", "left_semi").withColumn("vector", scaled)
 
-    asked = scaled(model.analyzer.term_counts(queries, "query_text", []).select("term").distinct())
-    candidates = scaled(model.terms.where(F.col("df") >= least_documents)).toDF("related_term", "vector")
-    hits = nearest(asked.toDF("term", "vector").withColumn("depth", F.lit(top + 1)), candidates)
+    asked = rows_of(model.analyzer.term_counts(queries, "query_text", []).select("term").distinct())
+    candidates = rows_of(model.terms.where(F.col("df") >= least_documents)).toDF("related_term", "vector")
+    hits = nearest(asked.withColumn("depth", F.lit(top + 1)), candidates)
     return without_self(hits, "term", "related_term", top)
 
 

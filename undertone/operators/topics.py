@@ -21,6 +21,9 @@ from undertone.sources.store import Store, Version
 EM_STEPS = 20
 MIX_STEPS = 6
 
+# Room is reserved for this many copies of the term-topic table, which keeps its broadcast small.
+WORKING_PANELS = 7
+
 # Added to every term-topic count, so that no topic can rule a term out for good.
 SMOOTHING = 1e-3
 
@@ -37,7 +40,7 @@ def fit_topics(index: Index, topics: int, path: str, steps: int = EM_STEPS, seed
     def start(terms: DataFrame) -> DataFrame:
         return terms.withColumn("vector", random_vector(topics, seed))
 
-    working_bytes = 3 * 8 * topics * shape.terms + shape.term_bytes
+    working_bytes = WORKING_PANELS * 8 * topics * shape.terms + shape.term_bytes
     with scratch_scope(), open_panels(counts, shape.entries, working_bytes, start, topics) as panels:
         panels.update(lambda noise: [1 + noise[0] / 2])
         for _ in range(steps if shape.entries else 0):
