@@ -2,6 +2,7 @@
 
 from dataclasses import asdict, dataclass
 from functools import cached_property
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ class Index:
     def analyzer(self) -> Analyzer:
         return Analyzer(**self.saved.properties["analyzer"])
 
-    @property
+    @cached_property
     def corpus_size(self) -> int:
         """All documents, with or without terms. Only if that was not saved, those that have postings."""
         size = self.saved.properties.get("corpus_size")
@@ -104,9 +105,22 @@ def build_index(corpus: DataFrame, analyzer: Analyzer, path: str, text: str = "t
         index = Index(saved)
         if index.analyzer == analyzer and index.fingerprint == corpus_fingerprint(corpus, text):
             return index
-    draft = store.write({"entries": index_entries(spread(corpus, "doc_id"), analyzer, text)})
-    draft = store.write({"terms": term_totals(Index(draft).postings)}, draft)
-    return publish_index(store, draft, analyzer)
+    entries = index_entries(spread(corpus, "doc_id"), analyzer, text)
+    return publish_index(store, _draft_index(store, entries), analyzer)
+
+
+def import_posting_lists(lists: DataFrame, analyzer: Analyzer, path: str, corpus_size: int | None = None) -> Index:
+    """Save an index from a table of terms and their lists of ``(document id, count)``, made elsewhere.
+
+    Such lists do not show documents without terms. Unless ``corpus_size`` is given, these are not counted.
+    ``analyzer`` should state the rules that made the terms, because queries are analysed with it.
+    """
+    store = Store(lists.sparkSession, path)
+    postings = lists.toDF("term", "list").select("term", F.inline("list").alias("doc_id", "tf"))
+    postings = postings.select("term", F.col("doc_id").cast("bigint"), F.col("tf").cast("bigint"))
+    counts = F.sort_array(F.collect_list(F.struct("term", "tf")))
+    documents = postings.groupBy("doc_id").agg(F.xxhash64("doc_id", counts).alias("checksum"), counts.alias("counts"))
+    return publish_index(store, _draft_index(store, _lay_out(documents)), analyzer, corpus_size=corpus_size)
 
 
 def load_index(spark: SparkSession, path: str) -> Index:
@@ -121,12 +135,10 @@ def corpus_fingerprint(corpus: DataFrame, *columns: Column | str) -> str:
 
 
 def index_entries(corpus: DataFrame, analyzer: Analyzer, text: str) -> DataFrame:
+    """The rows of an index's ``entries`` table for some documents."""
     doc_id = F.col("doc_id").cast("bigint")
-    analysed = corpus.select(doc_id, F.xxhash64(doc_id, text).alias("checksum"), analyzer.counts(text).alias("counts"))
-    measured = analysed.withColumn("length", total_count(F.col("counts")))
-    entries = measured.select("doc_id", "length", "checksum", F.inline(F.array_append("counts", F.lit(None))))
-    checksum = F.when(F.col("term").isNull(), F.col("checksum")).alias("checksum")
-    return entries.select("term", "doc_id", "tf", "length", checksum).sortWithinPartitions("term")
+    checksum = F.xxhash64(doc_id, text).alias("checksum")
+    return _lay_out(corpus.select(doc_id, checksum, analyzer.counts(text).alias("counts")))
 
 
 def postings_in(entries: DataFrame) -> DataFrame:
@@ -137,7 +149,7 @@ def term_totals(postings: DataFrame) -> DataFrame:
     return postings.groupBy("term").agg(F.count("*").alias("df"), F.sum("tf").alias("occurrences"))
 
 
-def publish_index(store: Store, draft: Version, analyzer: Analyzer) -> Index:
+def publish_index(store: Store, draft: Version, analyzer: Analyzer, **overrides: Any) -> Index:
     """Measure a draft index from its files and make it the store's newest version."""
     index = Index(draft)
     totals = index.documents.unionByName(index.terms, allowMissingColumns=True).agg(
@@ -150,16 +162,13 @@ def publish_index(store: Store, draft: Version, analyzer: Analyzer) -> Index:
         F.sum(F.octet_length("term")),
     )
     size, checksum, occurrences, *shape = (total or 0 for total in totals.first())
-    saved = store.publish(
-        draft,
-        kind="index",
-        analyzer=analyzer.settings(),
-        corpus_size=size,
-        fingerprint=_fingerprint(size, checksum),
-        occurrences=occurrences,
-        shape=asdict(MatrixShape(*shape)),
-    )
-    return Index(saved)
+    measured = {
+        "corpus_size": size,
+        "fingerprint": _fingerprint(size, checksum),
+        "occurrences": occurrences,
+        "shape": asdict(MatrixShape(*shape)),
+    }
+    return Index(store.publish(draft, kind="index", analyzer=analyzer.settings(), **measured | overrides))
 
 
 def index_totals(index: Index) -> DataFrame:
@@ -198,5 +207,18 @@ def term_document_matrix(index: Index, **weightings: Weighting) -> DataFrame:
     return entries.select("term_id", "column_id", "doc_id", *weights)
 
 
+def _lay_out(documents: DataFrame) -> DataFrame:
+    """From ``(doc_id, checksum, counts)`` to a row per posting and one more per document."""
+    measured = documents.withColumn("length", total_count(F.col("counts")))
+    entries = measured.select("doc_id", "length", "checksum", F.inline(F.array_append("counts", F.lit(None))))
+    checksum = F.when(F.col("term").isNull(), F.col("checksum")).alias("checksum")
+    return entries.select("term", "doc_id", "tf", "length", checksum).sortWithinPartitions("term")
+
+
+def _draft_index(store: Store, entries: DataFrame) -> Version:
+    draft = store.write({"entries": entries})
+    return store.write({"terms": term_totals(Index(draft).postings)}, draft)
+
+
 def _fingerprint(documents: int, checksum: int | None) -> str:
     return f"{documents}:{checksum or 0}"

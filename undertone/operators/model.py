@@ -116,7 +116,7 @@ def fit_model(
             tables["applied"] = applied
         draft = store.write(tables)
     recipe = _recipe(index, rank, weighting, tolerance)
-    return Model(store.publish(draft, **recipe, corpus_size=index.corpus_size, effective_rank=len(sigma), sigma=sigma))
+    return Model(store.publish(draft, **recipe, effective_rank=len(sigma), sigma=sigma))
 
 
 def fit_corpus(
@@ -151,6 +151,7 @@ def _recipe(index: Index, rank: int, weighting: Weighting, tolerance: float) ->
     return {
         "kind": "model",
         "fingerprint": index.fingerprint,
+        "corpus_size": index.corpus_size,
         "analyzer": index.analyzer.settings(),
         "weighting": weighting_name(weighting),
         "rank": rank,

@@ -62,6 +62,7 @@ def nearest(queries: DataFrame, items: DataFrame) -> DataFrame:
     keys, (item,) = key_columns(queries), key_columns(items)
     depth, is_shallow = F.col("depth"), F.col("depth") <= SHALLOW_DEPTH
     queries = materialize(queries.where(depth >= 1).withColumn("depth", depth.cast("bigint")))
+    # Like any identifying column, this copy of the depth is carried along with each of a query's pairs.
     queries = _sized(queries.withColumn("wanted", depth), F.when(is_shallow, HIT_BYTES * depth).otherwise(0))
     deepest, size = queries.agg(F.max(depth), F.sum("bytes")).first()
 
