@@ -62,6 +62,16 @@ def test_patches_replace_rows_by_key_and_are_compacted(spark, tmp_path, monkeypa
     ]
 
 
+def test_a_change_to_a_superseded_version_is_refused(spark, tmp_path):
+    store = Store(spark, tmp_path)
+    base = store.publish(store.write({"notes": corpus_of(spark, {1: "a"})}))
+    first, second = (store.write({"notes": patch(spark, {1: text})}, base) for text in "bc")
+    store.publish(first)
+    with pytest.raises(FileExistsError):
+        store.publish(second)
+    assert tuples(store.latest().read("notes")) == [(1, "b")]
+
+
 def test_a_store_can_be_branched_and_copied(spark, tmp_path):
     original, branch = Store(spark, tmp_path / "the original"), Store(spark, tmp_path / "branch")
     base = original.publish(original.write({"notes": corpus_of(spark, {1: "a"})}))

@@ -2,7 +2,7 @@
 
 Every write goes to a new folder, and a small manifest that is published last says which folders
 make up the current version. A job that stops half-way therefore leaves the previous version
-readable, and readers of an older version are never disturbed. One job writes to a path at a time.
+readable, and readers of an older version are never disturbed.
 """
 
 import json
@@ -40,6 +40,8 @@ class Part:
 
 @dataclass(frozen=True)
 class Table:
+    """Parts that are applied in order, by ``key``. The folders' sizes show later whether they are intact."""
+
     schema: dict[str, Any]
     parts: tuple[Part, ...]
     folder_bytes: dict[str, int]
@@ -128,11 +130,17 @@ class Store:
         """
         tables = concurrently(self.spark, lambda name: self._write(name, contents[name], base), contents)
         inherited, properties = (base.tables, base.properties) if base else ({}, {})
-        return Version(self.spark, self.path, 0, inherited | dict(zip(contents, tables)), properties)
+        parent = base.number if base and base.path == self.path else 0
+        return Version(self.spark, self.path, parent, inherited | dict(zip(contents, tables)), properties)
 
     def publish(self, draft: Version, **properties: Any) -> Version:
-        """Make a draft the newest version."""
-        version = replace(draft, number=self._latest_number() + 1, properties=draft.properties | properties)
+        """Make a draft the newest version.
+
+        Raises ``FileExistsError`` if the draft builds on a version of this store that another job has since
+        superseded, because that job's changes would be lost.
+        """
+        parent = draft.number if draft.number and draft.path == self.path else self._latest_number()
+        version = replace(draft, number=parent + 1, properties=draft.properties | properties)
         tables = {
             name: asdict(_relocate(table, lambda folder: folder.removeprefix(f"{self.path}/")))
             for name, table in version.tables.items()
