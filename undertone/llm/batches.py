@@ -25,7 +25,9 @@ def with_computed_columns(
     added = StructType.fromDDL(schema)
     types = [to_arrow_type(field.dataType) for field in added]
     carried = rows.select(*other_columns(rows, [consumed, *added.names]), source.alias(added.names[0]))
-    result = StructType(carried.schema.fields[:-1] + added.fields)
+    # ``mapInArrow`` cannot resolve names with dots, so the columns travel by position.
+    numbered = carried.toDF(*(f"_{place}" for place in range(len(carried.columns))))
+    result = StructType(numbered.schema.fields[:-1] + added.fields)
     names = result.names
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -35,7 +37,7 @@ def with_computed_columns(
                 computed = [pa.array(column, kind) for column, kind in zip(compute(values), types, strict=True)]
                 yield pa.record_batch(kept + computed, names)
 
-    return carried.mapInArrow(extend, result)
+    return numbered.mapInArrow(extend, result).toDF(*carried.columns[:-1], *added.names)
 
 
 def with_summary_columns(
