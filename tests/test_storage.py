@@ -78,12 +78,24 @@ def test_a_store_can_be_branched_and_copied(spark, tmp_path):
     before = files_under(tmp_path / "the original")
     branch.publish(branch.write({"notes": patch(spark, {2: "b"})}, base))
     assert tuples(branch.latest().read("notes")) == [(1, "a"), (2, "b")]
-    assert files_under(tmp_path / "the original") == before
+    assert files_under(tmp_path / "the original") == before | files_under(tmp_path / "the original" / "branches")
 
     copied = Store(spark, shutil.copytree(tmp_path / "the original", tmp_path / "copy")).latest().read("notes")
     assert tuples(copied) == [(1, "a")] and all("/copy/" in file for file in copied.inputFiles())
 
 
+def test_superseded_folders_go_unless_a_branch_or_another_run_owns_them(spark, tmp_path):
+    store, branch = Store(spark, tmp_path / "store"), Store(spark, tmp_path / "branch")
+    versions = [store.publish(store.write({"notes": corpus_of(spark, {1: text})})) for text in "abcd"]
+    branch.publish(versions[1])
+    draft = store.write({"notes": corpus_of(spark, {1: "e"})})
+    copy = Store(spark, shutil.copytree(tmp_path / "store", tmp_path / "copy"))
+    for each in (store, copy):
+        each.remove_superseded(versions=1)
+    assert set(store.unused_folders()) == versions[1].folders() | draft.folders() and len(copy.unused_folders()) == 4
+    assert tuples(branch.latest().read("notes")) == [(1, "b")] and tuples(store.latest().read("notes")) == [(1, "d")]
+
+
 def test_a_scope_removes_only_the_scratch_tables_made_inside_it(spark):
     outside = materialize(spark.range(2))
     with scratch_scope():

@@ -1,7 +1,11 @@
 """The few file operations that the library needs, on any file system that Spark can reach."""
 
+import re
+from urllib.parse import quote
 from uuid import uuid4
 
+from py4j.protocol import Py4JError
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -18,6 +22,13 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def can_create(self, folder: str) -> bool:
+        """Make a folder unless it exists; false if that is not allowed."""
+        try:
+            return self._system.mkdirs(self._path(folder))
+        except Py4JError:
+            return False
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it is missing."""
         if not self.exists(folder):
@@ -52,3 +63,8 @@ class FileSystem:
 
     def remove(self, path: str) -> None:
         self._system.delete(self._path(path), True)
+
+
+def open_folder(location: str) -> tuple[fs.FileSystem, str]:
+    """For use inside tasks: the Arrow file system and the path of a qualified location."""
+    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", location), safe=":/@"))

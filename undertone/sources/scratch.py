@@ -5,15 +5,14 @@ the optimiser its true size.
 """
 
 import atexit
-import shutil
-import tempfile
+import re
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager, suppress
 from contextvars import ContextVar, copy_context
-from threading import Lock
 from uuid import uuid4
 
 from py4j.protocol import Py4JError
+from pyspark import Broadcast, SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 from undertone.sources.files import FileSystem
@@ -22,43 +21,46 @@ from undertone.sources.files import FileSystem
 PARQUET_OPTIONS = {"parquet.enable.dictionary#vector.list.element": "false"}
 
 _scope: ContextVar[ExitStack] = ContextVar("scratch_scope")
-_choosing_folder = Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The library's folder on shared storage. Only a one-machine session may leave it unnamed."""
     context = spark.sparkContext
-    with _choosing_folder:
-        root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-        if not root:
-            if not context.master.startswith("local"):
-                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-            temporary = tempfile.mkdtemp(prefix="undertone-")
-            atexit.register(shutil.rmtree, temporary, ignore_errors=True)
-            context.setCheckpointDir(temporary)
-            root = context.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+        # Spark made this folder for the application, and removes it when that ends.
+        root = f"file://{SparkFiles.getRootDirectory()}"
     return f"{root.rstrip('/')}/undertone"
 
 
 def fresh_path(spark: SparkSession, label: str) -> str:
     """A new, uniquely named scratch folder. It lasts until its ``scratch_scope`` or the program ends."""
     path = f"{shared_folder(spark)}/scratch/{label}-{uuid4().hex}"
-    at_the_end = _scope.get().callback if _scope.get(None) else atexit.register
-    at_the_end(_discard, FileSystem(spark, path), path)
+    _at_the_end(FileSystem(spark, path).remove, path)
     return path
 
 
+def scratch_broadcast(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast a value of checked size for as long as a scratch folder would last."""
+    shared = spark.sparkContext.broadcast(value)
+    if _scope.get(None):
+        _at_the_end(shared.destroy)
+    return shared
+
+
 class ScratchTable:
     """A DataFrame written to a fresh folder; ``rows`` reads it back, in another session if one is given."""
 
     def __init__(self, frame: DataFrame, partition_by: tuple[str, ...] = (), spark: SparkSession | None = None):
         spark = spark or frame.sparkSession
-        self._path = fresh_path(spark, "table")
-        frame.write.options(**PARQUET_OPTIONS).partitionBy(*partition_by).parquet(self._path)
-        self.rows = spark.read.schema(frame.schema).parquet(self._path)
+        self.path = fresh_path(spark, "table")
+        frame.write.options(**PARQUET_OPTIONS).partitionBy(*partition_by).parquet(self.path)
+        self.rows = spark.read.schema(frame.schema).parquet(self.path)
 
     def discard(self) -> None:
-        _discard(FileSystem(self.rows.sparkSession, self._path), self._path)
+        _quietly(FileSystem(self.rows.sparkSession, self.path).remove, self.path)
 
 
 def materialize(frame: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
@@ -79,7 +81,11 @@ def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
         yield lambda result: outside.copy().run(materialize, result)
 
 
-def _discard(files: FileSystem, path: str) -> None:
+def _at_the_end(action: Callable[..., None], *arguments: object) -> None:
+    (_scope.get().callback if _scope.get(None) else atexit.register)(_quietly, action, *arguments)
+
+
+def _quietly(action: Callable[..., None], *arguments: object) -> None:
     """Failing to tidy up, for instance because the JVM has already gone, must not fail a finished job."""
     with suppress(Py4JError, OSError):
-        files.remove(path)
+        action(*arguments)

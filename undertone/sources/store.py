@@ -6,7 +6,9 @@ readable, and readers of an older version are never disturbed.
 """
 
 import json
+from collections import defaultdict
 from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import asdict, dataclass, replace
 from functools import reduce
 from typing import Any
@@ -18,13 +20,20 @@ from pyspark.sql.types import StructType
 
 from undertone.session import concurrently
 from undertone.sources.files import FileSystem
-from undertone.sources.scratch import PARQUET_OPTIONS
+from undertone.sources.scratch import PARQUET_OPTIONS, fresh_path
 
 # When a table has this many parts, its patches are merged into one. The first, large part is rewritten
 # only once the patches have grown to this share of its size.
 MOST_PARTS = 16
 REWRITE_SHARE = 0.25
 
+# Streams keep this many versions, so a reader has that many batches of time to finish.
+KEPT_VERSIONS = 10
+
+# By store, the folders that this program wrote. No other folder is ever removed.
+_drafted_in_this_run: dict[str, set[str]] = defaultdict(set)
+_published_in_this_run: dict[str, set[str]] = defaultdict(set)
+
 
 class IncompleteError(FileNotFoundError):
     """Nothing complete has been saved at a path."""
@@ -91,6 +100,26 @@ class Version:
     def read_if_saved(self, name: str) -> DataFrame | None:
         return self.read(name) if name in self.tables else None
 
+    def derived(self, name: str, build: Callable[["Store"], "Version"]) -> "Version":
+        """Something that is worked out from this version once, and saved beside it. ``build`` writes its draft.
+
+        For a store that is read-only, it is worked out on every call.
+        """
+        path = f"{self.path}/derived/{name}"
+        writable = FileSystem(self.spark, path).can_create(path)
+        store = Store(self.spark, path if writable else fresh_path(self.spark, name))
+        origin = sorted(folder.rpartition("/")[2] for folder in self.folders())
+        saved = store.latest()
+        if saved and saved.properties["origin"] == [self.number, *origin]:
+            return saved
+        draft = build(store)
+        with suppress(FileExistsError):
+            store.publish(draft, origin=[self.number, *origin])
+        return draft
+
+    def folders(self) -> set[str]:
+        return {folder for table in self.tables.values() for folder in table.folder_bytes}
+
 
 class Store:
     """The versions saved under one path."""
@@ -126,8 +155,10 @@ class Store:
         """Write tables as a draft that can be read but that nobody else sees until it is published.
 
         The draft takes over the other tables and the properties of ``base``, without copying any
-        files. ``base`` may belong to another store, which is left as it is.
+        files. ``base`` may belong to another store, which only gets a note not to remove it.
         """
+        if base:
+            self._note_branch(base)
         tables = concurrently(self.spark, lambda name: self._write(name, contents[name], base), contents)
         inherited, properties = (base.tables, base.properties) if base else ({}, {})
         parent = base.number if base and base.path == self.path else 0
@@ -140,23 +171,45 @@ class Store:
         superseded, because that job's changes would be lost.
         """
         parent = draft.number if draft.number and draft.path == self.path else self._latest_number()
-        version = replace(draft, number=parent + 1, properties=draft.properties | properties)
+        self._note_branch(draft)
+        version = replace(draft, path=self.path, number=parent + 1, properties=draft.properties | properties)
         tables = {
             name: asdict(_relocate(table, lambda folder: folder.removeprefix(f"{self.path}/")))
             for name, table in version.tables.items()
         }
         manifest = json.dumps({"properties": version.properties, "tables": tables})
         self._files.publish_text(self._manifest_path(version.number), manifest)
+        published = version.folders() & _drafted_in_this_run[self.path]
+        _drafted_in_this_run[self.path] -= published
+        _published_in_this_run[self.path] |= published
         return version
 
     def unused_folders(self) -> list[str]:
         """Folders that the newest version does not read: older versions and abandoned drafts."""
         number = self._latest_number()
-        tables = self._read_manifest(number).tables.values() if number else ()
-        used = {folder for table in tables for folder in table.folder_bytes}
+        used = self._read_manifest(number).folders() if number else set()
         folders = (f"{self.path}/data/{name}" for name in self._files.names(f"{self.path}/data"))
         return [folder for folder in folders if folder not in used]
 
+    def remove_superseded(self, versions: int = KEPT_VERSIONS) -> None:
+        """Remove the folders that this run wrote here and that only versions before the last ``versions`` read.
+
+        A version that another store has branched from stays whole.
+        """
+        newest = self._latest_number()
+        branched = [int(name.partition("-")[0]) for name in self._files.names(f"{self.path}/branches")]
+        kept = {*range(max(newest - versions, 0) + 1, newest + 1), *branched}
+        used = set().union(*(self._read_manifest(number).folders() for number in kept))
+        for folder in _published_in_this_run[self.path] - used:
+            self._files.remove(folder)
+            _published_in_this_run[self.path].discard(folder)
+
+    def _note_branch(self, origin: Version) -> None:
+        """Tell another store that its version is in use here."""
+        files, notes = FileSystem(self.spark, origin.path), f"{origin.path}/branches"
+        if origin.path != self.path and files.can_create(notes):
+            files.publish_text(f"{notes}/{origin.number}-{uuid4().hex}", self.path)
+
     def _write(self, name: str, content: DataFrame | Patch, base: Version | None) -> Table:
         if isinstance(content, DataFrame):
             folder, size = self._write_folder(name, content)
@@ -178,6 +231,7 @@ class Store:
     def _write_folder(self, name: str, frame: DataFrame) -> tuple[str, int]:
         folder = f"{self.path}/data/{name}-{uuid4().hex}"
         frame.write.options(**PARQUET_OPTIONS).parquet(folder)
+        _drafted_in_this_run[self.path].add(folder)
         return folder, self._files.size(folder)
 
     def _latest_number(self) -> int:

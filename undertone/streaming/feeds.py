@@ -15,6 +15,9 @@ CHANGE_SCHEMA = (
 )
 REQUEST_SCHEMA = "request_id bigint, query_text string, top_n int, requested_at timestamp, arrived_at timestamp"
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def read_feed(spark: SparkSession, folder: str, schema: str, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files that land in a folder, as a stream."""
@@ -22,7 +25,12 @@ def read_feed(spark: SparkSession, folder: str, schema: str, files_per_batch: in
 
 
 def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
-    """Drop redelivered rows. There is no watermark, because a row may come again, or first, however late."""
+    """Drop redelivered rows. There is no watermark, because a row may come again, or first, however late.
+
+    The ids seen therefore keep growing. Unless the session names a state store, they are kept on disk by RocksDB.
+    """
+    if not stream.sparkSession.conf.get(STATE_STORE, None):
+        stream.sparkSession.conf.set(STATE_STORE, ROCKSDB)
     return stream.dropDuplicates([key])
 
 

@@ -42,6 +42,7 @@ class DailyCounts:
         totals = materialize(together.groupBy("day", "term").agg(F.sum("count").alias("count")))
         patches = {"counts": Patch(totals, days), "report": Patch(self._summarize(totals), days)}
         self._store.publish(self._store.write(patches, saved), batch_id=batch_id)
+        self._store.remove_superseded()
 
 
 def daily_report(spark: SparkSession, path: str) -> DataFrame:
