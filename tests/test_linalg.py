@@ -4,17 +4,42 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.helpers import assert_rows, rows
-from undertone.limits import BROADCAST_BYTES, SOLVER_BYTES
-from undertone.linalg import products
+from tests.helpers import assert_rows, plan_of, rows
+from undertone.limits import BROADCAST_BYTES, TASK_ROWS
+from undertone.linalg import panels, products
 from undertone.linalg.arrays import to_matrix
-from undertone.linalg.panels import BroadcastPanels
+from undertone.linalg.lanczos import Projection, leading_eigenpairs, panel_width
+from undertone.linalg.panels import Panels
 from undertone.linalg.products import matrix_total, weighted_sums
-from undertone.linalg.sparse import SparseRows
-from undertone.linalg.svd import small_svd, truncated_svd
+from undertone.linalg.sparse import Block, SparseRows
+from undertone.linalg.svd import CONVERGED, Factors, may_lack_repeats, singular_triplets, truncated_svd
+from undertone.sources.scratch import materialize
 from undertone.sources.tables import small_table
 
 
+class DensePanels:
+    """Stands in for the sharded panels, so that the iteration can be tried on many matrices quickly."""
+
+    def __init__(self, matrix: np.ndarray, width: int):
+        self.block = Block(matrix, matrix.T)
+        self.panels = [np.random.default_rng(0).uniform(-1, 1, (matrix.shape[1], width))]
+
+    def sweep(self, step, kernel, measure, replace):
+        added = step(0, self.panels)
+        self.panels = [*([] if replace else self.panels[:-1]), np.hstack(added), kernel(self.block, added[-1])]
+        return {0: measure(self.panels)}
+
+
+def iterated_svd(matrix: np.ndarray, rank: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    for width in (panel_width(rank), rank):
+        dense, start = DensePanels(matrix, width), Projection(matrix.shape[1], np.full(width, matrix.shape[1] ** 0.5))
+        (pairs,) = leading_eigenpairs(dense, [start], rank, width, CONVERGED)
+        sigma, column_side, row_side = singular_triplets(pairs, by_document=True)
+        if not may_lack_repeats(sigma, rank, width):
+            break
+    return sigma, matrix @ (np.hstack(dense.panels) @ row_side), np.hstack(dense.panels) @ column_side
+
+
 def sparse_matrix(terms: int, documents: int, seed: int = 0) -> np.ndarray:
     draw = np.random.default_rng(seed)
     return draw.poisson(0.3, (terms, documents)) * draw.random((terms, 1))
@@ -29,8 +54,7 @@ def entries_of(matrix: np.ndarray) -> pa.Table:
     return pa.table({"term": names, "doc_id": 10**12 + 7 * documents, "weight": matrix[listed].astype(float)})
 
 
-def assert_is_svd(matrix: np.ndarray, rank: int, sigma: np.ndarray, terms: pa.Table, documents: pa.Table) -> None:
-    u, v = (to_matrix(table.sort_by(table.column_names[0])["vector"]) for table in (terms, documents))
+def assert_is_svd(matrix: np.ndarray, rank: int, sigma: np.ndarray, u: np.ndarray, v: np.ndarray) -> None:
     expected = np.linalg.svd(matrix, compute_uv=False)[:rank]
     np.testing.assert_allclose(sigma, expected[expected > 1e-6 * expected[0]], rtol=1e-7)
     for factor in (u, v):
@@ -39,9 +63,14 @@ def assert_is_svd(matrix: np.ndarray, rank: int, sigma: np.ndarray, terms: pa.Ta
     np.testing.assert_allclose(matrix.T @ u / sigma, v, atol=1e-6)
 
 
+def arrays_of(svd: Factors) -> list[np.ndarray]:
+    tables = svd.term_vectors.toArrow(), svd.document_vectors.toArrow()
+    return [svd.sigma, *(to_matrix(table.sort_by(table.column_names[0])["vector"]) for table in tables)]
+
+
 def assert_distributed_svd(spark, matrix: np.ndarray, rank: int) -> None:
     with truncated_svd(spark.createDataFrame(entries_of(matrix)), rank) as svd:
-        assert_is_svd(matrix, rank, svd.sigma, svd.term_vectors.toArrow(), svd.document_vectors.toArrow())
+        assert_is_svd(matrix, rank, *arrays_of(svd))
 
 
 HARD_MATRICES = {
@@ -59,21 +88,19 @@ HARD_MATRICES = {
 @pytest.mark.parametrize("case", HARD_MATRICES)
 def test_the_solver_on_hard_matrices(case):
     matrix, rank = HARD_MATRICES[case]
-    svd = small_svd(entries_of(matrix), rank)
-    assert_is_svd(matrix, rank, svd.sigma, svd.term_vectors, svd.document_vectors)
+    assert_is_svd(matrix, rank, *iterated_svd(matrix, rank))
 
 
 @settings(max_examples=150, deadline=None, database=None, derandomize=True)
 @given(st.integers(1, 150), st.integers(1, 150), st.integers(1, 60), st.integers(0, 1000))
 def test_the_solver_on_matrices_of_any_shape(terms, documents, rank, seed):
     matrix = np.ceil(sparse_matrix(terms, documents, seed))
-    svd = small_svd(entries_of(matrix), rank)
-    assert_is_svd(matrix, rank, svd.sigma, svd.term_vectors, svd.document_vectors)
+    assert_is_svd(matrix, rank, *iterated_svd(matrix, rank))
 
 
-def test_weights_that_are_not_numbers_are_refused():
+def test_weights_that_are_not_numbers_are_refused(spark):
     with pytest.raises(ValueError, match="NaN"):
-        small_svd(entries_of(np.array([[1, np.nan]])), 1)
+        assert_distributed_svd(spark, np.array([[1, np.nan]]), 1)
 
 
 @pytest.mark.parametrize("shape", [(300, 40), (40, 300)])
@@ -81,25 +108,44 @@ def test_distributed_svd_in_both_orientations(spark, shape):
     assert_distributed_svd(spark, sparse_matrix(*shape), 6)
 
 
-def test_a_factor_too_large_to_broadcast_is_joined_to_the_blocks(spark, configure):
-    configure({BROADCAST_BYTES.setting: 1000})
-    assert_distributed_svd(spark, sparse_matrix(300, 30), 6)
+@pytest.mark.parametrize("case", ["restarts", "only zeros"])
+def test_distributed_svd_on_hard_matrices(spark, case):
+    assert_distributed_svd(spark, *HARD_MATRICES[case])
 
 
-def test_a_fit_survives_the_loss_of_its_cached_blocks(spark, monkeypatch):
-    sweep = BroadcastPanels.sweep
+def test_a_fit_survives_the_loss_of_its_cached_blocks_and_panels(spark, monkeypatch):
+    sweep = Panels.sweep
 
-    def sweep_after_a_loss(panels, kernel):
+    def sweep_after_a_loss(*arguments):
         spark.catalog.clearCache()
-        sweep(panels, kernel)
+        return sweep(*arguments)
+
+    monkeypatch.setattr(Panels, "sweep", sweep_after_a_loss)
+    assert_distributed_svd(spark, sparse_matrix(300, 80), 6)
+
+
+def test_stored_panels_are_not_shuffled_again(spark):
+    with truncated_svd(spark.createDataFrame(entries_of(sparse_matrix(300, 100))), 6) as svd:
+        tree = plan_of(svd.document_vectors).split("\n\n")[0]
+    joins, caches, exchanges = (tree.count(node) for node in ("ShuffledHashJoin", "InMemoryRelation", "Exchange"))
+    # Each cached table shows the exchange that filled it; the only other one brings the latest image.
+    assert joins == 5 and exchanges - caches == 1
+
 
-    monkeypatch.setattr(BroadcastPanels, "sweep", sweep_after_a_loss)
-    assert_distributed_svd(spark, sparse_matrix(300, 40), 6)
+def test_loose_and_warm_started_fits_give_the_same_numbers_under_any_limits(spark, configure, monkeypatch):
+    before, after = (spark.createDataFrame(entries_of(sparse_matrix(500, 400, seed))) for seed in (0, 1))
 
+    def fits() -> list[np.ndarray]:
+        with truncated_svd(before, 4, tolerance=0.1) as svd:
+            first = Factors(svd.sigma, materialize(svd.term_vectors), materialize(svd.document_vectors))
+        with truncated_svd(after, 4, tolerance=0.1, start=first) as second:
+            return arrays_of(first) + arrays_of(second)
 
-def test_distributed_svd_with_sharded_vectors(spark, configure):
-    configure({SOLVER_BYTES.setting: 1})
-    assert_distributed_svd(spark, sparse_matrix(160, 200) * np.logspace(0, -1.5, 160)[:, None], 3)
+    usual = fits()
+    configure({BROADCAST_BYTES.setting: 1000, TASK_ROWS.setting: 15_000})
+    monkeypatch.setattr(panels, "FAN_IN", 2)
+    for expected, actual in zip(usual, fits()):
+        np.testing.assert_allclose(actual, expected, atol=1e-9)
 
 
 def test_a_fit_does_not_depend_on_the_order_or_division_of_the_entries(spark):

@@ -22,10 +22,6 @@ BROADCAST_BYTES = Limit("spark.undertone.broadcastBytes", 64 << 20)
 # The most rows of one key, or entries of one matrix block, that are handed to a single task.
 TASK_ROWS = Limit("spark.undertone.taskRows", 2_000_000)
 
-# The most memory a factorisation's working vectors may take before they move to a sharded table.
-# Below it, each pass broadcasts one panel of them, which is at most a seventh of the whole.
-SOLVER_BYTES = Limit("spark.undertone.solverBytes", 2 << 30)
-
 # What a row is assumed to cost in a broadcast hash table, apart from its strings and arrays.
 ROW_BYTES = 64
 

@@ -22,18 +22,13 @@ def to_vectors(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
-def pack_rows(matrix: np.ndarray) -> pa.BinaryArray:
-    """Each row as raw bytes, which Spark shuffles and stores without touching single entries."""
-    rows, width = matrix.shape
-    offsets = np.arange(rows + 1, dtype=np.int32) * (8 * width)
-    return pa.Array.from_buffers(pa.binary(), rows, [None, pa.py_buffer(offsets), pa.py_buffer(matrix.ravel())])
+def to_bytes(matrix: np.ndarray) -> bytes:
+    """A matrix as one value, which Spark shuffles and stores without touching single entries."""
+    return b"".join([np.array(matrix.shape, np.int64), np.ravel(matrix).astype(np.float64, copy=False)])
 
 
-def unpack_rows(packed: ArrowColumn, width: int) -> np.ndarray:
-    if len(packed) == 0 or width == 0:
-        return np.zeros((len(packed), width))
-    rows = contiguous(packed).cast(pa.binary(8 * width))
-    return np.frombuffer(rows.buffers()[1], np.float64, len(rows) * width, rows.offset * 8 * width).reshape(-1, width)
+def from_bytes(data: bytes | pa.Buffer) -> np.ndarray:
+    return np.frombuffer(data, np.float64)[2:].reshape(np.frombuffer(data, np.int64, 2))
 
 
 def number_keys(column: ArrowColumn) -> tuple[pa.Array, np.ndarray]:

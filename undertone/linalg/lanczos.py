@@ -1,12 +1,14 @@
 """Leading eigenvectors of MᵀM by block Lanczos iteration with thick restarts.
 
-One sweep over the matrix multiplies a whole panel of vectors, so a fit takes some twenty Spark jobs
-where a one-vector solver takes hundreds. See Wu and Simon (2000), "Thick-Restart Lanczos Method
-for Large Symmetric Eigenvalue Problems", and Musco and Musco (2015), "Randomized Block Krylov
-Methods for Stronger and Faster Approximate Singular Value Decomposition".
+One sweep over the matrix multiplies a whole panel of vectors, so a fit takes some fifteen sweeps where a
+one-vector solver takes hundreds. The vectors stay in their shards. This module sees only their inner products,
+whose size follows the rank and not the corpus, and answers with the coefficients of the next panel.
+
+See Wu and Simon (2000), "Thick-Restart Lanczos Method for Large Symmetric Eigenvalue Problems", and Musco and
+Musco (2015), "Randomized Block Krylov Methods for Stronger and Faster Approximate Singular Value Decomposition".
 """
 
-import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,115 +20,146 @@ from undertone.linalg.sparse import Block
 # Relative to the largest value in play, what floating-point arithmetic cannot tell from zero.
 NOISE = 1e-13
 
+# A new vector was scaled to length 1. If its square measures less than this, it was rounding noise.
+VANISHED = 1e-7
+
 MOST_SWEEPS = 2000
 
-# Up to this basis size, testing for convergence costs less than one more sweep.
-CHEAP_TEST_SIZE = 700
+# A sweep hardly ever gains more digits than this, so a test for convergence can wait for as many as are lacking.
+DIGITS_PER_SWEEP = 2
 
 
 @dataclass(frozen=True)
 class Eigenpairs:
-    """Eigenvalues in descending order. The panels times ``vectors`` give the eigenvectors X, and
-    the panels times ``images`` give MᵀMX."""
+    """Eigenvalues in descending order, their eigenvectors X, and the ``images`` MᵀMX.
+
+    The panels and their latest image, side by side, times ``basis`` are the orthonormal vectors that ``vectors``
+    and ``images`` are coordinates in.
+    """
 
     values: np.ndarray
     vectors: np.ndarray
     images: np.ndarray
+    basis: np.ndarray
 
 
 def panel_width(rank: int) -> int:
-    """Wider panels need fewer sweeps but more arithmetic; the best balance grows slowly with the rank."""
-    return 8 * max(2, round(math.sqrt(rank) / 4.5))
+    """Wider panels need fewer sweeps but more arithmetic."""
+    return max(32, min(rank, 64 + rank // 5))
 
 
 def basis_capacity(rank: int, width: int) -> int:
-    return max(3 * rank, rank + 6 * width)
+    return rank + 8 * width
 
 
-def leading_eigenpairs(panels: Panels, rank: int, width: int, tolerance: float, least_sweeps: int = 1) -> Eigenpairs:
-    """Iterate from the one panel in ``panels`` until ``|MᵀMx − λx| ≤ tolerance · λ`` for ``rank`` pairs.
+def leading_eigenpairs(
+    panels: Panels, projections: Sequence["Projection"], rank: int, width: int, tolerance: float, least_sweeps: int = 1
+) -> list[Eigenpairs]:
+    """Iterate until ``|MᵀMx − λx| ≤ tolerance · λ`` holds for ``rank`` pairs of every group's matrix.
 
-    Fewer pairs come back if the matrix has no more to give.
+    Fewer pairs come back if a matrix has no more to give.
     """
-    capacity = basis_capacity(rank, width)
-    _orthonormalize(panels)
-    projected = np.zeros((0, 0))
-    excess = math.inf
+    capacity, size, next_test, restart = basis_capacity(rank, width), 0, least_sweeps, False
+    coefficients = [[projection.upcoming] for projection in projections]
     for sweeps in range(1, MOST_SWEEPS):
-        panels.sweep(_gram_product)
-        overlap, remainder = _orthonormalize(panels)
-        size, newest = overlap.shape
-        projected = np.pad(projected, (0, newest))
-        projected[:, -newest:] = overlap
-        exhausted, full = len(remainder) == 0, size + len(remainder) > capacity
-        worth_testing = size >= rank and (size <= CHEAP_TEST_SIZE or excess < 30)
-        if not (exhausted or full or worth_testing):
-            continue
-
-        values, vectors = np.linalg.eigh(projected, UPLO="U")
-        values, vectors = values[::-1], np.ascontiguousarray(vectors[:, ::-1])
-        residuals = remainder @ vectors[-newest:, :rank]
-        allowed = np.maximum(tolerance * values[:rank], NOISE * values[0])
-        excess = 0.0 if exhausted else (np.linalg.norm(residuals, axis=0) / allowed).max()
-        if exhausted or (excess <= 1 and sweeps >= least_sweeps):
-            values, vectors = values[:rank], vectors[:, :rank]
-            padded = np.vstack([vectors, np.zeros_like(residuals)])
-            return Eigenpairs(values, padded, np.vstack([vectors * values, residuals]))
-        if full:
-            kept = rank + (capacity - rank) // 3
-            panels.update(partial(_restart, vectors[:, :kept]))
-            projected = np.diag(values[:kept])
+        products = panels.sweep(partial(combined, coefficients), gram_product, _inner_products, restart)
+        for group, projection in enumerate(projections):
+            projection.extend(products[group])
+        size += width
+        restart, exhausted = size + width > capacity, all(projection.exhausted for projection in projections)
+        if restart or exhausted or size >= rank and sweeps >= next_test:
+            pairs = [projection.eigenpairs() for projection in projections]
+            excess = max(projection.excess(own, rank, tolerance) for projection, own in zip(projections, pairs))
+            if exhausted or excess <= 1 and sweeps >= least_sweeps:
+                return [Eigenpairs(p.values[:rank], p.vectors[:, :rank], p.images[:, :rank], p.basis) for p in pairs]
+            next_test = sweeps + np.log10(np.clip(excess, 1, 1 / NOISE)) // DIGITS_PER_SWEEP
+        if restart:
+            size = rank + 2 * width
+            coefficients = [projection.restart(own, size) for projection, own in zip(projections, pairs)]
+        else:
+            coefficients = [[projection.upcoming] for projection in projections]
     raise ArithmeticError(f"the factorisation did not converge in {MOST_SWEEPS} sweeps")
 
 
-def combine(panels: list[np.ndarray], coefficients: np.ndarray) -> np.ndarray:
-    """The panels, side by side, times a small matrix."""
-    shares = np.split(coefficients, np.cumsum([panel.shape[1] for panel in panels[:-1]], dtype=int))
-    total = panels[0] @ shares[0]
-    for panel, share in zip(panels[1:], shares[1:]):
-        total += panel @ share
-    return total
+class Projection:
+    """What is known of MᵀM within the span of the panels, for a matrix M with ``dimension`` columns.
 
+    A panel is made orthonormal to the earlier ones once, before it is swept. The error that this leaves is
+    measured in the same sweep and taken out by ``_basis``, so no panel is ever visited just to be corrected.
+    """
 
-def _gram_product(block: Block, panel: np.ndarray) -> np.ndarray:
+    def __init__(self, dimension: int, start_lengths: np.ndarray):
+        self._dimension = dimension
+        # The panels times this are an orthonormal Q, and the next is QᵀMᵀMQ.
+        self._basis, self._projected = np.zeros((0, 0)), np.zeros((0, 0))
+        # The panels and their image, times this, are the next panel.
+        self.upcoming = np.diag(1 / start_lengths)
+        # What MᵀM makes of the newest vectors of Q outside Q, in terms of the next panel.
+        self._remainder = np.zeros((0, 0))
+
+    @property
+    def exhausted(self) -> bool:
+        return self.upcoming.shape[1] == 0
+
+    def extend(self, products: np.ndarray) -> None:
+        """Take in the inner products of all panels and the image with the swept panel and the image."""
+        if not np.isfinite(products).all():
+            raise ValueError("the matrix has a weight that is null, NaN or infinite")
+        earlier, own, of_image = np.vsplit(products, [len(self._basis), len(products) - products.shape[1] // 2])
+        shared, coupled = np.hsplit(self._basis.T @ earlier, 2)
+        own_squares, own_coupling = np.hsplit(own, 2)
+
+        squares, axes = np.linalg.eigh(own_squares - shared.T @ shared)
+        rescale = axes[:, squares > VANISHED] / np.sqrt(squares[squares > VANISHED])
+        border = coupled - self._projected @ shared
+        corner = rescale.T @ (own_coupling - shared.T @ border - coupled.T @ shared) @ rescale
+        self._projected = np.block([[self._projected, border @ rescale], [(border @ rescale).T, corner]])
+        self._basis = _beside(self._basis, np.vstack([-self._basis @ (shared @ rescale), rescale]))
+
+        inside = self._basis.T @ (np.hsplit(np.vstack([earlier, own]), 2)[1] @ rescale)
+        image_squares = rescale.T @ np.hsplit(of_image, 2)[1] @ rescale
+        squares, axes = np.linalg.eigh(image_squares - inside.T @ inside)
+        if len(self._projected) >= self._dimension:
+            squares, axes = squares[:0], axes[:, :0]
+        lengths = np.sqrt(np.maximum(squares, max(NOISE * image_squares.max(initial=0), 1e-200)))
+        self.upcoming = np.vstack([-self._basis @ inside, rescale]) @ (axes / lengths)
+        self._remainder = (axes * lengths).T
+
+    def eigenpairs(self) -> Eigenpairs:
+        values, vectors = np.linalg.eigh(self._projected)
+        values, vectors = values[::-1], vectors[:, ::-1]
+        residuals = self._remainder @ vectors[len(vectors) - self._remainder.shape[1] :].copy()
+        padded, images = np.vstack([vectors, np.zeros_like(residuals)]), np.vstack([vectors * values, residuals])
+        return Eigenpairs(values, padded, images, _beside(self._basis, self.upcoming))
+
+    def excess(self, pairs: Eigenpairs, rank: int, tolerance: float) -> float:
+        """By what factor the worst of the leading pairs misses the tolerance."""
+        if self.exhausted or len(pairs.values) < rank:
+            return 0.0 if self.exhausted else np.inf
+        allowed = np.maximum(tolerance * pairs.values[:rank], max(NOISE * pairs.values[0], 1e-200))
+        return (np.linalg.norm(pairs.images[len(pairs.values) :, :rank], axis=0) / allowed).max()
+
+    def restart(self, pairs: Eigenpairs, size: int) -> list[np.ndarray]:
+        """Keep only the leading eigenvectors. Returns their coefficients and those of the next panel."""
+        self._projected = np.diag(pairs.values[:size])
+        self._basis = np.eye(len(self._projected))
+        return [pairs.basis @ pairs.vectors[:, :size], self.upcoming]
+
+
+def combined(coefficients: Sequence[list[np.ndarray]], group: int, panels: list[np.ndarray]) -> list[np.ndarray]:
+    """The panels, side by side, times each of a group's small matrices."""
+    whole = np.hstack(panels)
+    return [whole @ matrix for matrix in coefficients[group]]
+
+
+def gram_product(block: Block, panel: np.ndarray) -> np.ndarray:
     return block.by_column @ (block.by_row @ panel)
 
 
-def _orthonormalize(panels: Panels) -> tuple[np.ndarray, np.ndarray]:
-    """Make the last panel orthonormal and orthogonal to the others, dropping directions that vanish.
-
-    Returns ``overlap`` and ``remainder`` with ``old = others @ overlap + new @ remainder``. Only inner
-    products are needed, which add up across shards; repeating the step restores the precision they lose.
-    """
-    products = panels.total(_inner_products)
-    if not np.isfinite(products).all():
-        raise ValueError("the matrix has a weight that is null, NaN or infinite")
-    width = products.shape[1]
-    overlap, remainder = np.zeros((len(products) - width, width)), np.eye(width)
-    vanished = 10 * NOISE * math.sqrt(products[-width:].max())
-    while True:
-        shared, own = np.vsplit(products, [len(overlap)])
-        squares, axes = np.linalg.eigh(own - shared.T @ shared)
-        lengths = np.sqrt(np.maximum(squares, max(NOISE * own.max(), 1e-200)))
-        overlap += shared @ remainder
-        remainder = (axes * lengths).T @ remainder
-        directions, strengths, _ = np.linalg.svd(remainder, full_matrices=False)
-        directions = directions[:, strengths > max(vanished, 1e-90)]
-        remainder = directions.T @ remainder
-        rescale = (axes / lengths) @ directions
-        panels.update(partial(_replace_last, np.vstack([-shared @ rescale, rescale])))
-        if len(remainder) == 0 or squares[0] > own.max() / 2:
-            return overlap, remainder
-        products = panels.total(_inner_products)
-
-
 def _inner_products(panels: list[np.ndarray]) -> np.ndarray:
-    return np.vstack([panel.T @ panels[-1] for panel in panels])
-
-
-def _replace_last(coefficients: np.ndarray, panels: list[np.ndarray]) -> list[np.ndarray]:
-    return [*panels[:-1], combine(panels, coefficients)]
+    whole = np.hstack(panels)
+    return whole.T @ whole[:, whole.shape[1] - 2 * panels[-1].shape[1] :]
 
 
-def _restart(coefficients: np.ndarray, panels: list[np.ndarray]) -> list[np.ndarray]:
-    return [combine(panels[:-1], coefficients), panels[-1]]
+def _beside(shorter: np.ndarray, taller: np.ndarray) -> np.ndarray:
+    return np.hstack([np.pad(shorter, [(0, len(taller) - len(shorter)), (0, 0)]), taller])

@@ -1,57 +1,91 @@
-"""A sparse matrix cut into cached blocks of rows, for jobs that pass over it many times."""
+"""Sparse matrices cut into cached blocks of rows, for jobs that pass over them many times."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from undertone.linalg.products import block_count, block_of, type_of
+from undertone.linalg.arrays import places_of
+from undertone.linalg.products import type_of
 from undertone.linalg.sparse import Block, SparseRows, build_block
+from undertone.sources.scratch import ScratchTable
 
+# A sweep has one large row per partition. Re-planning and compressing floating-point numbers would
+# only cost time, and with a fixed plan Spark knows that cached tables are already in their slots.
+SWEEP_SETTINGS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.parquet.compression.codec": "none",
+    "spark.sql.ui.explainMode": "simple",
+    "parquet.enable.dictionary": "false",
+}
 
-class BlockedMatrix:
-    """The ``(row, column, weight)`` table ``entries``, with rows dealt to blocks by a hash of their key.
 
-    Keys may be of any sortable type and need not be dense. A block depends only on its entries, so
-    one that is lost with an executor is rebuilt identically. With ``joinable``, Spark also knows how
-    the cached blocks are partitioned, and sends other tables to them without moving the matrix.
+class BlockedMatrices:
+    """The ``(group, row, column, weight)`` table ``entries``: one matrix for each ``group``, numbered from 0.
+
+    Matrix ``g`` has ``slots[g]`` slots, and every slot is a partition. By a hash of its key, each row is dealt to
+    the *block* in one of them, and each column to the *shard* in one. Keys may be of any sortable type and need
+    not be dense. A block depends only on its entries, so one that is lost with an executor is rebuilt identically.
     """
 
-    def __init__(self, entries: DataFrame, entry_count: int, joinable: bool):
-        self.spark = entries.sparkSession
+    def __init__(self, entries: DataFrame, slots: Sequence[int]):
+        self.spark, self._slots, self.slot_count = entries.sparkSession, list(slots), sum(slots)
         self.row_type, self.column_type = type_of(entries, "row"), type_of(entries, "column")
-        self.block_count = block_count(self.spark, entry_count)
         schema = (
-            f"block int, row_keys array<{self.row_type}>, column_keys array<{self.column_type}>, "
-            "by_row binary, by_column binary"
+            f"slot int, group int, row_keys array<{self.row_type}>, column_keys array<{self.column_type}>, "
+            "shards array<int>, by_row binary, by_column binary"
         )
-        dealt = entries.withColumn("block", block_of("row", self.block_count))
-        blocks = dealt.repartitionById(self.block_count, "block").mapInArrow(_pack_block, schema)
-        self.blocks = (blocks.repartitionById(self.block_count, "block") if joinable else blocks).persist()
+        dealt = entries.withColumns({"slot": self._slot_of("row"), "shard": self._slot_of("column")})
+        self._sweeping = self.spark.newSession()
+        for name, value in SWEEP_SETTINGS.items():
+            self._sweeping.conf.set(name, value)
+        packed = self.save(self.to_slots(dealt).mapInArrow(_pack_block, schema))
+        self._packed = self.spark.read.schema(schema).parquet(packed.path)
+        self.blocks = self.to_slots(packed.rows).persist()
+
+    def to_slots(self, rows: DataFrame) -> DataFrame:
+        """Send each row to its ``slot``. The columns get new identities, so the result can meet its own source."""
+        return rows.toDF(*rows.columns).repartitionById(self.slot_count, "slot")
+
+    def save(self, rows: DataFrame) -> ScratchTable:
+        """Write rows to shared storage, to be read by the jobs of the sweeps."""
+        return ScratchTable(rows, spark=self._sweeping)
+
+    def column_uses(self) -> DataFrame:
+        """``(group, block, slot, column)``: the columns that each block uses, with the slot of their shard."""
+        used = F.inline(F.arrays_zip("shards", "column_keys")).alias("slot", "column")
+        return self._packed.select("group", F.col("slot").alias("block"), used)
+
+    def _slot_of(self, key: str) -> Column:
+        firsts, counts = F.lit([*accumulate(self._slots, initial=0)]), F.lit(self._slots)
+        return (F.get(firsts, "group") + F.pmod(F.xxhash64(key), F.get(counts, "group"))).cast("int")
 
-    def columns_by_block(self) -> DataFrame:
-        return self.blocks.select("block", F.explode("column_keys").alias("column"))
 
-    def release(self) -> None:
-        self.blocks.unpersist()
+def unpack_block(packed: pa.Table) -> Block:
+    """The block in a single row of ``blocks``."""
+    return Block(*(SparseRows.from_bytes(packed[half][0].as_buffer()) for half in Block._fields))
 
 
-def unpack_blocks(packed: pa.RecordBatch | pa.Table) -> Iterator[tuple[pa.Array, Block]]:
-    """The column keys and the block in each row of a matrix's ``blocks``."""
-    for keys, by_row, by_column in zip(packed["column_keys"], packed["by_row"], packed["by_column"]):
-        halves = SparseRows.from_bytes(by_row.as_buffer()), SparseRows.from_bytes(by_column.as_buffer())
-        yield keys.values, Block(*halves)
+def one_list(values: pa.Array) -> pa.ListArray:
+    return pa.ListArray.from_arrays([0, len(values)], values)
 
 
 def _pack_block(partition: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if batches := list(partition):
-        row_keys, column_keys, block = build_block(pa.Table.from_batches(batches))
+        entries = pa.Table.from_batches(batches)
+        row_keys, column_keys, block = build_block(entries)
+        shards = np.asarray(entries["shard"])[places_of(column_keys, entries["column"])]
         yield pa.record_batch(
             {
-                "block": batches[0]["block"][:1],
-                "row_keys": pa.ListArray.from_arrays([0, len(row_keys)], row_keys),
-                "column_keys": pa.ListArray.from_arrays([0, len(column_keys)], column_keys),
+                "slot": batches[0]["slot"][:1],
+                "group": batches[0]["group"][:1],
+                "row_keys": one_list(row_keys),
+                "column_keys": one_list(column_keys),
+                "shards": one_list(pa.array(shards)),
                 "by_row": [block.by_row.to_bytes()],
                 "by_column": [block.by_column.to_bytes()],
             }

@@ -1,279 +1,245 @@
-"""The dense working vectors of an iterative factorisation.
+"""The dense working vectors of iterative factorisations, sharded like any other table.
 
-A panel is a tall, narrow matrix with one row for each column of the sparse matrix. A solver keeps a
-list of panels and needs three things: to change them row by row, to sum something over their rows,
-and to sweep the last one through the sparse matrix. The sparse matrix is always distributed. The
-panels stay in memory while they fit ``SOLVER_BYTES`` and live in a sharded table beyond that.
+A panel is a tall, narrow matrix with one row for each column of a sparse matrix. In a sweep, every shard derives
+its rows of a new panel from the panels so far and sends them to the blocks that use them. The blocks multiply,
+and the shards add up what comes back, which is the panel's *image*.
+
+Each panel is written to shared storage once and then stays cached in its shard's partition, so a sweep shuffles
+only the newest panel and its image. Only small sums over all rows, such as inner products, reach the caller.
+Several matrices, told apart by ``group``, share the same jobs.
 """
 
 import math
-import os
-from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
-from concurrent.futures import Executor, ThreadPoolExecutor
-from contextlib import contextmanager
-from functools import reduce
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from undertone.limits import BROADCAST_BYTES, SOLVER_BYTES
-from undertone.linalg.arrays import contiguous, pack_rows, places_of, to_matrix, to_vectors, unpack_rows
-from undertone.linalg.matrix import BlockedMatrix, unpack_blocks
-from undertone.linalg.products import block_of, by_block, matrix_total
-from undertone.linalg.sparse import Block, SparseRows
-from undertone.linalg.threads import single_threaded_blas
+from undertone.limits import BROADCAST_BYTES
+from undertone.linalg.arrays import from_bytes, places_of, to_bytes, to_matrix, to_vectors
+from undertone.linalg.matrix import BlockedMatrices, one_list, unpack_block
+from undertone.linalg.products import FAN_IN, VALUES_PER_ENTRY, block_count
+from undertone.linalg.sparse import Block
 from undertone.sources.scratch import ScratchTable
 
-Step = Callable[[list[np.ndarray]], list[np.ndarray]]
+# From a group's panels and the latest image, the rows of something new. It must treat every row on its own.
+Step = Callable[[int, list[np.ndarray]], list[np.ndarray]]
+# A small matrix from the panels and the latest image. It must add up over any division of the rows.
 Measure = Callable[[list[np.ndarray]], np.ndarray]
 Kernel = Callable[[Block, np.ndarray], np.ndarray]
 
-CHUNK_ROWS = 1500
-SHARD_BYTES = 128 << 20
-
-
-class Panels(ABC):
-    @abstractmethod
-    def update(self, step: Step) -> None:
-        """Replace the panels by ``step(panels)``, which must treat every row on its own."""
-
-    @abstractmethod
-    def total(self, measure: Measure) -> np.ndarray:
-        """The small result of ``measure(panels)``, which must add up over any division of the rows."""
-
-    @abstractmethod
-    def sweep(self, kernel: Kernel) -> None:
-        """Append the sum over all blocks of ``kernel(block, last panel)``, a row per column."""
-
-    @abstractmethod
-    def column_vectors(self, panel: int) -> DataFrame | pa.Table:
-        """One panel as a ``(key, vector)`` table."""
-
-    @abstractmethod
-    def row_vectors(self, kernel: Kernel) -> DataFrame | pa.Table:
-        """``kernel(block, last panel)``, a row per row of the matrix, as a ``(key, vector)`` table."""
-
-
-class MemoryPanels(Panels):
-    """Panels beside a matrix of a single block, for small fits inside one task."""
-
-    def __init__(self, row_keys: pa.Array, column_keys: pa.Array, block: Block, start: np.ndarray):
-        self._row_keys, self._column_keys, self._block = row_keys, column_keys, block
-        self._panels = [start]
-
-    def update(self, step: Step) -> None:
-        self._panels = step(self._panels)
-
-    def total(self, measure: Measure) -> np.ndarray:
-        return measure(self._panels)
-
-    def sweep(self, kernel: Kernel) -> None:
-        self._panels.append(kernel(self._block, self._panels[-1]))
-
-    def column_vectors(self, panel: int) -> pa.Table:
-        return pa.table(_keyed(self._column_keys, self._panels[panel]))
-
-    def row_vectors(self, kernel: Kernel) -> pa.Table:
-        return pa.table(_keyed(self._row_keys, kernel(self._block, self._panels[-1])))
-
-
-class BroadcastPanels(Panels):
-    """Panels of a checked size, in chunks of rows. A sweep broadcasts one panel and is a single job."""
-
-    def __init__(self, matrix: BlockedMatrix, start: DataFrame, threads: Executor):
-        table = start.toArrow().sort_by("column")
-        self._matrix, self._context, self._threads = matrix, matrix.spark.sparkContext, threads
-        self._numbers = matrix.blocks.drop("row_keys")
-        self._keys = self._context.broadcast(contiguous(table["column"]))
-        self._chunks = [[rows] for rows in np.array_split(to_matrix(table["vector"]), 1 + len(table) // CHUNK_ROWS)]
-
-    def update(self, step: Step) -> None:
-        self._chunks = list(self._threads.map(step, self._chunks))
-
-    def total(self, measure: Measure) -> np.ndarray:
-        return sum(self._threads.map(measure, self._chunks))
-
-    def sweep(self, kernel: Kernel) -> None:
-        last = self._whole(-1)
-        keys, panel = self._keys, self._context.broadcast(last)
-
-        def product(batch: pa.RecordBatch) -> np.ndarray:
-            total = np.zeros(panel.value.shape)
-            for column_keys, block in unpack_blocks(batch):
-                used = places_of(column_keys, keys.value)
-                total[used] += kernel(block, panel.value[used])
-            return total
-
-        swept = matrix_total(self._numbers, product, last.shape, self._matrix.block_count)
-        panel.destroy()
-        for chunk, rows in zip(self._chunks, np.array_split(swept, len(self._chunks))):
-            chunk.append(rows)
-
-    def column_vectors(self, panel: int) -> DataFrame:
-        values = self._whole(panel)
-        width, batches = values.shape[1], pa.table(_packed(self._keys.value, values)).to_batches(CHUNK_ROWS)
-
-        def unpack(partition: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in partition:
-                yield _keyed(batch["column"], unpack_rows(batch["values"], width))
-
-        schema = pa.schema({"column": self._keys.value.type, "values": pa.binary()})
-        packed = self._matrix.spark.createDataFrame(pa.Table.from_batches(batches, schema))
-        tasks = min(len(self._chunks), self._context.defaultParallelism)
-        return packed.coalesce(tasks).mapInArrow(unpack, f"key {self._matrix.column_type}, vector array<double>")
+SHARD_BYTES = 64 << 20
+
+MESSAGES = "slot int, sender int, values binary"
+SWEPT = "slot int, group int, panel binary, image binary, measured binary"
+
+
+class Size(NamedTuple):
+    entries: int
+    columns: int
+
+
+class Panels:
+    """The panels of some matrices. At first there are none, and ``start`` stands in for an image."""
+
+    def __init__(self, matrices: BlockedMatrices, start: Callable[[DataFrame], DataFrame], measure_bytes: int):
+        self._matrices, self._measure_bytes = matrices, measure_bytes
+        uses = matrices.column_uses()
+        first = start(uses.drop("block").distinct())
+        sides = matrices.to_slots(uses).groupBy("slot").cogroup(matrices.to_slots(first).groupBy("slot"))
+        schema = f"slot int, group int, keys array<{matrices.column_type}>, routes binary, image binary"
+        self._latest = matrices.save(sides.applyInArrow(_new_shard, schema)).rows
+        self._shards = self._joined = matrices.to_slots(self._latest.drop("image")).persist()
+        self._stored: list[tuple[ScratchTable, DataFrame]] = []
+
+    def sweep(self, step: Step, kernel: Kernel, measure: Measure, replace: bool = False) -> dict[int, np.ndarray]:
+        """Store the panels of ``step`` side by side as one, and take the image of the last of them.
+
+        The image is the sum of ``kernel(block, panel)`` over all blocks. With ``replace``, the earlier panels are
+        given up. Returns each group's ``measure`` of the new state.
+        """
+
+        def finish(shard: pa.Table, products: pa.Table) -> pa.Table:
+            panels = _panels_in(shard)
+            added = step(shard["group"][0].as_py(), panels)
+            panel, image = np.hstack(added), np.zeros(added[-1].shape)
+            for (_, rows), values in zip(_routes(shard), _received(products), strict=True):
+                image[rows] += values
+            measured = measure([*([] if replace else panels[:-1]), panel, image])
+            results = {"panel": panel, "image": image, "measured": measured}
+            keys = {"slot": shard["slot"], "group": shard["group"]}
+            return pa.table(keys | {name: [to_bytes(matrix)] for name, matrix in results.items()})
+
+        def multiply(packed: pa.Table, panel: np.ndarray) -> pa.Table:
+            product = kernel(unpack_block(packed), panel)
+            return pa.table(_messages(packed["slot"][0], _rows_by_value(_shards_of(packed)), product))
+
+        state, blocks = self._state(), self._matrices.blocks.drop("row_keys")
+        products = self._matrices.to_slots(self._with_blocks(state, step, blocks, multiply, MESSAGES))
+        sides = state.groupBy("slot").cogroup(products.groupBy("slot"))
+        table = self._matrices.save(sides.applyInArrow(finish, SWEPT))
+        if replace:
+            self._give_up_panels()
+        panel = table.rows.select("slot", F.col("panel").alias(f"panel_{len(self._stored)}"))
+        self._stored.append((table, self._matrices.to_slots(panel).persist()))
+        self._joined, self._latest = _side_by_side(self._joined, self._stored[-1][1]), table.rows
+        return self._totals(table.rows)
+
+    def total(self, step: Step, measure: Measure) -> dict[int, np.ndarray]:
+        """Each group's ``measure`` of the panels of ``step``."""
+
+        def measured(shard: pa.RecordBatch, panels: list[np.ndarray]) -> pa.RecordBatch:
+            return shard.select(["slot", "group"]).append_column("measured", [to_bytes(measure(panels))])
+
+        return self._totals(_per_shard(self._state(), step, measured, "slot int, group int, measured binary"))
+
+    def column_vectors(self, step: Step) -> DataFrame:
+        """The last panel of ``step`` as a ``(group, key, vector)`` table."""
+        schema = f"group int, key {self._matrices.column_type}, vector array<double>"
+        state = self._state(without="routes")
+        return _per_shard(state, step, lambda shard, panels: _keyed(shard, "keys", panels[-1]), schema)
+
+    def row_vectors(self, step: Step, kernel: Kernel) -> DataFrame:
+        """``kernel(block, last panel of step)``, a row per row of the matrix, as a ``(group, key, vector)`` table."""
+
+        def multiply(packed: pa.Table, panel: np.ndarray) -> pa.Table:
+            return pa.table(_keyed(packed, "row_keys", kernel(unpack_block(packed), panel)))
+
+        schema = f"group int, key {self._matrices.row_type}, vector array<double>"
+        return self._with_blocks(self._state(), step, self._matrices.blocks, multiply, schema)
+
+    def release(self) -> None:
+        self._give_up_panels()
+        self._shards.unpersist()
+
+    def _give_up_panels(self) -> None:
+        self._joined = self._shards
+        while self._stored:
+            table, cached = self._stored.pop()
+            cached.unpersist()
+            table.discard()
+
+    def _state(self, without: str = "keys") -> DataFrame:
+        """A row per shard: ``slot``, ``group``, either ``keys`` or ``routes``, the panels and the image."""
+        return _side_by_side(self._joined, self._matrices.to_slots(self._latest.select("slot", "image"))).drop(without)
+
+    def _with_blocks(
+        self, state: DataFrame, step: Step, blocks: DataFrame, work: Callable[..., pa.Table], schema: str
+    ) -> DataFrame:
+        """Run ``work`` on every block together with its rows of the last panel of ``step``."""
+
+        def send(shard: pa.RecordBatch, panels: list[np.ndarray]) -> pa.RecordBatch:
+            return _messages(shard["slot"][0], _routes(shard), panels[-1])
+
+        def run(packed: pa.Table, messages: pa.Table) -> pa.Table:
+            arrived = np.vstack(_received(messages))
+            panel = np.empty_like(arrived)
+            panel[np.argsort(_shards_of(packed), kind="stable")] = arrived
+            return work(packed, panel)
+
+        sent = self._matrices.to_slots(_per_shard(state, step, send, MESSAGES))
+        return blocks.drop("column_keys").groupBy("slot").cogroup(sent.groupBy("slot")).applyInArrow(run, schema)
+
+    def _totals(self, shards: DataFrame) -> dict[int, np.ndarray]:
+        """Add up ``measured`` by group. Shuffles combine the shards until what is left is small enough to fetch."""
+
+        def add(parts: pa.Table) -> pa.Table:
+            total = sum(from_bytes(part.as_buffer()) for part in parts.sort_by("slot")["measured"])
+            return pa.table({"slot": parts["merged"][:1], "group": parts["group"][:1], "measured": [to_bytes(total)]})
+
+        sums, parts = shards.select("slot", "group", "measured"), self._matrices.slot_count
+        while parts > 1 and parts * self._measure_bytes > BROADCAST_BYTES.of(self._matrices.spark):
+            merged = sums.withColumn("merged", F.expr(f"int(slot div {FAN_IN})"))
+            sums, parts = merged.groupBy("group", "merged").applyInArrow(add, sums.schema), math.ceil(parts / FAN_IN)
+        totals, fetched = {}, sums.toArrow().sort_by("slot")
+        for group, part in zip(fetched["group"].to_pylist(), fetched["measured"]):
+            totals[group] = totals.get(group, 0) + from_bytes(part.as_buffer())
+        return totals
 
-    def row_vectors(self, kernel: Kernel) -> DataFrame:
-        last = self._whole(-1)
-        if last.nbytes > BROADCAST_BYTES.of(self._matrix.spark):
-            table = self.column_vectors(-1).toDF("column", "vector")
-            return ShardedPanels(self._matrix, table, last.shape[1], last.nbytes).row_vectors(kernel)
-        keys, panel = self._keys, self._context.broadcast(last)
 
-        def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for row_keys, (column_keys, block) in zip(batch["row_keys"], unpack_blocks(batch)):
-                    used = places_of(column_keys, keys.value)
-                    yield _keyed(row_keys.values, kernel(block, panel.value[used]))
-
-        return self._matrix.blocks.mapInArrow(emit, f"key {self._matrix.row_type}, vector array<double>")
-
-    def _whole(self, panel: int) -> np.ndarray:
-        return np.vstack([chunk[panel] for chunk in self._chunks])
+def random_vector(width: int, seed: int) -> Column:
+    """Entries between -1 and 1 that depend on the ``column`` key and the seed, not on partitioning."""
+    draw = F.xxhash64("column", F.lit(seed))
+    return F.transform(F.sequence(F.lit(1), F.lit(width)), lambda place: F.xxhash64(draw, place) / 2.0**63)
 
 
-class ShardedPanels(Panels):
-    """Panels of any size, kept side by side in a table with one row per key.
+@contextmanager
+def open_panels(
+    entries: DataFrame, sizes: Sequence[Size], start: Callable[[DataFrame], DataFrame], width: int, capacity: int
+) -> Iterator[Panels]:
+    """Cache a ``(group, row, column, weight)`` table, for panels of ``width`` vectors and ``capacity`` in all.
 
-    A sweep sends each block the rows it uses, sums what comes back shard by shard, and writes the
-    next table to shared storage. Updates are remembered and applied whenever the table is read.
+    ``start`` adds a ``vector`` of ``width`` entries to a table with each ``group`` and ``column``. Tables taken
+    from the panels must be written before the block ends.
     """
+    spark, load = entries.sparkSession, max(1, width // VALUES_PER_ENTRY // 4)
+    slots = [
+        max(block_count(spark, size.entries * load), math.ceil(8 * size.columns * capacity / SHARD_BYTES))
+        for size in sizes
+    ]
+    with ExitStack() as cleanup:
+        matrices = BlockedMatrices(entries, slots)
+        cleanup.callback(matrices.blocks.unpersist)
+        panels = Panels(matrices, start, measure_bytes=16 * width * capacity)
+        cleanup.callback(panels.release)
+        yield panels
 
-    def __init__(self, matrix: BlockedMatrix, start: DataFrame, width: int, working_bytes: int):
-        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield _packed(batch["column"], to_matrix(batch["vector"]))
-
-        self._matrix = matrix
-        self._shards = max(matrix.block_count, math.ceil(working_bytes / SHARD_BYTES))
-        self._schema = f"column {matrix.column_type}, values binary"
-        self._table = ScratchTable(start.mapInArrow(pack, self._schema))
-        self._widths: list[int] = [width]
-        self._steps: list[Step] = []
-
-    def update(self, step: Step) -> None:
-        self._steps.append(step)
-
-    def total(self, measure: Measure) -> np.ndarray:
-        read = self._reader()
-        shape = measure(self._without_rows()).shape
-        return matrix_total(self._table.rows.select("values"), lambda batch: measure(read(batch)), shape)
-
-    def sweep(self, kernel: Kernel) -> None:
-        read, widths = self._reader(), [panel.shape[1] for panel in self._without_rows()]
 
-        def append_sums(shard: pa.Table, products: pa.Table) -> pa.Table:
-            owners = places_of(products["column"], shard["column"])
-            adder = SparseRows.of(owners, np.arange(len(owners)), np.ones(len(owners)))
-            sums = adder @ unpack_rows(products["values"], widths[-1])
-            return pa.table(_packed(shard["column"], np.hstack([*read(shard), sums])))
+def _new_shard(uses: pa.Table, first: pa.Table) -> pa.Table:
+    """Work out once which of a shard's rows each block uses. Both sides keep them in the order of their keys."""
+    first = first.sort_by("column")
+    keys = first["column"].combine_chunks()
+    routes = np.sort(uses["block"].to_numpy().astype(np.int64) << 32 | places_of(uses["column"], keys))
+    packed = {"keys": one_list(keys), "routes": [routes.tobytes()], "image": [to_bytes(to_matrix(first["vector"]))]}
+    return pa.table({"slot": first["slot"][:1], "group": first["group"][:1]} | packed)
 
-        products = self._with_blocks(
-            self._matrix.blocks.drop("row_keys"),
-            lambda packed, column_keys, block, panel: _packed(column_keys, kernel(block, panel)),
-            self._schema,
-        )
-        grown = self._by_shard(self._table.rows).cogroup(self._by_shard(products))
-        previous, self._table = self._table, ScratchTable(grown.applyInArrow(append_sums, self._schema))
-        self._widths, self._steps = [*widths, widths[-1]], []
-        previous.discard()
 
-    def column_vectors(self, panel: int) -> DataFrame:
-        return self._select(panel, _keyed, f"key {self._matrix.column_type}, vector array<double>")
+def _side_by_side(shards: DataFrame, more: DataFrame) -> DataFrame:
+    return shards.join(more.hint("shuffle_hash"), "slot")
 
-    def row_vectors(self, kernel: Kernel) -> DataFrame:
-        return self._with_blocks(
-            self._matrix.blocks,
-            lambda packed, column_keys, block, panel: _keyed(packed["row_keys"][0].values, kernel(block, panel)),
-            f"key {self._matrix.row_type}, vector array<double>",
-        )
 
-    def _reader(self) -> Callable[[pa.RecordBatch | pa.Table], list[np.ndarray]]:
-        """A function that gives the current panels for some rows of the table."""
-        edges, steps = np.cumsum(self._widths), tuple(self._steps)
+def _per_shard(state: DataFrame, step: Step, emit: Callable[..., pa.RecordBatch], schema: str) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+            yield emit(shard, step(shard["group"][0].as_py(), _panels_in(shard)))
 
-        def read(rows: pa.RecordBatch | pa.Table) -> list[np.ndarray]:
-            stored = np.hsplit(unpack_rows(rows["values"], int(edges[-1])), edges[:-1])
-            return reduce(lambda panels, step: step(panels), steps, stored)
+    return state.mapInArrow(run, schema)
 
-        return read
 
-    def _without_rows(self) -> list[np.ndarray]:
-        return self._reader()(pa.table({"values": pa.array([], pa.binary())}))
+def _panels_in(shard: pa.RecordBatch | pa.Table) -> list[np.ndarray]:
+    return [from_bytes(column[0].as_buffer()) for column in shard.columns[3:]]
 
-    def _select(self, panel: int, encode: Callable[..., pa.RecordBatch], schema: str) -> DataFrame:
-        read = self._reader()
 
-        def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield encode(batch["column"], read(batch)[panel])
+def _routes(shard: pa.RecordBatch | pa.Table) -> list[tuple[int, np.ndarray]]:
+    """Each block that uses the shard, in order, and the rows that it uses."""
+    routes = np.frombuffer(shard["routes"][0].as_buffer(), np.int64)
+    return [(block, routes[places] & 0xFFFFFFFF) for block, places in _rows_by_value(routes >> 32)]
 
-        return self._table.rows.mapInArrow(emit, schema)
 
-    def _with_blocks(self, blocks: DataFrame, work: Callable[..., pa.RecordBatch], schema: str) -> DataFrame:
-        """Run ``work`` on every block together with its rows of the last panel."""
-        width = self._without_rows()[-1].shape[1]
+def _shards_of(packed: pa.Table) -> np.ndarray:
+    return packed["shards"][0].values.to_numpy()
 
-        def run(packed: pa.Table, shipped: pa.Table) -> pa.Table:
-            ((column_keys, block),) = unpack_blocks(packed)
-            panel = unpack_rows(shipped["values"], width)[places_of(column_keys, shipped["column"])]
-            return pa.table(work(packed, column_keys, block, panel))
 
-        last = self._select(-1, _packed, self._schema).hint("shuffle_merge")
-        shipped = self._matrix.columns_by_block().join(last, "column")
-        return blocks.groupBy("block").cogroup(by_block(shipped, self._matrix.block_count)).applyInArrow(run, schema)
+def _rows_by_value(values: np.ndarray) -> list[tuple[int, np.ndarray]]:
+    rows = np.argsort(values, kind="stable")
+    starts = np.flatnonzero(np.diff(values[rows], prepend=-1))
+    return list(zip(values[rows[starts]].tolist(), np.split(rows, starts[1:])))
 
-    def _by_shard(self, rows: DataFrame) -> GroupedData:
-        return by_block(rows.withColumn("block", block_of("column", self._shards)), self._shards)
 
-
-def random_vector(width: int, seed: int) -> Column:
-    """Entries between -1 and 1 that depend on the ``column`` key and the seed, not on partitioning."""
-    draw = F.xxhash64("column", F.lit(seed))
-    return F.transform(F.sequence(F.lit(1), F.lit(width)), lambda place: F.xxhash64(draw, place) / 2.0**63)
-
-
-@contextmanager
-def open_panels(
-    entries: DataFrame,
-    entry_count: int,
-    working_bytes: int,
-    start: Callable[[DataFrame], DataFrame],
-    width: int,
-) -> Iterator[Panels]:
-    """Cache a ``(row, column, weight)`` table and give the kind of panels that ``working_bytes`` calls for.
-
-    ``start`` adds the first panel, a ``vector`` of ``width`` entries, to a table of column keys.
-    Tables taken from the panels must be written before the block ends.
-    """
-    sharded = working_bytes > SOLVER_BYTES.of(entries.sparkSession)
-    matrix = BlockedMatrix(entries, entry_count, joinable=sharded)
-    try:
-        first = start(matrix.columns_by_block().select("column").distinct())
-        with single_threaded_blas(), ThreadPoolExecutor(os.cpu_count()) as threads:
-            if sharded:
-                yield ShardedPanels(matrix, first, width, working_bytes)
-            else:
-                yield BroadcastPanels(matrix, first, threads)
-    finally:
-        matrix.release()
+def _messages(sender: pa.Scalar, routes: list[tuple[int, np.ndarray]], matrix: np.ndarray) -> pa.RecordBatch:
+    slots, values = pa.array([slot for slot, _ in routes], pa.int32()), [to_bytes(matrix[rows]) for _, rows in routes]
+    return pa.record_batch({"slot": slots, "sender": pa.repeat(sender, len(slots)), "values": values})
 
 
-def _keyed(keys: pa.Array, matrix: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"key": keys, "vector": to_vectors(matrix)})
+def _received(messages: pa.Table) -> list[np.ndarray]:
+    """In the order of their senders, so that sums come out the same in every run."""
+    return [from_bytes(messages["values"][at].as_buffer()) for at in np.argsort(messages["sender"].to_numpy()).tolist()]
 
 
-def _packed(keys: pa.Array | pa.ChunkedArray, matrix: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"column": contiguous(keys), "values": pack_rows(matrix)})
+def _keyed(packed: pa.RecordBatch | pa.Table, keys: str, matrix: np.ndarray) -> pa.RecordBatch:
+    group = pa.repeat(packed["group"][0], len(matrix))
+    return pa.record_batch({"group": group, "key": packed[keys][0].values, "vector": to_vectors(matrix)})

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from undertone.limits import BROADCAST_BYTES, TASK_ROWS
-from undertone.linalg.arrays import number_keys, pack_rows, places_of, to_matrix, to_vectors
+from undertone.linalg.arrays import number_keys, places_of, to_matrix, to_vectors
 from undertone.linalg.sparse import SparseRows
 from undertone.sources.scratch import materialize
 
@@ -81,10 +81,7 @@ def weighted_sums(entries: DataFrame, vectors: DataFrame, row: str, column: str,
 
 
 def matrix_total(
-    rows: DataFrame,
-    summand: Callable[[pa.RecordBatch], np.ndarray],
-    shape: tuple[int, ...],
-    partitions: int | None = None,
+    rows: DataFrame, summand: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:
     """The sum of ``summand`` over all batches of a table, for results of a bounded ``shape``.
 
@@ -109,7 +106,7 @@ def matrix_total(
 
     schema = "part bigint, start bigint, rows binary, values binary"
     sums = rows.mapInArrow(add_batches, schema)
-    parts = partitions or rows.rdd.getNumPartitions()
+    parts = rows.rdd.getNumPartitions()
     while parts > 1 and parts * 8 * height * width > BROADCAST_BYTES.of(rows.sparkSession):
         merged = sums.withColumn("merged", F.expr(f"part div {FAN_IN}"))
         sums = merged.groupBy("merged", "start").applyInArrow(add_slices, schema)
@@ -119,7 +116,7 @@ def matrix_total(
 
 def _pack_slice(part: int, start: int, matrix: np.ndarray) -> pa.RecordBatch:
     used = np.flatnonzero(matrix.any(axis=1))
-    values = pack_rows(matrix[used].ravel()[None])
+    values = [matrix[used].tobytes()]
     return pa.record_batch({"part": [part], "start": [start], "rows": [(start + used).tobytes()], "values": values})
 
 

@@ -41,6 +41,12 @@ class SparseRows(NamedTuple):
             product[rows] = ((weights / fitted) @ gathered)[:, 0]
         return product
 
+    def only(self, wanted: np.ndarray) -> "SparseRows":
+        """The rows that a mask by row number selects."""
+        rows = wanted[self.rows]
+        entries = np.repeat(rows, self.lengths)
+        return SparseRows(self.rows[rows], self.lengths[rows], self.columns[entries], self.weights[entries])
+
     def _runs(self, dense: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Runs of equally long rows: their numbers, their weights, and the dense rows of their columns."""
         dense, width = np.ascontiguousarray(dense), dense.shape[1]

@@ -1,23 +1,18 @@
 """Truncated singular value decomposition A ≈ UΣVᵀ of a term-document matrix."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
-from typing import Generic, TypeVar
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from undertone.functions.vectors import zeros
-from undertone.limits import SOLVER_BYTES, TASK_ROWS
-from undertone.linalg.lanczos import basis_capacity, combine, leading_eigenpairs, panel_width
-from undertone.linalg.panels import MemoryPanels, Panels, open_panels, random_vector
-from undertone.linalg.sparse import Block, build_block
-
-Vectors = TypeVar("Vectors", DataFrame, pa.Table)
+from undertone.linalg.lanczos import Eigenpairs, Projection, basis_capacity, combined, leading_eigenpairs, panel_width
+from undertone.linalg.panels import Size, open_panels, random_vector
+from undertone.linalg.sparse import Block
 
 # Relative residuals at which iteration stops. Cosines are sensitive to where the rank cuts the
 # spectrum, so a converged fit needs far more digits than its scores show.
@@ -27,11 +22,8 @@ APPROXIMATE = 0.1
 # Singular values up to this share of the largest count as zero.
 SMALLEST_SIGMA = 1e-6
 
-# A panel of up to this many values adds little to the cost of starting a job.
-SMALL_PANEL_VALUES = 600_000
-
-# Inside a task, up to this many columns are cheapest to take all at once.
-SINGLE_SWEEP_COLUMNS = 200
+# With more documents than this, the row of a common term would be too long for one block.
+LONGEST_ROW = 2_000_000
 
 # Beside an earlier model's vectors, this many random ones get this many sweeps to find what is new.
 EXPLORING_VECTORS = 16
@@ -53,12 +45,21 @@ class MatrixShape:
 
 
 @dataclass(frozen=True)
-class Factors(Generic[Vectors]):
+class Factors:
     """Singular values in descending order, U as ``(term, vector)`` and V as ``(doc_id, vector)``."""
 
     sigma: np.ndarray
-    term_vectors: Vectors
-    document_vectors: Vectors
+    term_vectors: DataFrame
+    document_vectors: DataFrame
+
+
+@dataclass(frozen=True)
+class GroupFactors:
+    """The ``Factors`` of several matrices. Both tables start with ``group``."""
+
+    sigmas: list[np.ndarray]
+    term_vectors: DataFrame
+    document_vectors: DataFrame
 
 
 @contextmanager
@@ -68,13 +69,12 @@ def truncated_svd(
     shape: MatrixShape | None = None,
     tolerance: float = CONVERGED,
     seed: int = 0,
-    start: Factors[DataFrame] | None = None,
-) -> Iterator[Factors[DataFrame]]:
+    start: Factors | None = None,
+) -> Iterator[Factors]:
     """Factorise a ``(term, doc_id, weight)`` table. Write the factors before the block ends.
 
-    Iteration runs on the shorter side of the matrix, and the other side takes one more product.
-    Documents are the iterated side only while they are few enough to broadcast, which keeps the row of
-    even the commonest term within one block. ``start`` gives factors of a similar matrix to begin from.
+    ``start`` gives factors of a similar matrix to begin from. At any tolerance both factors are orthonormal and
+    V = AᵀUΣ⁻¹, which folding in relies on. Session limits decide where the data lives, never the numbers.
     """
     check_rank(rank)
     shape = shape or MatrixShape.of(weights)
@@ -82,65 +82,81 @@ def truncated_svd(
         empty = weights.withColumn("vector", zeros(0))
         yield Factors(np.zeros(0), empty.select("term", "vector"), empty.select("doc_id", "vector"))
         return
+    with grouped_svd(weights.withColumn("group", F.lit(0)), rank, [shape], tolerance, seed, start) as svd:
+        yield Factors(svd.sigmas[0], svd.term_vectors.drop("group"), svd.document_vectors.drop("group"))
+
+
+@contextmanager
+def grouped_svd(
+    weights: DataFrame,
+    rank: int,
+    shapes: Sequence[MatrixShape],
+    tolerance: float = CONVERGED,
+    seed: int = 0,
+    start: Factors | None = None,
+) -> Iterator[GroupFactors]:
+    """``truncated_svd`` of each ``group``, numbered like its non-empty shape, with all groups in the same jobs.
+
+    Iteration runs on the shorter side of the matrices, and the other side takes one more product.
+    """
+    documents, terms = [shape.documents for shape in shapes], [shape.terms for shape in shapes]
+    by_document = sum(documents) < sum(terms) and max(documents) <= LONGEST_ROW
+    row, column = ("term", "doc_id") if by_document else ("doc_id", "term")
+    entries = weights.select("group", row, column, F.col("weight").cast("double"))
+    entries = entries.toDF("group", "row", "column", "weight")
+    sizes = [Size(shape.entries, shape.documents if by_document else shape.terms) for shape in shapes]
 
     known = len(start.sigma) if start else 0
-    for width in _widths(weights.sparkSession, shape, rank, known):
-        by_document, working_bytes = _iterated_side(weights.sparkSession, shape, rank, width)
-        row, column = ("term", "doc_id") if by_document else ("doc_id", "term")
-        entries = weights.select(row, column, F.col("weight").cast("double")).toDF("row", "column", "weight")
-        earlier = (start.document_vectors if by_document else start.term_vectors) if known else None
+    earlier = (start.document_vectors if by_document else start.term_vectors) if known else None
+    usual = known + EXPLORING_VECTORS if known else panel_width(rank)
+    # A panel as wide as the rank is safe however often a singular value repeats.
+    for width in (usual, max(usual, rank)):
         first_panel = partial(_first_panel, earlier, known, width, seed)
-        with open_panels(entries, shape.entries, working_bytes, first_panel, width) as panels:
-            factors = _factorize(panels, rank, width, tolerance, by_document, EXPLORING_SWEEPS if known else 1)
-            if not _may_lack_repeats(factors.sigma, rank, width):
-                terms, documents = factors.term_vectors, factors.document_vectors
-                yield Factors(factors.sigma, terms.toDF("term", "vector"), documents.toDF("doc_id", "vector"))
-                return
-
-
-def small_svd(weights: pa.Table, rank: int) -> Factors[pa.Table]:
-    """``truncated_svd`` inside one task, for a matrix that is known to be small."""
-    entries = weights.select(["term", "doc_id", "weight"]).rename_columns(["row", "column", "weight"])
-    terms, documents, block = build_block(entries)
-    widths = [len(documents)] if len(documents) <= SINGLE_SWEEP_COLUMNS else [panel_width(rank), rank]
-    for width in widths:
-        first_panel = np.random.default_rng(0).standard_normal((len(documents), width))
-        factors = _factorize(MemoryPanels(terms, documents, block, first_panel), rank, width, CONVERGED, True, 1)
-        if not _may_lack_repeats(factors.sigma, rank, width):
-            break
-    return factors
-
+        with open_panels(entries, sizes, first_panel, width, basis_capacity(rank, width)) as panels:
+            projections = [Projection(size.columns, _start_lengths(size, known, width)) for size in sizes]
+            pairs = leading_eigenpairs(panels, projections, rank, width, tolerance, EXPLORING_SWEEPS if known else 1)
+            sigmas, column_sides, row_sides = zip(*(singular_triplets(own, by_document) for own in pairs))
+            if any(may_lack_repeats(sigma, rank, width) for sigma in sigmas):
+                continue
+
+            skews = panels.total(partial(combined, [[side] for side in column_sides]), lambda own: skew(own[0]))
+            column_step, row_step = (
+                partial(combined, [[side * upward_signs(skews[group])] for group, side in enumerate(sides)])
+                for sides in (column_sides, row_sides)
+            )
+            columns, rows = panels.column_vectors(column_step), panels.row_vectors(row_step, _row_product)
+            left, right = (rows, columns) if by_document else (columns, rows)
+            yield GroupFactors([*sigmas], left.toDF("group", "term", "vector"), right.toDF("group", "doc_id", "vector"))
+            return
+
+
+def singular_triplets(pairs: Eigenpairs, by_document: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Σ, the coefficients of the iterated side's vectors, and those of what the matrix maps to the other side's."""
+    kept = pairs.values > SMALLEST_SIGMA**2 * pairs.values[0]
+    sigma = np.sqrt(pairs.values[kept])
+    column_side = pairs.vectors[:, kept]
+    row_side = column_side / sigma
+    if by_document and len(sigma):
+        column_side, sigma, rotation = np.linalg.svd(pairs.images[:, kept] / sigma, full_matrices=False)
+        row_side = row_side @ rotation.T
+    return sigma, pairs.basis @ column_side, pairs.basis @ row_side
 
-def check_rank(rank: int) -> None:
-    if rank < 1:
-        raise ValueError(f"the rank must be at least 1, not {rank}")
 
+def skew(vectors: np.ndarray) -> np.ndarray:
+    return (vectors * np.square(vectors)).sum(axis=0, keepdims=True)
 
-def _widths(spark: SparkSession, shape: MatrixShape, rank: int, known: int) -> tuple[int, int]:
-    """The panel width to try first, and one that is safe however often a singular value repeats.
 
-    Panels are wider where a sweep has a high fixed cost: starting a job if the matrix is small, and
-    rewriting the working vectors if they are sharded.
-    """
-    usual = panel_width(rank)
-    if known:
-        width = known + EXPLORING_VECTORS
-    elif _iterated_side(spark, shape, rank, usual)[1] > SOLVER_BYTES.of(spark):
-        width = max(usual, rank // 3)
-    else:
-        width = max(usual, min(rank, 3 * usual, SMALL_PANEL_VALUES // min(shape.terms, shape.documents)))
-    return width, max(width, rank)
+def upward_signs(skews: np.ndarray) -> np.ndarray:
+    """A component's sign is arbitrary; pointing its heavier tail upwards makes fits repeatable."""
+    return np.where(skews < 0, -1.0, 1.0)
 
 
-def _iterated_side(spark: SparkSession, shape: MatrixShape, rank: int, width: int) -> tuple[bool, int]:
-    """Whether to iterate on documents instead of terms, and the bytes that the working vectors then take."""
-    row_bytes = 8 * (basis_capacity(rank, width) + width)
-    if shape.documents < min(shape.terms, SOLVER_BYTES.of(spark) // row_bytes, TASK_ROWS.of(spark)):
-        return True, shape.documents * row_bytes
-    return False, shape.terms * row_bytes + shape.term_bytes
+def check_rank(rank: int) -> None:
+    if rank < 1:
+        raise ValueError(f"the rank must be at least 1, not {rank}")
 
 
-def _may_lack_repeats(sigma: np.ndarray, rank: int, width: int) -> bool:
+def may_lack_repeats(sigma: np.ndarray, rank: int, width: int) -> bool:
     """A panel finds at most as many copies of a repeated singular value as it is wide."""
     if width >= rank or len(sigma) < width:
         return False
@@ -154,23 +170,9 @@ def _first_panel(earlier: DataFrame | None, known: int, width: int, seed: int, k
     return keys.join(earlier.toDF("column", "vector"), "column", "left").withColumn("vector", vector)
 
 
-def _factorize(panels: Panels, rank: int, width: int, tolerance: float, by_document: bool, sweeps: int) -> Factors:
-    """At any tolerance both factors are orthonormal and V = AᵀUΣ⁻¹, which folding in relies on."""
-    pairs = leading_eigenpairs(panels, rank, width, tolerance, sweeps)
-    kept = pairs.values > SMALLEST_SIGMA**2 * pairs.values[0]
-    sigma = np.sqrt(pairs.values[kept])
-    column_side = pairs.vectors[:, kept]
-    row_side = column_side / sigma
-    if by_document and len(sigma):
-        column_side, sigma, rotation = np.linalg.svd(pairs.images[:, kept] / sigma, full_matrices=False)
-        row_side = row_side @ rotation.T
-    panels.update(lambda basis: [combine(basis, column_side), combine(basis, row_side)])
-
-    # A component's sign is arbitrary; pointing its heavier tail upwards makes fits repeatable.
-    signs = np.where(panels.total(lambda sides: (sides[0] * np.square(sides[0])).sum(axis=0)) < 0, -1.0, 1.0)
-    panels.update(lambda sides: [side * signs for side in sides])
-    columns, rows = panels.column_vectors(0), panels.row_vectors(_row_product)
-    return Factors(sigma, rows, columns) if by_document else Factors(sigma, columns, rows)
+def _start_lengths(size: Size, known: int, width: int) -> np.ndarray:
+    """About how long the vectors of the first panel are."""
+    return np.where(np.arange(width) < known, 1.0, np.sqrt(size.columns / 3))
 
 
 def _row_product(block: Block, panel: np.ndarray) -> np.ndarray:

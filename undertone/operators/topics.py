@@ -2,7 +2,7 @@
 
 Each EM step is one sweep over the blocks of the count matrix: a block infers the topic mixes of its
 documents and returns how often each topic used each term. Document mixes never leave their block, and
-the term-topic table is sharded when it is too large to broadcast.
+the term-topic table is sharded.
 """
 
 from functools import partial
@@ -11,45 +11,45 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from undertone.linalg.panels import open_panels, random_vector
+from undertone.linalg.panels import Size, open_panels, random_vector
 from undertone.linalg.sparse import Block
 from undertone.operators.diagnostics import heaviest_terms
 from undertone.operators.index import Index
 from undertone.sources.scratch import scratch_scope
 from undertone.sources.store import Store, Version
 
-EM_STEPS = 20
-MIX_STEPS = 6
+# EM stops when a step moves less than this share of all occurrences to another topic.
+TOLERANCE = 0.01
 
-# Room is reserved for this many copies of the term-topic table, which keeps its broadcast small.
-WORKING_PANELS = 7
+# A mix is final when no topic would grow by more than this share, which bounds the log-likelihood lost per word.
+MIX_TOLERANCE = 0.02
 
 # Added to every term-topic count, so that no topic can rule a term out for good.
 SMOOTHING = 1e-3
 
 
-def fit_topics(index: Index, topics: int, path: str, steps: int = EM_STEPS, seed: int = 0) -> Version:
+def fit_topics(index: Index, topics: int, path: str, tolerance: float = TOLERANCE, seed: int = 0) -> Version:
     """Learn topics from the term counts and save two tables of ``vector``s with an entry per topic.
 
-    ``term_topics`` has each term's probability under each topic. ``document_topics`` has each indexed
-    document's mix, which sums to 1.
+    ``term_topics`` has each term's probability under each topic. ``document_topics`` has every document's
+    mix, which sums to 1 and is null for a document without terms.
     """
     store, shape = Store(index.saved.spark, path), index.shape
-    counts = index.postings.select("doc_id", "term", F.col("tf").cast("double")).toDF("row", "column", "weight")
+    counts = index.postings.select(F.lit(0), "doc_id", "term", F.col("tf").cast("double"))
+    entries, sizes = counts.toDF("group", "row", "column", "weight"), [Size(shape.entries, shape.terms)]
 
     def start(terms: DataFrame) -> DataFrame:
-        return terms.withColumn("vector", random_vector(topics, seed))
-
-    working_bytes = WORKING_PANELS * 8 * topics * shape.terms + shape.term_bytes
-    with scratch_scope(), open_panels(counts, shape.entries, working_bytes, start, topics) as panels:
-        panels.update(lambda noise: [1 + noise[0] / 2])
-        for _ in range(steps if shape.entries else 0):
-            panels.sweep(_expected_counts)
-            totals = panels.total(lambda current: (current[-1] + SMOOTHING).sum(axis=0))
-            panels.update(partial(_normalize, totals))
+        return terms.withColumn("vector", F.transform(random_vector(topics, seed), lambda noise: 1 + noise / 2))
+
+    with scratch_scope(), open_panels(entries, sizes, start, topics, 3 * topics) as panels:
+        step, unsettled = partial(_with_probabilities, np.ones(topics)), shape.entries > 0
+        while unsettled:
+            totals, changes = panels.sweep(step, _expected_counts, _totals_and_changes, replace=True)[0]
+            step, unsettled = partial(_with_probabilities, totals), changes.sum() / 2 > tolerance * totals.sum()
+        mixes = panels.row_vectors(step, _mixes).select("key", "vector").toDF("doc_id", "vector")
         tables = {
-            "term_topics": panels.column_vectors(0).toDF("term", "vector"),
-            "document_topics": panels.row_vectors(_mixes).toDF("doc_id", "vector"),
+            "term_topics": panels.column_vectors(step).select("key", "vector").toDF("term", "vector"),
+            "document_topics": mixes.union(index.documents.where("length = 0").select("doc_id", F.lit(None))),
         }
         return store.publish(store.write(tables), kind="topics", topics=topics, analyzer=index.analyzer.settings())
 
@@ -71,10 +71,15 @@ def topic_terms(topics: Version, top: int = 10) -> DataFrame:
 
 
 def _mixes(block: Block, probabilities: np.ndarray) -> np.ndarray:
-    mixes = np.ones((len(block.by_row.rows), probabilities.shape[1]))
-    for _ in range(MIX_STEPS):
-        mixes *= block.by_row.ratio_product(mixes, probabilities)
-        mixes /= mixes.sum(axis=1, keepdims=True)
+    """Every document stops on its own, so its mix does not depend on the others in its block."""
+    documents, topics = block.by_row, probabilities.shape[1]
+    mixes, unsettled = np.full((len(documents.rows), topics), 1 / topics), np.ones(len(documents.rows), bool)
+    while (rows := documents.rows).size:
+        growth = documents.ratio_product(mixes, probabilities)[rows]
+        growth /= (growth * mixes[rows]).sum(axis=1, keepdims=True)
+        mixes[rows] *= growth
+        unsettled[rows] = growth.max(axis=1) > 1 + MIX_TOLERANCE
+        documents = documents.only(unsettled)
     return mixes
 
 
@@ -82,5 +87,12 @@ def _expected_counts(block: Block, probabilities: np.ndarray) -> np.ndarray:
     return probabilities * block.by_column.ratio_product(probabilities, _mixes(block, probabilities))
 
 
-def _normalize(totals: np.ndarray, panels: list[np.ndarray]) -> list[np.ndarray]:
-    return [(panels[-1] + SMOOTHING) / totals]
+def _with_probabilities(totals: np.ndarray, group: int, panels: list[np.ndarray]) -> list[np.ndarray]:
+    """The latest counts, which are kept to compare the next with, and the probabilities that they give."""
+    return [panels[-1], (panels[-1] + SMOOTHING) / totals]
+
+
+def _totals_and_changes(panels: list[np.ndarray]) -> np.ndarray:
+    stored, counts = panels
+    earlier = stored[:, : counts.shape[1]]
+    return np.vstack([(counts + SMOOTHING).sum(axis=0), np.abs(counts - earlier).sum(axis=0)])
