@@ -13,8 +13,10 @@ from tests.brute_force import (
     ranking,
     term_counts,
 )
-from tests.helpers import assert_rows, grouped, rows
+from tests.helpers import assert_rows, grouped, plan_of, rows
+from undertone.operators.neighbours import cells_of
 from undertone.plans import retrieval
+from undertone.plans.dataset import Dataset
 
 
 @pytest.fixture(scope="module")
@@ -165,3 +167,12 @@ def test_related_documents_are_mostly_the_nearest(spark, folder, dense):
         assert_true_scores(hits[doc_id], expected, 5, "related_doc_id")
         good += good_hits(hits[doc_id], expected, "related_doc_id")
     assert good >= 0.95 * sum(map(len, hits.values()))
+
+
+def test_cells_are_made_once_and_kept_with_the_model(spark, folder):
+    first, second = (cells_of(Dataset(spark, folder).model) for _ in range(2))
+    assert first.folders() == second.folders()
+
+
+def test_the_terms_of_all_standing_queries_reach_the_scan_of_the_postings(spark, folder):
+    assert "In(term, [" in plan_of(retrieval.keyword_search(spark, folder))

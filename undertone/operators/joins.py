@@ -9,6 +9,15 @@ from undertone.sources.tables import small_table
 # Only this many of the heaviest keys are split; each of the others has under 0.01% of the rows.
 MOST_HOT_KEYS = 10_000
 
+# Up to this many keys are passed to the Parquet reader.
+MOST_PUSHED_KEYS = 2000
+
+
+def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """A stored table before a join with one column of distinct ``keys``: if they are few, its scan skips the rest."""
+    values = [value for (value,) in keys.take(MOST_PUSHED_KEYS + 1)]
+    return table if len(values) > MOST_PUSHED_KEYS else table.where(F.col(keys.columns[0]).isin(values))
+
 
 def lookup_join(
     rows: DataFrame, table: DataFrame, key: str, how: str = "inner", load: DataFrame | None = None

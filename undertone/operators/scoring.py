@@ -1,15 +1,15 @@
 """Exact cosine scoring of a table of query vectors against a table of item vectors.
 
 ``queries`` has a ``vector`` and any columns that identify a query; ``items`` has a key and a ``vector``.
-Queries that fit the broadcast limit are sent to the items, which are scanned in place. Beyond it, both
-sides are cut into blocks of that size, and a shuffle brings the blocks together for a matrix product.
+Every pair is scored, but only inside tasks, and the items are scanned once, in place. Queries that fit the
+broadcast limit are broadcast; more are written to the shared folder, from which tasks read them block by block.
 """
 
-import math
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.dataset as ds
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,7 +25,8 @@ from undertone.linalg.cosines import (
 )
 from undertone.linalg.products import type_of
 from undertone.operators.ranking import SHALLOW_DEPTH, Order, best_first, number_rows, top_rows
-from undertone.sources.scratch import materialize
+from undertone.sources.files import FileSystem, open_folder
+from undertone.sources.scratch import ScratchTable, materialize, scratch_broadcast
 
 Kernel = Callable[[pa.Table, Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
@@ -35,6 +36,8 @@ CONTROLS = ("vector", "depth", "floor", "cell", "bytes")
 # What a task needs for each hit that it holds.
 HIT_BYTES = 24
 
+READ_ROWS = 1024
+
 
 def key_columns(vectors: DataFrame) -> list[str]:
     return [column for column in vectors.columns if column not in CONTROLS]
@@ -111,16 +114,43 @@ def _meet(queries: DataFrame, items: DataFrame, kernel: Kernel, fields: str, siz
         query_blocks = queries.groupBy("cell").agg(blocks.alias("query_blocks"))
         grid = materialize(query_blocks.join(_sized(items).groupBy("cell").agg(blocks.alias("item_blocks")), "cell"))
         results = _meet_in_blocks(queries.join(grid, "cell"), items.join(grid, "cell"), kernel, schema)
-    elif (query_blocks := math.ceil(size / limit) if size else queries.agg(blocks).first()[0]) > 1:
-        item_blocks = _sized(items).agg(blocks).first()[0]
-        grid = {"cell": F.lit(0), "query_blocks": F.lit(query_blocks), "item_blocks": F.lit(item_blocks)}
-        results = _meet_in_blocks(queries.withColumns(grid), items.withColumns(grid), kernel, schema)
+    elif (size or queries.agg(F.sum("bytes")).first()[0] or 0) > limit:
+        results = _meet_in_place(queries, items, kernel, schema)
     else:
-        shared = spark.sparkContext.broadcast(queries.toArrow().combine_chunks())
+        shared = scratch_broadcast(spark, queries.toArrow().combine_chunks())
         results = items.mapInArrow(lambda batches: kernel(shared.value, batches), schema)
     return results.select("query.*", *results.columns[1:])
 
 
+def _meet_in_place(queries: DataFrame, items: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
+    """A task holds one block of its items at a time, and streams the blocks of queries past it."""
+    limit, path = BROADCAST_BYTES.of(queries.sparkSession), ScratchTable(queries).path
+    location = FileSystem(queries.sparkSession, path).qualified(path)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, folder = open_folder(location)
+        stored = ds.dataset(folder, filesystem=files)
+        for held in _blocks(batches, limit, lambda batch: batch.nbytes):
+            streamed = stored.to_batches(batch_size=READ_ROWS, use_threads=False, fragment_readahead=1)
+            for block in _blocks(streamed, limit, lambda batch: pc.sum(batch["bytes"]).as_py()):
+                yield from kernel(pa.Table.from_batches(block).combine_chunks(), held)
+
+    return items.mapInArrow(run, schema)
+
+
+def _blocks(
+    batches: Iterable[pa.RecordBatch], limit: int, size_of: Callable[[pa.RecordBatch], int]
+) -> Iterator[list[pa.RecordBatch]]:
+    block, size = [], 0
+    for batch in filter(len, batches):
+        block.append(batch)
+        if (size := size + size_of(batch)) >= limit:
+            yield block
+            block, size = [], 0
+    if block:
+        yield block
+
+
 def _meet_in_blocks(queries: DataFrame, items: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
     """Both tables say how many ``query_blocks`` and ``item_blocks`` each row's ``cell`` is cut into."""
 
