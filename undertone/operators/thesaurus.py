@@ -1,6 +1,6 @@
 """Terms that belong together, in the latent space and in the documents themselves."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from undertone.functions import vectors
@@ -17,6 +17,9 @@ LEAST_DOCUMENTS = 5
 # How many postings of a term are sampled, at most and on average, to look for its partners.
 SAMPLE_SIZE = 48
 
+# In a document with more sampled terms than this, only those terms are paired that cannot do without it.
+CROWD = 64
+
 
 def related_terms(model: Model, queries: DataFrame, top: int = 10, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
     """``(term, rank, related_term, score)``: expansions for the queries' terms, by cosine of rows of UΣ."""
@@ -50,7 +53,7 @@ def similar_term_pairs(
     terms = materialize(dense_ids(eligible, ["df", "term"], "rarer"))
     entry = (F.col("tf") / F.sqrt("square")).alias("entry")
     entries = materialize(index.join_terms(terms).select("doc_id", "rarer", entry))
-    promising = materialize(_promising_pairs(entries, at_least / 2, seed))
+    promising = materialize(_promising_pairs(entries, at_least, seed))
 
     load = promising.join(terms, "rarer").groupBy("rarer").agg(F.sum("df").alias("count"))
     halves = lookup_join(entries, promising, "rarer", load=load)
@@ -66,18 +69,47 @@ def similar_term_pairs(
 
 
 def _promising_pairs(entries: DataFrame, at_least: float, seed: int) -> DataFrame:
-    """The pairs of unit rows whose estimated cosine is ``at_least``. Large entries are sampled more often."""
+    """The pairs of unit rows whose cosine may be ``at_least``. Large entries are sampled more often.
+
+    Each row sets its ``tail`` aside: its entries in the most crowded documents, as long as their norm stays below
+    the threshold. A pair that reaches the threshold must therefore also meet outside the tails, and these add no
+    more to its cosine than the norms allow (Bayardo et al. 2007, "Scaling Up All Pairs Similarity Search").
+    """
 
     def chance(entry: Column) -> Column:
         return F.least(F.lit(1.0), SAMPLE_SIZE * entry * entry)
 
-    draw = (F.xxhash64("doc_id", F.lit(seed)) / 2.0**63 + 1) / 2
-    sample = materialize(entries.where(draw <= chance(F.col("entry"))))
+    is_drawn = (F.xxhash64("doc_id", F.lit(seed)) / 2.0**63 + 1) / 2 <= chance(F.col("entry"))
+    crowds = entries.where(is_drawn).groupBy("doc_id").count().where(F.col("count") > CROWD)
+    crowds = materialize(crowds.select("doc_id", F.ceil(F.log2("count")).alias("crowding")))
+    tails = _tails(entries, crowds, at_least)
+    placed = entries.where(is_drawn).join(crowds, "doc_id", "left").join(tails, "rarer", "left")
+    in_tail = F.coalesce(F.col("crowding") >= F.col("tail_from"), F.lit(False))
+    sample = materialize(placed.where(~in_tail).select("doc_id", "rarer", "entry", "tail", "crowded").fillna(0.0))
+
     load = sample.groupBy("doc_id").agg((F.count("*") * F.count("*")).alias("count"))
-    meetings = skew_join(sample, _as_partners(sample), "doc_id", load=load).where("rarer < commoner")
+    partners = sample.toDF("doc_id", "commoner", "partner_entry", "partner_tail", "partner_crowded")
+    meetings = skew_join(sample, partners, "doc_id", load=load).where("rarer < commoner")
     estimate = F.sum(F.col("entry") * F.col("partner_entry") / chance(F.least("entry", "partner_entry")))
-    pairs = meetings.groupBy("rarer", "commoner").agg(estimate.alias("estimate"))
-    return pairs.where(F.col("estimate") >= at_least).drop("estimate")
+    unseen = F.max(F.expr("greatest(tail * partner_crowded, partner_tail * crowded)"))
+    pairs = meetings.groupBy("rarer", "commoner").agg((2 * estimate + unseen).alias("hope"))
+    return pairs.where(F.col("hope") >= at_least).drop("hope")
+
+
+def _tails(entries: DataFrame, crowds: DataFrame, at_least: float) -> DataFrame:
+    """Per row: the crowding that its tail starts from, the tail's norm, and its norm in all ``crowded`` documents."""
+    levels = entries.join(crowds, "doc_id").groupBy("rarer", "crowding").agg(F.sum(F.col("entry") ** 2).alias("square"))
+    norm = F.sqrt(F.sum("square").over(Window.partitionBy("rarer").orderBy(F.desc("crowding"))))
+    is_spare = F.col("norm") < at_least - vectors.NEGLIGIBLE
+    return (
+        levels.withColumn("norm", norm)
+        .groupBy("rarer")
+        .agg(
+            F.min(F.when(is_spare, F.col("crowding"))).alias("tail_from"),
+            F.max(F.when(is_spare, F.col("norm"))).alias("tail"),
+            F.max("norm").alias("crowded"),
+        )
+    )
 
 
 def _as_partners(entries: DataFrame) -> DataFrame:
