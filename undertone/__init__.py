@@ -8,8 +8,8 @@ from undertone.operators.analysis import Analyzer
 from undertone.operators.changes import fold_in_documents, update_index, update_model
 from undertone.operators.evaluation import GroundTruth, evaluate_model
 from undertone.operators.experiments import rank_sweep
-from undertone.operators.index import Index, build_index, load_index
-from undertone.operators.model import Model, fit_corpus, fit_model, load_model
+from undertone.operators.index import Index, build_index, import_posting_lists, load_index
+from undertone.operators.model import Model, fit_corpus, fit_model, load_model, save_model
 from undertone.operators.requests import answer_requests
 from undertone.operators.search import attach, search, search_text
 from undertone.session import create_session
@@ -30,9 +30,11 @@ __all__ = [
     "fit_corpus",
     "fit_model",
     "fold_in_documents",
+    "import_posting_lists",
     "load_index",
     "load_model",
     "rank_sweep",
+    "save_model",
     "scratch_scope",
     "search",
     "search_text",

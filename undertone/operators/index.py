@@ -171,6 +171,32 @@ def publish_index(store: Store, draft: Version, analyzer: Analyzer, **overrides:
     return Index(store.publish(draft, kind="index", analyzer=analyzer.settings(), **measured | overrides))
 
 
+def moved_totals(index: Index, documents: DataFrame, terms: DataFrame) -> dict[str, Any]:
+    """What ``publish_index`` would measure after a change, from the change alone.
+
+    ``documents`` has a ``sign`` of 1 for each new row and -1 for each old one. ``terms`` has the old ``df`` of each
+    touched term, and its ``more_df`` and ``more_occurrences``.
+    """
+    appeared = F.signum(F.col("df") + F.col("more_df")).cast("bigint") - F.signum("df").cast("bigint")
+    moves = documents.drop("term").unionByName(terms, allowMissingColumns=True).agg(
+        F.sum("sign"),
+        F.bit_xor("checksum"),
+        F.sum("more_occurrences"),
+        F.sum(appeared),
+        F.sum(F.when(F.col("length") > 0, F.col("sign"))),
+        F.sum("more_df"),
+        F.sum(appeared * F.octet_length("term")),
+    )
+    size, checksum, occurrences, *shape = (move or 0 for move in moves.first())
+    rows, earlier_checksum = map(int, index.fingerprint.split(":"))
+    return {
+        "corpus_size": index.corpus_size + size,
+        "fingerprint": _fingerprint(rows + size, earlier_checksum ^ checksum),
+        "occurrences": index.occurrences + occurrences,
+        "shape": {name: total + move for (name, total), move in zip(asdict(index.shape).items(), shape)},
+    }
+
+
 def index_totals(index: Index) -> DataFrame:
     """One row that counts the documents, indexed documents, terms, postings and occurrences in the files."""
     documents = index.documents.where("length > 0").select("doc_id")

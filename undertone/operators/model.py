@@ -133,6 +133,12 @@ def fit_corpus(
     return fit_model(build_index(corpus, analyzer, index_path, text), rank, model_path, weighting)
 
 
+def save_model(model: Model, path: str) -> Model:
+    """Write a whole copy of a model, which needs nothing of the store that it came from."""
+    store, saved = Store(model.saved.spark, path), model.saved
+    return Model(store.publish(store.write({name: saved.read(name) for name in saved.tables}), **saved.properties))
+
+
 def load_model(spark: SparkSession, path: str) -> Model:
     """Open a saved model. Raises ``IncompleteError`` if there is no complete one."""
     return Model(Store(spark, path).load("model"))
