@@ -71,7 +71,7 @@ def memos(spark):
 
 @pytest.fixture(scope="session")
 def memo_index(memos, tmp_path_factory):
-    return build_index(memos, Analyzer(stemming=False), tmp_path_factory.mktemp("index"))
+    return build_index(memos, Analyzer(stop_words=(), stemming=False), tmp_path_factory.mktemp("index"))
 
 
 @pytest.fixture(scope="session")

@@ -1,15 +1,15 @@
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 
 from tests.brute_force import DenseModel
 from tests.helpers import assert_rows, grouped, tuples
 from tests.memos import MEMOS, corpus_of, queries_of, words
 from undertone import Analyzer, GroundTruth, build_index, fit_model
-from undertone.limits import SOLVER_BYTES, TASK_ROWS
+from undertone.limits import TASK_ROWS
+from undertone.operators import grouped_models
 from undertone.operators.grouped_models import fit_group_models
 from undertone.operators.hybrid import rerank
-from undertone.operators.themes import classify, cluster_documents, train_classifier
+from undertone.operators.themes import classify, cluster_documents, load_classifier, save_classifier, train_classifier
 from undertone.operators.topics import fit_topics, topic_terms
 from undertone.sources.tables import small_table
 
@@ -20,7 +20,7 @@ def labels_of(spark, labels: dict[int, str | None]):
 
 def test_there_are_fewer_clusters_only_if_there_are_fewer_distinct_vectors(spark, tmp_path):
     texts = dict(enumerate(["ant"] * 40 + ["bee", "bee", "cat", None]))
-    model = fit_model(build_index(corpus_of(spark, texts), Analyzer(), tmp_path / "index"), 5, tmp_path / "model")
+    model = fit_model(build_index(corpus_of(spark, texts), Analyzer(stop_words=()), tmp_path / "index"), 5, tmp_path / "model")
     clusters = grouped(cluster_documents(model, 20), "cluster_id")
     assert [row["doc_id"] for row in clusters.pop(None)] == [43]
     assert sorted(clusters) == [0, 1, 2] and sorted(map(len, clusters.values())) == [1, 2, 40]
@@ -28,8 +28,9 @@ def test_there_are_fewer_clusters_only_if_there_are_fewer_distinct_vectors(spark
 
 def test_a_saved_classifier_labels_unseen_documents(spark, memo_model, memos, tmp_path):
     labels = labels_of(spark, {0: "people", 1: "people", 6: "graphs", 7: "graphs", 8: None})
-    train_classifier(memo_model, labels).save(str(tmp_path / "classifier"))
-    predicted = classify(memo_model, PipelineModel.load(str(tmp_path / "classifier")), memos.select("doc_id"))
+    for examples in (labels_of(spark, {0: "replaced"}), labels):
+        save_classifier(spark, train_classifier(memo_model, examples), tmp_path)
+    predicted = classify(memo_model, load_classifier(spark, tmp_path), memos.select("doc_id"))
     assert [label for _, label in tuples(predicted)] == ["people"] * 5 + ["graphs"] * 4
 
 
@@ -50,11 +51,10 @@ def test_a_folds_own_judgments_do_not_affect_its_reranking(spark, memo_model, me
     assert probabilities(0) == pytest.approx(probabilities(8))
 
 
-def test_topics_separate_disjoint_vocabularies_with_sharded_terms(spark, tmp_path, configure):
+def test_topics_separate_disjoint_vocabularies(spark, tmp_path):
     texts = dict(enumerate(["ant bee bee", "bee ant", "oak elm", "elm elm oak"] * 5))
-    index = build_index(corpus_of(spark, texts), Analyzer(), tmp_path / "index")
-    configure({SOLVER_BYTES.setting: 1})
-    topics = grouped(topic_terms(fit_topics(index, 2, tmp_path / "topics", steps=5), top=2), "topic")
+    index = build_index(corpus_of(spark, texts), Analyzer(stop_words=()), tmp_path / "index")
+    topics = grouped(topic_terms(fit_topics(index, 2, tmp_path / "topics"), top=2), "topic")
     assert sorted([row["term"] for row in terms] for terms in topics.values()) == [["bee", "ant"], ["elm", "oak"]]
 
 
@@ -64,7 +64,7 @@ def test_a_large_group_gets_a_distributed_fit_with_the_same_result(spark, tmp_pa
     numbered = [(number, *row) for number, row in enumerate(rows)]
     corpus = small_table(spark, numbered, "doc_id int, shelf string, text string")
     configure({TASK_ROWS.setting: 50})
-    saved = fit_group_models(corpus, Analyzer(stemming=False), "text", "shelf", 3, tmp_path)
+    saved = fit_group_models(corpus, Analyzer(stop_words=(), stemming=False), "text", "shelf", 3, tmp_path)
 
     expected = [
         (name, component, sigma, len(groups[name]))
@@ -75,3 +75,20 @@ def test_a_large_group_gets_a_distributed_fit_with_the_same_result(spark, tmp_pa
     vectors = grouped(saved.read("document_vectors"), "shelf")
     shapes = {name: np.shape([row["vector"] for row in members]) for name, members in vectors.items()}
     assert shapes == {"large": (10, 3), "small": (4, 3), "single": (1, 0), "blank": (1, 0)}
+
+
+def test_more_large_groups_take_no_more_jobs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(grouped_models, "MOST_DENSE_DOCUMENTS", 3)
+    context, jobs = spark.sparkContext, []
+    for count in (2, 6):
+        shelves = [(shelf, text) for shelf in range(count) for text in MEMOS[shelf:]] + [(-1, None)] * 4
+        corpus = small_table(spark, [(at, *row) for at, row in enumerate(shelves)], "doc_id int, shelf int, text string")
+        context.setLocalProperty("spark.jobGroup.id", f"{count} shelves")
+        saved = fit_group_models(corpus, Analyzer((), stemming=False), "text", "shelf", 2, tmp_path)
+        context.setLocalProperty("spark.jobGroup.id", None)
+        jobs.append(len(context.statusTracker().getJobIdsForGroup(f"{count} shelves")))
+        spectra = [DenseModel(dict(enumerate(map(words, MEMOS[shelf:]))), 2).sigma for shelf in range(count)]
+        expected = [(shelf, at, sigma, 9 - shelf) for shelf in range(count) for at, sigma in enumerate(spectra[shelf], 1)]
+        assert_rows(saved.read("spectrum"), expected)
+    # Adaptive planning may skip a small stage or two, depending on which finishes first.
+    assert 0 < jobs[1] <= jobs[0] + 3

@@ -65,13 +65,13 @@ def test_normalising_and_splitting(spark):
         (None, None, []),
     ]
     corpus = corpus_of(spark, {number: case[0] for number, case in enumerate(cases)})
-    results = tuples(corpus.select("doc_id", "text", normalize(F.col("text")), Analyzer().tokens("text")))
+    results = tuples(corpus.select("doc_id", "text", normalize(F.col("text")), Analyzer(stop_words=()).tokens("text")))
     assert [row[1:] for row in results] == cases
 
 
 def test_the_unicode_pattern_keeps_letters_of_all_scripts(spark):
     corpus = corpus_of(spark, {0: "Café, ΟΔΟΣ! 東京 \U0001d400x 🙂 ٣3"})
-    tokens = Analyzer(deleted=NOT_UNICODE_WORD).tokens("text")
+    tokens = Analyzer(stop_words=(), deleted=NOT_UNICODE_WORD).tokens("text")
     assert tuples(corpus.select(tokens)) == [(["café", "οδος", "東京", "\U0001d400x", "3"],)]
 
 
@@ -88,7 +88,7 @@ def test_without_stemming_stop_words_are_compared_with_tokens(spark):
 
 
 def test_counting_terms_takes_no_shuffle_and_one_python_step(memos):
-    plan = plan_of(Analyzer().term_counts(memos, "text", ["doc_id"]))
+    plan = plan_of(Analyzer(stop_words=()).term_counts(memos, "text", ["doc_id"]))
     assert "Exchange" not in plan and plan.count(") ArrowEvalPython") == 1
 
 
@@ -96,3 +96,7 @@ def test_an_oversized_stop_list_is_refused(memos, monkeypatch):
     monkeypatch.setattr(analysis, "MOST_STOP_WORDS", 3)
     with pytest.raises(ValueError, match="at most 3"):
         read_stop_words(memos.select("text"))
+
+
+def test_english_stop_words_are_removed_by_default(spark):
+    assert tuples(Analyzer().analyze(corpus_of(spark, {0: "The cats of Rome"}), "text", [])) == [(["cat", "rome"],)]

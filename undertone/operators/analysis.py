@@ -1,7 +1,7 @@
 """Text analysis: the rules that turn documents and queries alike into index terms."""
 
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.ml.feature import StopWordsRemover
@@ -14,16 +14,21 @@ from undertone.functions.text import NOT_ASCII_WORD, count_terms, normalize, spl
 MOST_STOP_WORDS = 50_000
 
 
+def english_stop_words() -> list[str]:
+    """The English stop list that comes with Spark. It needs an active session."""
+    return StopWordsRemover.loadDefaultStopWords("english")
+
+
 @dataclass(frozen=True)
 class Analyzer:
     """Delete unwanted characters, lower-case, split at white space, stem, and drop stop words.
 
-    Stop words are compared with the stems, so one whose stem is not listed ("was" gives "wa")
-    survives. ``deleted`` is a Java pattern. Indexes and models save these settings and apply them to
-    all later text.
+    The stop list is English unless another, or an empty one, is given. It is compared with the stems, so a word
+    whose stem is not listed ("was" gives "wa") survives. ``deleted`` is a Java pattern. Indexes and models save
+    these settings and apply them to all later text.
     """
 
-    stop_words: Collection[str] = ()
+    stop_words: Collection[str] = field(default_factory=english_stop_words)
     stemming: bool = True
     deleted: str = NOT_ASCII_WORD
 
@@ -66,11 +71,6 @@ def total_count(counts: Column) -> Column:
     return F.aggregate(counts["tf"], F.lit(0).cast("bigint"), lambda total, tf: total + tf)
 
 
-def english_stop_words() -> list[str]:
-    """The English stop list that comes with Spark. It needs an active session."""
-    return StopWordsRemover.loadDefaultStopWords("english")
-
-
 def read_stop_words(words: DataFrame) -> list[str]:
     """The entries of a one-column table, refusing one that is too long to be a stop list."""
     rows = words.take(MOST_STOP_WORDS + 1)

@@ -1,18 +1,21 @@
 """Organising a corpus by its latent vectors: clusters for browsing, and labels learned from a few."""
 
+from uuid import uuid4
+
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from undertone.functions import vectors
 from undertone.linalg.products import mean_vector
 from undertone.operators.model import Model
 from undertone.sources.scratch import materialize
+from undertone.sources.store import Store
 
 # The classifier holds a vector per label in memory, so a column of free text is refused.
 MOST_LABELS = 10_000
@@ -52,6 +55,18 @@ def train_classifier(model: Model, labels: DataFrame) -> PipelineModel | None:
     return Pipeline(stages=[regression, naming]).fit(numbering.transform(examples))
 
 
+def save_classifier(spark: SparkSession, classifier: PipelineModel, path: str) -> None:
+    """Make this the classifier at ``path``. The one before it stays readable until this one is complete."""
+    store, folder = Store(spark, path), f"pipelines/{uuid4().hex}"
+    classifier.save(f"{store.path}/{folder}")
+    store.publish(store.write({}), kind="classifier", folder=folder)
+
+
+def load_classifier(spark: SparkSession, path: str) -> PipelineModel:
+    saved = Store(spark, path).load("classifier")
+    return PipelineModel.load(f"{saved.path}/{saved.properties['folder']}")
+
+
 def classify(model: Model, classifier: PipelineModel | None, documents: DataFrame) -> DataFrame:
     """Add ``predicted`` to a table with ``doc_id``. Documents without a direction get the commonest label."""
     if classifier is None:

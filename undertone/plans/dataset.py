@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from undertone.operators.analysis import Analyzer, read_stop_words
 from undertone.operators.evaluation import GroundTruth
-from undertone.operators.index import Index, build_index
-from undertone.operators.model import Model, ensure_model
+from undertone.operators.index import Index, build_index, load_index
+from undertone.operators.model import Model, ensure_model, load_model
 from undertone.sources.scratch import shared_folder
+from undertone.sources.store import Store
 from undertone.sources.tables import spread
 from undertone.streaming.feeds import CHANGE_SCHEMA, REQUEST_SCHEMA
 
@@ -79,3 +80,15 @@ class Dataset:
     def model(self) -> Model:
         """The TF-IDF model of the articles at rank 100. A saved one is used if it matches the index."""
         return ensure_model(self.index, RANK, self.path("model"))
+
+    @cached_property
+    def saved_index(self) -> Index:
+        """The index from its files alone. It is built only if none was ever saved; a damaged one is refused."""
+        path = self.path("index")
+        return self.index if Store(self.spark, path).is_empty() else load_index(self.spark, path)
+
+    @cached_property
+    def saved_model(self) -> Model:
+        """The model from its files alone. It is fitted only if none was ever saved; a damaged one is refused."""
+        path = self.path("model")
+        return self.model if Store(self.spark, path).is_empty() else load_model(self.spark, path)

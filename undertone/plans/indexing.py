@@ -41,7 +41,7 @@ def save_index(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_index(spark: SparkSession, folder: str) -> DataFrame:
     """Open the saved index of the articles and report its corpus size and totals from the files alone."""
-    return index.index_totals(index.load_index(spark, Dataset(spark, folder).index.saved.path))
+    return index.index_totals(Dataset(spark, folder).saved_index)
 
 
 def inverted_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,6 +49,16 @@ def inverted_index(spark: SparkSession, folder: str) -> DataFrame:
     return index.posting_lists(Dataset(spark, folder).index)
 
 
+def import_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Build a second index from the articles' nested posting lists alone, and report its totals.
+
+    Lists do not show articles without terms, so its corpus size is the number of indexed articles.
+    """
+    data = Dataset(spark, folder)
+    lists = index.posting_lists(data.saved_index).select("term", "postings")
+    return index.index_totals(index.import_posting_lists(lists, data.saved_index.analyzer, data.path("imported-index")))
+
+
 def vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     """The articles' distinct terms with dense ids."""
     return index.vocabulary(Dataset(spark, folder).index).drop("df")

@@ -34,7 +34,7 @@ def fold_in_documents(spark: SparkSession, folder: str) -> DataFrame:
 def update_model(spark: SparkSession, folder: str) -> DataFrame:
     """Carry the saved model over to the changed corpus; return its spectrum and its numbers of vectors."""
     data = Dataset(spark, folder)
-    model = changes.update_model(data.model, _updated_index(data), data.path("updated-model"))
+    model = changes.update_model(data.saved_model, _updated_index(data), data.path("updated-model"))
     documents, terms = (F.lit(rows.count()).cast("bigint") for rows in (model.document_vectors, model.term_vectors))
     return model.spectrum.select("component", "sigma", documents.alias("documents"), terms.alias("terms"))
 
@@ -46,4 +46,4 @@ def model_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _updated_index(data: Dataset) -> Index:
-    return changes.update_index(data.index, data.table("article_changes"), TEXT, data.path("updated-index"))
+    return changes.update_index(data.saved_index, data.table("article_changes"), TEXT, data.path("updated-index"))

@@ -1,7 +1,6 @@
 """Jobs that fit latent models, look inside them and learn from their vectors."""
 
 from functools import reduce
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,25 +26,19 @@ def fit_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_model(spark: SparkSession, folder: str) -> DataFrame:
     """Open the saved model and check its factors: the squares in each must add up to the model's rank."""
-    saved = model.load_model(spark, Dataset(spark, folder).model.saved.path)
+    return _factor_totals(Dataset(spark, folder).saved_model)
 
-    def summary(factor: str, rows: DataFrame) -> DataFrame:
-        return rows.select(norm(F.col("vector")).alias("norm")).agg(
-            F.lit(factor).alias("factor"),
-            F.lit(saved.weighting).alias("weighting"),
-            F.lit(saved.rank).alias("components"),
-            F.count("*").alias("vectors"),
-            F.count_if(F.col("norm") == 0).alias("zero_vectors"),
-            F.coalesce(F.sum(F.col("norm") ** 2), F.lit(0.0)).alias("squares"),
-        )
 
-    return summary("terms", saved.term_vectors).union(summary("documents", saved.document_vectors))
+def save_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the saved model as a copy that stands alone, and check the copy's factors as ``load_model`` does."""
+    data = Dataset(spark, folder)
+    return _factor_totals(model.save_model(data.saved_model, data.path("exported-model")))
 
 
 def fit_from_index(spark: SparkSession, folder: str) -> DataFrame:
     """From the saved index alone, fit and save a rank-200 model under each weighting; return both spectra."""
     data = Dataset(spark, folder)
-    index = data.index
+    index = data.saved_index
 
     def fit(weighting: str) -> DataFrame:
         fitted = model.fit_model(index, 200, data.path(f"{weighting}-model-200"), weighting)
@@ -57,7 +50,7 @@ def fit_from_index(spark: SparkSession, folder: str) -> DataFrame:
 def truncated_svd(spark: SparkSession, folder: str) -> DataFrame:
     """The 100 largest singular values of the long documents' TF-IDF matrix, with every word as written."""
     data = Dataset(spark, folder)
-    index = build_index(data.table("documents"), Analyzer(stemming=False), data.path("word-index"))
+    index = build_index(data.table("documents"), Analyzer(stop_words=(), stemming=False), data.path("word-index"))
     return model.fit_model(index, RANK, data.path("word-model")).spectrum.drop("inv_sigma")
 
 
@@ -118,7 +111,7 @@ def classify_subjects(spark: SparkSession, folder: str) -> DataFrame:
     labels = articles.where(is_training).select("doc_id", F.col("subject").alias("label"))
     classifier = themes.train_classifier(data.model, labels)
     if classifier:
-        classifier.save(data.path(f"subject-classifiers/{uuid4().hex}"))
+        themes.save_classifier(spark, classifier, data.path("subject-classifier"))
     others = articles.where(~is_training).select("doc_id", is_labelled.alias("held_out"))
     return themes.classify(data.model, classifier, others).withColumnRenamed("predicted", "predicted_subject")
 
@@ -127,7 +120,8 @@ def topic_model(spark: SparkSession, folder: str) -> DataFrame:
     """Learn and save twenty readable topics.
 
     Rows of ``kind`` "topic" list a topic's ten most telling ``terms`` and their ``weights``. Rows of kind
-    "document" give an article's main topic and, in ``weights``, its share of each topic from the first on.
+    "document" give an article's main topic and, in ``weights``, its share of each topic from the first on;
+    both are null for an article without terms.
     """
     data = Dataset(spark, folder)
     fitted = topics.fit_topics(data.index, TOPICS, data.path("topics"))
@@ -142,3 +136,17 @@ def topic_model(spark: SparkSession, folder: str) -> DataFrame:
     )
     both = labels.withColumn("kind", F.lit("topic")).unionByName(mixes, allowMissingColumns=True)
     return both.select("kind", "topic", "doc_id", "terms", "weights")
+
+
+def _factor_totals(saved: model.Model) -> DataFrame:
+    def summary(factor: str, rows: DataFrame) -> DataFrame:
+        return rows.select(norm(F.col("vector")).alias("norm")).agg(
+            F.lit(factor).alias("factor"),
+            F.lit(saved.weighting).alias("weighting"),
+            F.lit(saved.rank).alias("components"),
+            F.count("*").alias("vectors"),
+            F.count_if(F.col("norm") == 0).alias("zero_vectors"),
+            F.coalesce(F.sum(F.col("norm") ** 2), F.lit(0.0)).alias("squares"),
+        )
+
+    return summary("terms", saved.term_vectors).union(summary("documents", saved.document_vectors))

@@ -7,7 +7,7 @@ from undertone.operators import hybrid, lexical, neighbours, requests, thesaurus
 from undertone.operators import search as latent
 from undertone.operators.analysis import Analyzer
 from undertone.operators.index import build_index
-from undertone.operators.model import ensure_model, load_model
+from undertone.operators.model import ensure_model
 from undertone.plans.dataset import Dataset
 
 
@@ -51,7 +51,7 @@ def related_terms(spark: SparkSession, folder: str) -> DataFrame:
 def search_multilingual(spark: SparkSession, folder: str) -> DataFrame:
     """Look for passages in the long documents, keeping all letters and applying no English rules."""
     data = Dataset(spark, folder)
-    analyzer = Analyzer(stemming=False, deleted=NOT_UNICODE_WORD)
+    analyzer = Analyzer(stop_words=(), stemming=False, deleted=NOT_UNICODE_WORD)
     index = build_index(data.table("documents"), analyzer, data.path("multilingual-index"))
     model = ensure_model(index, 10, data.path("multilingual-model"))
     hits = latent.search(model, data.table("benchmark").withColumnRenamed("text", "query_text"), key="item_id")
@@ -111,8 +111,7 @@ def fold_in(spark: SparkSession, folder: str) -> DataFrame:
 def search_saved_model(spark: SparkSession, folder: str) -> DataFrame:
     """Load the saved model, fitting it first only if it is missing, and answer the whole request log."""
     data = Dataset(spark, folder)
-    model = load_model(spark, data.model.saved.path)
-    answers = requests.answer_requests(model, data.table("search_requests"), data.titles)
+    answers = requests.answer_requests(data.saved_model, data.table("search_requests"), data.titles)
     return answers.select("request_id", "rank", "doc_id", "title", "score")
 
 

@@ -15,13 +15,13 @@ def normalize_text(spark: SparkSession, folder: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, folder: str) -> DataFrame:
     """Every normalised description split at white space, and the number of pieces."""
-    tokens = Dataset(spark, folder).texts().select("doc_id", Analyzer().tokens(TEXT).alias("tokens"))
+    tokens = Dataset(spark, folder).texts().select("doc_id", Analyzer(stop_words=()).tokens(TEXT).alias("tokens"))
     return tokens.withColumn("token_count", F.size("tokens"))
 
 
 def stem_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """The stems of every article's tokens, stop words included."""
-    return Dataset(spark, folder).texts().select("doc_id", Analyzer().stems(TEXT).alias("stems"))
+    return Dataset(spark, folder).texts().select("doc_id", Analyzer(stop_words=()).stems(TEXT).alias("stems"))
 
 
 def remove_stop_words(spark: SparkSession, folder: str) -> DataFrame:
