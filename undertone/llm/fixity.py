@@ -76,8 +76,8 @@ def locate_damage(primary: MerkleForest, replica: MerkleForest) -> DataFrame:
         (~ours.intact & ~theirs.intact, "corrupt", "both", F.greatest(ours.length, theirs.length)),
         (~ours.intact, "corrupt", "primary", ours.length),
         (~theirs.intact, "corrupt", "replica", theirs.length),
-        (ours.isNull() | (ours.length == 0) & theirs.isNotNull(), "missing", "primary", theirs.length),
-        (theirs.isNull() | (theirs.length == 0), "missing", "replica", ours.length),
+        (ours.isNull(), "missing", "primary", theirs.length),
+        (theirs.isNull(), "missing", "replica", ours.length),
         (F.lit(True), "altered", None, ours.length),
     ]
     verdicts = [

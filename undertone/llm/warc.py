@@ -17,14 +17,14 @@ from urllib.parse import quote
 from uuid import UUID, uuid4
 
 import pyarrow as pa
-from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from undertone.llm.columns import named, text_or_empty
-from undertone.sources.files import FileSystem
+from undertone.sources.files import FileSystem, open_folder
 from undertone.sources.scratch import materialize
 
 FILE_BYTES = 1 << 30
@@ -39,6 +39,7 @@ GZIP_START, PLAIN_START, RECORD_END = b"\x1f\x8b\x08", b"WARC/1.", b"\r\n\r\n"
 DRAFTS = "_drafts"
 
 FILES = "file string, records bigint, bytes bigint"
+DRAFTED = f"{FILES}, draft string"
 EXTENTS = "file string, offset bigint, length bigint, digest binary, intact boolean, record_id string, uri string"
 
 
@@ -70,7 +71,7 @@ def write_warc(
     files.create_dir(f"{root}/{DRAFTS}")
     body = F.coalesce(named(content).cast("binary"), F.lit(b""))
     records = pages.select(text_or_empty(url).alias("url"), body.alias("body"))
-    written = materialize(records.mapInArrow(partial(_write_drafts, target, date, file_bytes), FILES))
+    written = materialize(records.mapInArrow(partial(_write_drafts, target, date, file_bytes), DRAFTED))
     published = materialize(written.mapInArrow(partial(_publish, target), FILES))
     files.delete_dir(f"{root}/{DRAFTS}")
     return published
@@ -80,8 +81,8 @@ def scan_warc(spark: SparkSession, folder: str) -> DataFrame:
     """The ``EXTENTS`` of all ``.warc`` and ``.warc.gz`` files below a folder; ``file`` is relative to it.
 
     The extents of a file cover each of its bytes once, and ``digest`` is the SHA-256 of those bytes as stored. A
-    record is sound if its framing, its gzip checksum and its declared block digest are right. An empty file is one
-    extent of no bytes.
+    record is sound if its framing, its gzip checksum and its declared block digest are right. An empty file has no
+    extent, like one that is absent.
     """
     source, schema = FileSystem(spark, folder).qualified(folder), StructType.fromDDL(EXTENTS)
     listing = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
@@ -89,11 +90,6 @@ def scan_warc(spark: SparkSession, folder: str) -> DataFrame:
     return names.mapInArrow(partial(_scan_files, source, to_arrow_schema(schema)), schema)
 
 
-def open_folder(location: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and path of a location as Hadoop spells it."""
-    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", location), safe=":/@"))
-
-
 def format_record(url: str, date: str, body: bytes) -> bytes:
     block_digest = hashlib.sha256(body).digest()
     identity = hashlib.sha256(f"{url} {date} ".encode() + block_digest).digest()
@@ -123,8 +119,8 @@ def scan_file(source: pa.NativeFile, compressed: bool) -> Iterator[Extent]:
             at = covered
         else:
             at = _find(file, GZIP_START if compressed else PLAIN_START, at + 1)
-    if covered < size or not size:
-        yield _extent(file, covered, size, None if size else {})
+    if covered < size:
+        yield _extent(file, covered, size, None)
 
 
 def _write_drafts(
@@ -136,22 +132,22 @@ def _write_drafts(
         for batch in batches
         for url, body in zip(*batch.columns)
     )
-    for member in members:
-        name, records = f"{uuid4().hex}.warc.gz", 1
-        with files.open_output_stream(f"{root}/{DRAFTS}/{name}", compression=None, buffer_size=BUFFER_BYTES) as file:
+    for number, member in enumerate(members):
+        name, draft, records = f"part-{TaskContext.get().partitionId():05d}-{number:03d}.warc.gz", uuid4().hex, 1
+        with files.open_output_stream(f"{root}/{DRAFTS}/{draft}", compression=None, buffer_size=BUFFER_BYTES) as file:
             size = file.write(member)
             while size < file_bytes and (member := next(members, None)):
                 size, records = size + file.write(member), records + 1
-        yield pa.record_batch({"file": [name], "records": [records], "bytes": [size]})
+        yield pa.record_batch({"file": [name], "records": [records], "bytes": [size], "draft": [draft]})
 
 
 def _publish(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     files, root = open_folder(folder)
     for batch in batches:
-        for name in batch["file"].to_pylist():
+        for name, draft in zip(batch["file"].to_pylist(), batch["draft"].to_pylist()):
             if not files.get_file_info(f"{root}/{name}").is_file:
-                files.move(f"{root}/{DRAFTS}/{name}", f"{root}/{name}")
-        yield batch
+                files.move(f"{root}/{DRAFTS}/{draft}", f"{root}/{name}")
+        yield batch.drop_columns("draft")
 
 
 def _scan_files(folder: str, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
