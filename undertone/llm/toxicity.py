@@ -113,7 +113,9 @@ def fit_toxicity(
     every text gets the same score.
     """
     with scratch_scope():
-        examples = materialize(_examples(documents, labels, labels_per_class, doc_id, text))
+        drawn, thinning = _drawn_labels(labels, labels_per_class, doc_id)
+        texts = documents.select(named(doc_id).alias("id"), text_or_empty(text).alias("text"))
+        examples = materialize(_examples(texts, drawn))
         counted = examples.mapInArrow(_count_terms, "term string, toxic bigint, clean bigint")
         counts = materialize(counted.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
         log_odds, *left_out = _lexicons(counts, lexicon_size)
@@ -125,7 +127,8 @@ def fit_toxicity(
     clean_words = 1 + sum(trial.words for trial in trials if not trial.toxic)
     clean = ExtremeValues(rate=len(chance_scores) / clean_words, decay=len(chance_scores) / sum(chance_scores))
     evidence = np.array([clean.evidence(trial.scores, trial.words) for trial in trials])
-    return ToxicityModel(log_odds, clean, *_fit_curve(evidence, np.array([trial.toxic for trial in trials])))
+    intercept, slope = _fit_curve(evidence, np.array([trial.toxic for trial in trials]))
+    return ToxicityModel(log_odds, clean, intercept + thinning, slope)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
@@ -155,14 +158,18 @@ def _scan(texts: pa.Array, log_odds: dict[str, float]) -> Iterator[tuple[str, in
         yield text, len(scores), maximal_segments(scores)
 
 
-def _examples(documents: DataFrame, labels: DataFrame, per_class: int, doc_id: str, text: str) -> DataFrame:
-    """``(toxic, text)``: at most one text for each drawn label, and one of each group of near copies."""
+def _drawn_labels(labels: DataFrame, per_class: int, doc_id: str) -> tuple[DataFrame, float]:
+    """At most so many ``(id, toxic)`` of each class, and by how much drawing them lowered the log-odds of toxic."""
     known = labels.select(named(doc_id).alias("id"), F.col("toxic").cast("int"))
     known = known.where("id IS NOT NULL AND toxic IN (0, 1)").groupBy("id").agg(F.max("toxic").alias("toxic"))
     clean, toxic = (known.where(F.col("toxic") == label).orderBy(F.xxhash64("id")).limit(per_class) for label in (0, 1))
-    texts = documents.select(named(doc_id).alias("id"), text_or_empty(text).alias("text"))
+    surplus = {label: max(count / per_class, 1) for label, count in known.groupBy("toxic").count().collect()}
+    return clean.union(toxic), log(surplus.get(1, 1) / surplus.get(0, 1))
+
 
-    labelled = texts.join(F.broadcast(clean.union(toxic)), "id")
+def _examples(texts: DataFrame, drawn: DataFrame) -> DataFrame:
+    """``(toxic, text)``: at most one text for each drawn label, and one of each group of near copies."""
+    labelled = texts.join(F.broadcast(drawn), "id")
     # Near copies mostly share their two smallest shingle hashes, and other texts do not.
     described = F.struct(F.xxhash64("text").alias("hash"), sketch(F.col("text"), k=2).alias("family"))
     single = labelled.withColumn("text", described).groupBy("id", "toxic").agg(F.min("text").alias("text"))
@@ -216,6 +223,7 @@ def _log_odds(toxic_share: float, toxic: Column, clean: Column) -> Column:
 
 
 def _left_out_scores(lexicons: list[dict], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The segment scores of each example, under the lexicon that lacks one holder of its class: itself."""
     schema = pa.schema({"toxic": pa.int32(), "words": pa.int64(), "scores": pa.list_(pa.float64())})
     for toxic, texts in _classes(batches):
         rows = [
