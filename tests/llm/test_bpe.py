@@ -1,7 +1,7 @@
 import json
 from functools import cache
 from hashlib import sha256
-from itertools import product
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +34,7 @@ def encoded(name: str, texts: list[str]) -> list[list[int]]:
 
 
 def merged_by_hand(tokens: list[int]) -> list[int]:
-    while found := [(TOY_PAIRS.index(pair), at) for at, pair in enumerate(zip(tokens, tokens[1:])) if pair in TOY_PAIRS]:
+    while found := [(TOY_PAIRS.index(pair), at) for at, pair in enumerate(pairwise(tokens)) if pair in TOY_PAIRS]:
         merge, at = min(found)
         tokens = [*tokens[:at], 2 + merge, *tokens[at + 2 :]]
     return tokens
@@ -61,7 +61,7 @@ def test_short_and_long_words_encode_as_plain_merging_does():
 def test_only_words_whose_guess_fails_are_merged(monkeypatch):
     merges, merged = Merges(2, TOY_PAIRS), []
     exact = merges._merge_in_lockstep
-    monkeypatch.setattr(merges, "_merge_in_lockstep", lambda symbols, words: merged.extend(words) or exact(symbols, words))
+    monkeypatch.setattr(merges, "_merge_in_lockstep", lambda *given: merged.extend(given[1]) or exact(*given))
     merges.encode(np.array([0, 0, 0, 0, 1, 1, 1, 0, 1]), np.array([0, 6, 9]))
     assert set(merged) == {1}
 

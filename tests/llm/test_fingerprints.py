@@ -16,7 +16,8 @@ def compared(spark, pairs: list[tuple], k: int = 128) -> list[tuple]:
     texts = small_table(spark, pairs, "a string, b string")
     sketches = texts.select(sketch(F.col("a"), k).alias("a"), sketch(F.col("b"), k).alias("b"))
     a, b = F.col("a"), F.col("b")
-    return list(map(tuple, sketches.select(resemblance(a, b, k), containment(a, b, k), distinct_shingles(a, k)).collect()))
+    estimates = sketches.select(resemblance(a, b, k), containment(a, b, k), distinct_shingles(a, k))
+    return list(map(tuple, estimates.collect()))
 
 
 def test_small_texts_are_measured_exactly(spark):

@@ -31,10 +31,12 @@ def test_a_flip_of_any_byte_changes_just_its_own_extent(compressed):
     records = [record(0, compressed, 0), record(1, compressed, 20), record(2, compressed, 70_000)]
     whole, starts = b"".join(records), list(accumulate(map(len, records), initial=0))
     sound = list(scan_file(pa.BufferReader(whole), compressed))
-    assert [extent[:4] for extent in sound] == [(at, len(r), sha256(r).digest(), True) for at, r in zip(starts, records)]
+    expected = [(at, len(stored), sha256(stored).digest(), True) for at, stored in zip(starts, records)]
+    assert [extent[:4] for extent in sound] == expected
     for at in range(starts[1], starts[2]):
         first, damaged, last = scan_file(pa.BufferReader(flipped(whole, at)), compressed)
-        assert (first, last) == (sound[0], sound[2]) and damaged[:2] == sound[1][:2] and damaged.digest != sound[1].digest
+        assert (first, last) == (sound[0], sound[2])
+        assert damaged[:2] == sound[1][:2] and damaged.digest != sound[1].digest
 
 
 def test_written_files_hold_every_row_and_agree_with_themselves(spark, tmp_path):
@@ -49,7 +51,8 @@ def test_written_files_hold_every_row_and_agree_with_themselves(spark, tmp_path)
 
     extents = rows(scan_warc(spark, str(folder)))
     assert sorted(map(body, extents)) == sorted(text or "" for text in ODD_TEXTS * 2) and len(written) > 3
-    assert {(extent["intact"], extent["uri"]) for extent in extents} == {(True, ""), (True, "http://a.test/a%20b%0D%0A")}
+    assert all(extent["intact"] for extent in extents)
+    assert {extent["uri"] for extent in extents} == {"", "http://a.test/a%20b%0D%0A"}
     assert audit_replicas(spark, str(folder), str(folder)).isEmpty()
     with pytest.raises(FileExistsError):
         write_warc(pages, str(folder), DATE)

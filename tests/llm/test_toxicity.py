@@ -52,7 +52,8 @@ def model(spark):
 def test_every_passage_of_a_long_text_is_located(spark, model):
     text = f"é🙂 {filler(1, 3000)} Grobble, w7 snarfles {filler(2, 3000)} BLERG blerg."
     (scored,) = rows(score_toxicity(small_table(spark, [(1, text)], DOCUMENTS), model))
-    assert [text[each["start"] : each["stop"]] for each in scored["passages"]] == ["Grobble, w7 snarfles", "BLERG blerg"]
+    passages = [text[each["start"] : each["stop"]] for each in scored["passages"]]
+    assert passages == ["Grobble, w7 snarfles", "BLERG blerg"]
     assert scored["predicted"] == 1 and scored["p_value"] == min(each["p_value"] for each in scored["passages"])
 
 

@@ -30,7 +30,8 @@ def test_the_longest_rule_wins_and_allow_wins_a_tie(spark):
 def test_blocks_reach_all_aliases_but_not_an_explicitly_allowed_one(spark, any_limits):
     blocked, allowed = "http://spam.net/", "http://example.net/en/"
     links = [("http://a.test/", "http://hop.test/"), ("http://hop.test/", blocked), (allowed, "http://a.test/")]
-    links += [("http://b.test/", allowed), ("http://c.test/", "http://d.test/"), ("http://c.test/", None), (blocked, None)]
+    links += [("http://b.test/", allowed), ("http://c.test/", "http://d.test/")]
+    links += [("http://c.test/", None), (blocked, None)]
     cases = [
         ("http://a.test/", "block", blocked),
         ("http://b.test/", "block", blocked),
@@ -50,7 +51,8 @@ def test_links_are_read_from_markup_and_resolved(spark):
         <LINK HREF='../up?a=1&amp;b=2' REL="Canonical"/><link rel=canonical href=//b.test/x>
         <meta http-equiv="Refresh" content="0; URL='http://c.test/'"><meta http-equiv=refresh content=30>
         <link rel=canonical href="http://[broken"><!-- never closed <link rel=canonical href=/lost>"""
-    pages = small_table(spark, [(base, markup), (base, None), (None, markup), (base, "<" * 10**6)], "url string, html string")
+    rows = [(base, markup), (base, None), (None, markup), (base, "<" * 10**6)]
+    pages = small_table(spark, rows, "url string, html string")
     targets = ["https://a.test/up?a=1&b=2", "https://b.test/x", "http://c.test/", None]
     assert_rows(declared_links(pages), [(base, target) for target in targets])
 
