@@ -21,7 +21,8 @@ def test_saved_work_is_used_as_it_is_after_the_texts_have_gone_and_refused_once_
     pq.write_table(articles.append_column("description", pa.nulls(30, pa.string())), tmp_path / "articles.parquet")
     assert tuples(indexing.load_index(spark, tmp_path)) == totals
     assert tuples(indexing.import_index(spark, tmp_path)) == [(totals[0][1], *totals[0][1:])]
-    assert_rows(modelling.fit_from_index(spark, tmp_path).where("weighting = 'tfidf'").select("sigma"), zip(model.sigma))
+    refitted = modelling.fit_from_index(spark, tmp_path).where("weighting = 'tfidf'")
+    assert_rows(refitted.select("sigma"), zip(model.sigma))
     for job in (modelling.load_model, modelling.save_model):
         assert_rows(job(spark, tmp_path).select("squares"), [(float(model.rank),)] * 2)
     assert maintenance.update_index(spark, tmp_path).join(model.document_vectors, "doc_id").count() > totals[0][3] / 2

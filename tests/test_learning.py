@@ -20,7 +20,7 @@ def labels_of(spark, labels: dict[int, str | None]):
 
 def test_there_are_fewer_clusters_only_if_there_are_fewer_distinct_vectors(spark, tmp_path):
     texts = dict(enumerate(["ant"] * 40 + ["bee", "bee", "cat", None]))
-    model = fit_model(build_index(corpus_of(spark, texts), Analyzer(stop_words=()), tmp_path / "index"), 5, tmp_path / "model")
+    model = fit_model(build_index(corpus_of(spark, texts), Analyzer(), tmp_path / "index"), 5, tmp_path / "model")
     clusters = grouped(cluster_documents(model, 20), "cluster_id")
     assert [row["doc_id"] for row in clusters.pop(None)] == [43]
     assert sorted(clusters) == [0, 1, 2] and sorted(map(len, clusters.values())) == [1, 2, 40]
@@ -82,13 +82,14 @@ def test_more_large_groups_take_no_more_jobs(spark, tmp_path, monkeypatch):
     context, jobs = spark.sparkContext, []
     for count in (2, 6):
         shelves = [(shelf, text) for shelf in range(count) for text in MEMOS[shelf:]] + [(-1, None)] * 4
-        corpus = small_table(spark, [(at, *row) for at, row in enumerate(shelves)], "doc_id int, shelf int, text string")
+        numbered = [(at, *row) for at, row in enumerate(shelves)]
+        corpus = small_table(spark, numbered, "doc_id int, shelf int, text string")
         context.setLocalProperty("spark.jobGroup.id", f"{count} shelves")
         saved = fit_group_models(corpus, Analyzer((), stemming=False), "text", "shelf", 2, tmp_path)
         context.setLocalProperty("spark.jobGroup.id", None)
         jobs.append(len(context.statusTracker().getJobIdsForGroup(f"{count} shelves")))
         spectra = [DenseModel(dict(enumerate(map(words, MEMOS[shelf:]))), 2).sigma for shelf in range(count)]
-        expected = [(shelf, at, sigma, 9 - shelf) for shelf in range(count) for at, sigma in enumerate(spectra[shelf], 1)]
+        expected = [(shelf, *entry, 9 - shelf) for shelf in range(count) for entry in enumerate(spectra[shelf], 1)]
         assert_rows(saved.read("spectrum"), expected)
     # Adaptive planning may skip a small stage or two, depending on which finishes first.
     assert 0 < jobs[1] <= jobs[0] + 3

@@ -50,14 +50,14 @@ def test_odd_documents_and_queries(spark, tmp_path):
 
 def test_a_word_in_every_document_changes_nothing(memos, tmp_path):
     corpus = memos.withColumn("text", F.concat("text", F.lit(" everywhere")))
-    model = fit_model(build_index(corpus, Analyzer(stop_words=(), stemming=False), tmp_path / "index"), 9, tmp_path / "model")
+    model = fit_model(build_index(corpus, Analyzer((), stemming=False), tmp_path / "index"), 9, tmp_path / "model")
     np.testing.assert_allclose(model.sigma, SPECTRA["tfidf"], atol=1e-6)
     assert tuples(search_text(model, "everywhere")) == []
 
 
 @pytest.mark.parametrize("texts", [{}, {1: None, 2: "?"}, {1: "alone"}, {1: "same", 2: "same"}])
 def test_a_corpus_without_any_weight_gives_an_empty_model(spark, tmp_path, texts):
-    model = fit_model(build_index(corpus_of(spark, texts), Analyzer(stop_words=()), tmp_path / "index"), 5, tmp_path / "model")
+    model = fit_model(build_index(corpus_of(spark, texts), Analyzer(()), tmp_path / "index"), 5, tmp_path / "model")
     assert model.rank == model.spectrum.count() == 0
     assert tuples(model.document_vectors) == [(doc_id, []) for doc_id in texts]
     assert tuples(search_text(model, "same alone")) == []

@@ -88,14 +88,14 @@ def test_late_changes_revise_the_drift_of_their_day(spark, memo_model, land, run
 def test_trends_count_each_request_once_and_set_late_ones_aside(spark, land, run_with_a_stop, tmp_path):
     first = [request(1, "cats cat dog"), request(2, "dog", at=23, delay=24), request(3, "eel", delay=24.01)]
     requests = land("requests", REQUEST_SCHEMA, first, [*first, request(4, "ant", at=1), request(5, "eel", at=24)])
-    run_with_a_stop(monitoring, lambda: monitoring.track_query_trends(requests, Analyzer(stop_words=()), tmp_path, top=2))
+    run_with_a_stop(monitoring, lambda: monitoring.track_query_trends(requests, Analyzer(()), tmp_path, top=2))
     expected = [(hour(0).date(), 1, "dog", 2), (hour(0).date(), 2, "ant", 1), (hour(24).date(), 1, "eel", 1)]
     assert_rows(monitoring.daily_report(spark, tmp_path), expected)
     assert tuples(monitoring.late_requests(spark, tmp_path).read().select("request_id")) == [(3,)]
 
 
 def test_an_empty_feed_gives_empty_tables(spark, land, tmp_path):
-    monitoring.track_query_trends(land("requests", REQUEST_SCHEMA), Analyzer(stop_words=()), tmp_path).awaitTermination()
+    monitoring.track_query_trends(land("requests", REQUEST_SCHEMA), Analyzer(()), tmp_path).awaitTermination()
     assert monitoring.daily_report(spark, tmp_path).count() == 0
     assert monitoring.late_requests(spark, tmp_path).read().count() == 0
 
