@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from undertone.llm.columns import let, named, other_columns
-from undertone.sources.scratch import materialize
+from undertone.sources.scratch import materialize, scratch_scope
 
 COUNTS = ("n_lines", "n_removed")
 
@@ -45,7 +45,19 @@ def remove_repeated_lines(
         named(text).alias("text"),
         F.struct(*other_columns(documents, [text, *COUNTS])).alias("others"),
     )
+    with scratch_scope() as keep:
+        removed = keep(_numbers_by_document(_repeats(rows, max_edits)))
 
+    edited = rows.join(removed, "document", "left").select("others", *_edited_text())
+    restored = [
+        (F.col("text") if name.lower() == text.lower() else F.col("others")[name]).alias(name)
+        for name in documents.select(*carried).columns
+    ]
+    return edited.select(*restored, *COUNTS)
+
+
+def _repeats(rows: DataFrame, max_edits: int) -> DataFrame:
+    """The ``place`` of every line to remove, perhaps more than once."""
     lines = rows.select("document", F.posexplode(F.split("text", "\n")).alias("number", "line"))
     occurrences = materialize(
         lines.where(F.col("line").rlike(r"(?U)\S")).select(
@@ -64,13 +76,7 @@ def remove_repeated_lines(
     elif max_edits > 1:
         whole = _lines_at(rows, distinct).select("place", F.lit(0).alias("context"), F.col("line").alias("stretch"))
         removed = removed.union(_near_repeats(whole, max_edits))
-
-    edited = rows.join(_numbers_by_document(removed), "document", "left").select("others", *_edited_text())
-    restored = [
-        (F.col("text") if name.lower() == text.lower() else F.col("others")[name]).alias(name)
-        for name in documents.select(*carried).columns
-    ]
-    return edited.select(*restored, *COUNTS)
+    return removed
 
 
 def _place() -> Column:

@@ -67,7 +67,7 @@ def pack_pieces(pieces: DataFrame, shards: int, window: int = WINDOW) -> DataFra
     # Until a piece is placed, its sequence id is the number of its shard.
     dealt = pieces.withColumn("sequence_id", F.pmod(F.xxhash64("doc_id", "start", "length"), F.lit(shards)))
     simple = [named(name) for name, kind in pieces.dtypes if "map<" not in kind and "variant" not in kind]
-    ordered = dealt.repartition(shards, "sequence_id").sortWithinPartitions(
+    ordered = dealt.repartition("sequence_id").sortWithinPartitions(
         "sequence_id", F.desc("length"), "doc_id", "start", *simple
     )
     return ordered.mapInArrow(partial(_place, window, shards), StructType(pieces.schema.fields + placement.fields))
