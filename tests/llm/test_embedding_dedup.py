@@ -23,9 +23,9 @@ def all_links(vectors: np.ndarray) -> np.ndarray:
 def test_estimates_err_by_no_more_than_the_code_and_rule_out_most_pairs():
     vectors = unit_rows(np.random.default_rng(0).standard_normal((3000, 62)))
     quantizer = Quantizer.fit(vectors[:2000], lists=50, threshold=0.9, recall=0.99)
-    probed, codes, errors = quantizer.encode(vectors)
-    estimates = quantizer.estimate(probed[:, 0], codes, vectors)
-    assert quantizer.probes < 15 and codes.shape == (3000, 16)
+    lists, codes, errors = quantizer.encode(vectors)
+    estimates = quantizer.estimate(lists, codes, vectors)
+    assert quantizer.probes(vectors).sum(axis=1).mean() < 15 and codes.shape == (3000, 16)
     assert (np.abs(estimates - vectors @ vectors.T) <= errors[:, None] + 1e-5).all()
     assert np.mean(estimates + errors[:, None] >= 0.9) < 0.001
 
@@ -40,6 +40,18 @@ def test_recall_of_pairs_just_above_the_threshold_and_none_just_below(spark):
     assert (counts <= exact).all() and counts.sum() >= 0.97 * exact.sum()
 
 
+@pytest.mark.parametrize("shape", ["a third in one crowd", "few true dimensions"])
+def test_recall_on_vectors_that_are_not_spread_evenly(spark, shape):
+    random = np.random.default_rng(3)
+    vectors = random.standard_normal((3000, 64))
+    if shape == "a third in one crowd":
+        vectors[:1000] = vectors[-1] + 0.02 * vectors[:1000]
+    else:
+        vectors = vectors[:, :5] @ vectors[:5]
+    found = embedding_components(small_table(spark, enumerate(vectors.tolist()), "vec_id int, embedding array<float>"))
+    assert 0.99 <= sum(row["n_links"] for row in rows(found)) / all_links(vectors.astype("f4").astype("f8")).sum() <= 1
+
+
 @pytest.mark.parametrize("block_rows", [2048, 64])
 def test_probing_every_list_equals_brute_force_on_crowds_and_chains(spark, block_rows):
     random = np.random.default_rng(2)

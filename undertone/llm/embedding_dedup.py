@@ -16,13 +16,16 @@ from math import isqrt
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from undertone.llm.batches import binary_array, buffers_of
+from undertone.linalg.arrays import to_matrix
+from undertone.linalg.products import type_of
+from undertone.llm.batches import binary_array, buffers_of, offsets_of
 from undertone.llm.columns import named
 from undertone.llm.components import lowest_reachable, with_component_ids
-from undertone.llm.quantizer import Quantizer, unit_rows
+from undertone.llm.quantizer import ROUNDING, Quantizer, unit_rows
 from undertone.sources.scratch import materialize
 from undertone.sources.tables import small_table
 
@@ -34,9 +37,6 @@ BLOCK_ROWS = 2048
 # A centre needs about this many sampled vectors to be placed well.
 SAMPLE_PER_LIST = 8
 
-# Allows for the rounding of estimates in single precision.
-ESTIMATE_SLACK = 1e-4
-
 TILE = ["list", "member_block", "visitor_block"]
 SHORTLIST = "list int, member_block int, visitor_block int, node bigint, is_member boolean"
 LINKS = "node bigint, links bigint, reaches bigint"
@@ -63,7 +63,9 @@ def embedding_components(
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    spark, vector = embeddings.sparkSession, named(embedding).cast("array<double>")
+    # Single precision is widened inside the tasks, so that half as many bytes are stored and shuffled.
+    is_single = embeddings.select(named(embedding)).dtypes[0][1] == "array<float>"
+    spark, vector = embeddings.sparkSession, named(embedding).cast("array<float>" if is_single else "array<double>")
     rows = embeddings.select(named(vec_id).alias("vec_id"), vector.alias("vector"), _is_usable(vector).alias("usable"))
     usable = rows.where("usable").withColumn("digest", F.struct(F.xxhash64("vector"), F.hash("vector")))
     copies = usable.groupBy("digest").agg(
@@ -94,11 +96,11 @@ def _is_usable(vector: Column) -> Column:
 
 def _links(nodes: DataFrame, quantizer: Quantizer, threshold: float, block_rows: int) -> DataFrame:
     """``LINKS`` per node and tile: the rows that it links to there, and a node that it reaches."""
-    schema = "node bigint, vector array<double>, copies bigint, probed array<int>, code binary, error float"
+    kind = type_of(nodes, "vector")
+    schema = f"node bigint, vector {kind}, copies bigint, home int, probed array<int>, code binary, error float"
     index = materialize(nodes.select("node", "vector", "copies").mapInArrow(partial(_indexed, quantizer), schema))
-    home = F.col("probed")[0]
-    members = index.select(home.alias("list"), "node", F.col("vector"))
-    visitors = index.select(F.explode("probed").alias("list"), "node", home.alias("home"), "code", "error")
+    members = index.select(F.col("home").alias("list"), "node", "vector")
+    visitors = index.select(F.explode("probed").alias("list"), "node", "home", "code", "error")
 
     # One row per list, so no more rows than the quantiser has centres.
     blocks = visitors.groupBy("list").agg(
@@ -126,12 +128,13 @@ def _links(nodes: DataFrame, quantizer: Quantizer, threshold: float, block_rows:
 
 
 def _indexed(quantizer: Quantizer, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        probed, codes, errors = quantizer.encode(_vectors(pa.table(batch)))
-        rows = np.arange(batch.num_rows + 1)
+    for batch in (whole[first : first + BLOCK_ROWS] for whole in batches for first in range(0, len(whole), BLOCK_ROWS)):
+        vectors = _vectors(pa.table(batch))
+        (homes, codes, errors), probed = quantizer.encode(vectors), quantizer.probes(vectors)
         added = {
-            "probed": pa.ListArray.from_arrays(rows * probed.shape[1], probed.ravel().astype(np.int32)),
-            "code": binary_array(codes, rows * codes.shape[1]).cast(pa.binary()),
+            "home": homes.astype(np.int32),
+            "probed": pa.ListArray.from_arrays(offsets_of(probed.sum(axis=1)), probed.nonzero()[1].astype(np.int32)),
+            "code": binary_array(codes, np.arange(len(codes) + 1) * codes.shape[1]).cast(pa.binary()),
             "error": errors,
         }
         yield pa.record_batch([*batch.columns, *added.values()], [*batch.schema.names, *added])
@@ -144,7 +147,7 @@ def _shortlist(tile: pa.Table, quantizer: Quantizer, threshold: float) -> pa.Tab
     if possible.size:
         codes = buffers_of(visitors["code"].combine_chunks())[0].reshape(len(visitors), -1)
         estimates = quantizer.estimate(visitors["home"].to_numpy(), codes, _vectors(members))
-        possible = estimates >= threshold - ESTIMATE_SLACK - visitors["error"].to_numpy()[:, None]
+        possible = estimates >= threshold - ROUNDING - visitors["error"].to_numpy()[:, None]
         possible &= visitors["node"].to_numpy()[:, None] != members["node"].to_numpy()
     listed = pa.concat_tables([visitors.filter(possible.any(axis=1)), members.filter(possible.any(axis=0))])
     return listed.select([*TILE, "node", "is_member"])
@@ -154,9 +157,9 @@ def _rerank(tile: pa.Table, threshold: float) -> pa.Table:
     """Link by exact cosines. If each of two vectors probes the other's list, only the lower one's visit counts."""
     visitors, members = _sides(tile)
     visitor_nodes, member_nodes = visitors["node"].to_numpy(), members["node"].to_numpy()
-    visitor_homes, member_probes = _matrix(visitors["probed"])[:, 0], _matrix(members["probed"])
+    visitor_homes, member_probes = visitors["home"].to_numpy(), pc.list_flatten(members["probed"]).to_numpy()
     probed_by = np.zeros((max(visitor_homes.max(), member_probes.max()) + 1, len(members)), bool)
-    probed_by[member_probes, np.arange(len(members))[:, None]] = True
+    probed_by[member_probes, pc.list_parent_indices(members["probed"]).to_numpy()] = True
     counts_here = (visitor_nodes[:, None] < member_nodes) | ~probed_by[visitor_homes]
     linked = counts_here & (_vectors(visitors) @ _vectors(members).T >= threshold)
 
@@ -172,9 +175,5 @@ def _sides(tile: pa.Table) -> tuple[pa.Table, pa.Table]:
     return tile.filter(~is_member), tile.filter(is_member)
 
 
-def _matrix(column: pa.ChunkedArray) -> np.ndarray:
-    return column.combine_chunks().flatten().to_numpy().reshape(len(column), -1)
-
-
 def _vectors(table: pa.Table) -> np.ndarray:
-    return unit_rows(_matrix(table["vector"]))
+    return unit_rows(to_matrix(table["vector"]).astype(np.float64))

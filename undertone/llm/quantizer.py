@@ -14,32 +14,41 @@ TOLERANCE = 0.01
 # Vectors are compared with all centres in blocks of this many rows.
 BLOCK_ROWS = 1024
 
+# Allows for arithmetic in single precision.
+ROUNDING = 1e-4
+
 
 @dataclass(frozen=True)
 class Quantizer:
     centres: np.ndarray
     # One table of codewords per subspace, for what is left of a vector after its centre is taken off.
     codebooks: np.ndarray
-    probes: int
+    # A vector probes every list whose centre is less than this further away than its own, in halved squared distance.
+    # Unlike a fixed number of probes, that covers all the lists into which a crowd of near copies was divided.
+    margin: float
 
     @classmethod
     def fit(cls, sample: np.ndarray, lists: int, threshold: float, recall: float) -> "Quantizer":
-        """Fit centres and codebooks on most of the sample, and choose the number of probes on the rest."""
+        """Fit centres and codebooks on most of the sample, and choose the margin of probing on the rest."""
         random = np.random.default_rng(0)
         held_out, training = np.split(sample.astype(np.float32), [len(sample) // 8])
         centres = _kmeans(training, lists, random)
-        residuals = _subvectors(training - centres[_nearest(training, centres)[:, 0]])
+        residuals = _subvectors(training - centres[_nearest(training, centres)])
         codebooks = np.stack([_kmeans(subspace, CODEWORDS, random) for subspace in residuals])
-        return cls(centres, codebooks, _sufficient_probes(held_out, centres, threshold, recall, random))
+        return cls(centres, codebooks, _sufficient_margin(held_out, training, centres, threshold, recall, random))
 
     def encode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per vector: the lists to probe, its own first; its code; and how far the coded vector is from it."""
+        """Per vector: its list, its code, and how far the coded vector is from it."""
         vectors = vectors.astype(np.float32)
-        probed = _nearest(vectors, self.centres, self.probes)
-        residuals = _subvectors(vectors - self.centres[probed[:, 0]])
-        codes = np.stack([_nearest(subspace, book)[:, 0] for subspace, book in zip(residuals, self.codebooks)])
+        lists = _nearest(vectors, self.centres)
+        residuals = _subvectors(vectors - self.centres[lists])
+        codes = np.stack([_nearest(subspace, book) for subspace, book in zip(residuals, self.codebooks)])
         lost = residuals - np.take_along_axis(self.codebooks, codes[:, :, None], axis=1)
-        return probed, codes.T.astype(np.uint8, order="C"), np.sqrt((lost**2).sum(axis=(0, 2)))
+        return lists, codes.T.astype(np.uint8, order="C"), np.sqrt((lost**2).sum(axis=(0, 2)))
+
+    def probes(self, vectors: np.ndarray) -> np.ndarray:
+        """Whether each vector (row) probes each list (column). It always probes its own."""
+        return _detours(vectors.astype(np.float32), self.centres) <= self.margin + ROUNDING
 
     def estimate(self, lists: np.ndarray, codes: np.ndarray, exact: np.ndarray) -> np.ndarray:
         """Asymmetric inner products of coded vectors (rows) with ``exact`` ones (columns), by table lookup."""
@@ -57,23 +66,38 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _sufficient_probes(
-    vectors: np.ndarray, centres: np.ndarray, threshold: float, recall: float, random: np.random.Generator
-) -> int:
-    """The fewest probes with which this share of the hardest pairs, those right at the threshold, meet.
+def _sufficient_margin(
+    vectors: np.ndarray,
+    others: np.ndarray,
+    centres: np.ndarray,
+    threshold: float,
+    recall: float,
+    random: np.random.Generator,
+) -> float:
+    """The smallest margin at which this share of hard pairs meet, that is, one probes the list of the other.
 
-    A pair meets if either vector probes the list of the other.
+    It has to hold for two kinds of pair: each vector with its furthest true partner among the others, found by brute
+    force, and each vector with one right at the threshold, in a direction in which the data varies.
     """
     if not len(vectors) or vectors.shape[1] == 1 or recall >= 1:
-        return len(centres)
-    vectors, needed = np.resize(vectors, (max(len(vectors), 2 * BLOCK_ROWS), vectors.shape[1])), []
-    for block in _blocks(vectors):
-        noise = random.standard_normal(block.shape)
-        sideways = unit_rows(noise - (noise * block).sum(axis=1, keepdims=True) * block)
-        partners = threshold * block + sqrt(1 - threshold**2) * sideways
-        first, second = (_nearest(side, centres, len(centres)) for side in (block, partners))
-        needed.append(1 + np.minimum((first == second[:, :1]).argmax(axis=1), (second == first[:, :1]).argmax(axis=1)))
-    return int(np.quantile(np.concatenate(needed), recall, method="higher"))
+        return np.inf
+
+    def needed(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        ours, theirs, rows = _detours(first, centres), _detours(second, centres), np.arange(len(first))
+        return np.minimum(ours[rows, theirs.argmin(axis=1)], theirs[rows, ours.argmin(axis=1)])
+
+    true_pairs, made_pairs = [[0.0]], []
+    for block in np.array_split(vectors, ceil(8 * len(vectors) / BLOCK_ROWS)):
+        cosines = block @ others.T
+        cosines[cosines < threshold] = np.inf
+        linked = np.isfinite(cosines.min(axis=1))
+        true_pairs.append(needed(block[linked], others[cosines.argmin(axis=1)[linked]]))
+    for block in _blocks(np.resize(vectors, (max(len(vectors), 2 * BLOCK_ROWS), vectors.shape[1]))):
+        start, end = others[random.integers(len(others), size=(2, len(block)))]
+        direction = end - start + ROUNDING * random.standard_normal(block.shape)
+        sideways = unit_rows(direction - (direction * block).sum(axis=1, keepdims=True) * block)
+        made_pairs.append(needed(block, threshold * block + sqrt(1 - threshold**2) * sideways))
+    return max(np.quantile(np.concatenate(pairs), recall, method="higher").item() for pairs in (true_pairs, made_pairs))
 
 
 def _subvectors(vectors: np.ndarray) -> np.ndarray:
@@ -86,19 +110,24 @@ def _blocks(vectors: np.ndarray) -> list[np.ndarray]:
     return np.array_split(vectors, ceil(len(vectors) / BLOCK_ROWS))
 
 
-def _nearest(vectors: np.ndarray, centres: np.ndarray, count: int = 1) -> np.ndarray:
-    """The ``count`` nearest centres of each vector, the nearest first."""
-    half_squares, found = (centres**2).sum(axis=1) / 2, []
-    for block in _blocks(vectors):
-        distances = half_squares - block @ centres.T
-        found.append(distances.argmin(axis=1)[:, None] if count == 1 else distances.argsort(axis=1)[:, :count].copy())
-    return np.concatenate(found)
+def _distances(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Halved squared distances, but for a term that is the same for all centres."""
+    return (centres**2).sum(axis=1) / 2 - vectors @ centres.T
+
+
+def _detours(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    distances = _distances(vectors, centres)
+    return distances - distances.min(axis=1, keepdims=True)
+
+
+def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return np.concatenate([_distances(block, centres).argmin(axis=1) for block in _blocks(vectors)])
 
 
 def _kmeans(vectors: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
     centres, error = vectors[random.permutation(len(vectors))[:count]], np.inf
     while True:
-        nearest = _nearest(vectors, centres)[:, 0]
+        nearest = _nearest(vectors, centres)
         previous, error = error, ((vectors - centres[nearest]) ** 2).sum()
         if error >= (1 - TOLERANCE) * previous:
             return centres
