@@ -6,7 +6,7 @@ length, so a language does not win merely by having more labelled text.
 """
 
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from undertone.llm.automata import SuffixAutomaton
 from undertone.llm.batches import buffers_of, with_summary_columns
 from undertone.llm.columns import named, text_or_empty
-from undertone.operators.ranking import top_rows
+from undertone.sources.scratch import materialize
 from undertone.sources.tables import small_table
 
 UNDETERMINED = "und"
@@ -26,6 +26,9 @@ LETTER = r"\p{L}"
 PASSAGE_CHARS = 256
 PASSAGES = 400
 
+# Drawn beyond what is asked for, so that chance does not leave even a tiny sample empty.
+SPARE_DRAWS = 30
+
 # More distinct labels than this cannot be languages, and are refused.
 MOST_LANGUAGES = 500
 
@@ -72,21 +75,14 @@ def fit_languages(
     per language, drawn by hash. Copies of a text therefore count once, and row order does not matter.
     """
     rows = labelled.select(named(lang).cast("string").alias("lang"), text_or_empty(text).alias("text"))
-    rows = rows.where(F.isnotnull("lang") & F.col("text").rlike(LETTER)).withColumn("draw", F.xxhash64("text"))
-    drawn = top_rows(rows.select("lang", "draw").distinct(), ["lang"], ["draw"], passages)
-    last_draws = drawn.groupBy("lang").agg(F.max("draw")).take(MOST_LANGUAGES + 1)
-    if len(last_draws) > MOST_LANGUAGES:
-        raise ValueError(f"{lang} has more than {MOST_LANGUAGES} distinct values")
-
-    last_draws = F.broadcast(small_table(labelled.sparkSession, last_draws, "lang string, last_draw bigint"))
-    passage = F.explode(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PASSAGE_CHARS}}}"), 0)).alias("passage")
-    cut = rows.join(last_draws, "lang").where("draw <= last_draw").select("lang", passage)
-    worded = cut.where(F.col("passage").rlike(LETTER)).distinct()
-    sample = top_rows(worded, ["lang"], [F.xxhash64("passage"), "passage"], passages).select("lang", "passage")
+    texts = _thinned(rows.where(F.isnotnull("lang") & F.col("text").rlike(LETTER)), passages)
+    passage = F.explode(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PASSAGE_CHARS}}}"), 0)).alias("text")
+    cut = materialize(texts.select("lang", passage).where(F.col("text").rlike(LETTER)).distinct())
+    sample = _thinned(cut, 2 * passages).select("lang", "draw", "text")
 
     automata = {}
     for language, own in groupby(sorted(sample.collect()), key=lambda row: row.lang):
-        reference, _ = _letters(pa.array([row.passage for row in own]), PASSAGE_BREAK)
+        reference, _ = _letters(pa.array([row.text for row in islice(own, passages)]), PASSAGE_BREAK)
         automata[language] = SuffixAutomaton(reference.tobytes())
     return LanguageModel(automata)
 
@@ -107,6 +103,19 @@ def is_identified(min_score: float = 0.5) -> Column:
     return (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
 
 
+def _thinned(rows: DataFrame, size: int) -> DataFrame:
+    """The rows of about ``size`` distinct texts per language: those whose hash, as a ``draw`` from 0 to 1, is lowest.
+
+    Only a small sketch per task and language is shuffled, so no language's rows ever meet in one place.
+    """
+    counts = rows.groupBy("lang").agg(F.approx_count_distinct("text")).take(MOST_LANGUAGES + 1)
+    if len(counts) > MOST_LANGUAGES:
+        raise ValueError(f"there are more than {MOST_LANGUAGES} distinct language labels")
+    counts = F.broadcast(small_table(rows.sparkSession, counts, "lang string, texts bigint"))
+    drawn = rows.join(counts, "lang").withColumn("draw", F.xxhash64("text", F.lit(size)) / 2.0**64 + 0.5)
+    return drawn.where(F.col("draw") * F.col("texts") <= size + SPARE_DRAWS)
+
+
 def _letters(texts: pa.Array, text_break: int) -> tuple[np.ndarray, np.ndarray]:
     """Each text as a break and then its lower-cased words between single spaces, and the place of each break."""
     data, offsets = buffers_of(pc.utf8_lower(texts))
