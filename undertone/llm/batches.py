@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from undertone.llm.columns import other_columns
 
 # Working arrays take about ten times the size of a slice.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 def with_computed_columns(
@@ -36,6 +36,7 @@ def with_computed_columns(
                 *kept, values = batch.slice(start, stop - start).columns
                 computed = [pa.array(column, kind) for column, kind in zip(compute(values), types, strict=True)]
                 yield pa.record_batch(kept + computed, names)
+            _return_memory()
 
     return numbered.mapInArrow(extend, result).toDF(*carried.columns[:-1], *added.names)
 
@@ -56,6 +57,7 @@ def with_summary_columns(
         for start, stop in slice_bounds(values):
             columns = [pa.array(data, field.type) for data, field in zip(summarize(values[start:stop]), fields)]
             parts.append(pa.StructArray.from_arrays(columns, fields=fields))
+        _return_memory()
         return pa.concat_arrays(parts)
 
     packed = added.names[0]
@@ -86,3 +88,8 @@ def binary_array(items: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+
+
+def _return_memory() -> None:
+    """Workers outlive their tasks, and Arrow would otherwise hold on to the most that each ever needed."""
+    pa.default_memory_pool().release_unused()
