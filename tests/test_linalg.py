@@ -126,10 +126,9 @@ def test_a_fit_survives_the_loss_of_its_cached_blocks_and_panels(spark, monkeypa
 
 def test_stored_panels_are_not_shuffled_again(spark):
     with truncated_svd(spark.createDataFrame(entries_of(sparse_matrix(300, 100))), 6) as svd:
-        tree = plan_of(svd.document_vectors).split("\n\n")[0]
-    joins, caches, exchanges = (tree.count(node) for node in ("ShuffledHashJoin", "InMemoryRelation", "Exchange"))
-    # Each cached table shows the exchange that filled it; the only other one brings the latest image.
-    assert joins == 5 and exchanges - caches == 1
+        tree = plan_of(svd.term_vectors).split("\n\n")[0]
+    # Each cached table shows the exchange that filled it; the only other one brings the result to the blocks.
+    assert (tree.count("InMemoryRelation"), tree.count("Exchange")) == (2, 3)
 
 
 def test_loose_and_warm_started_fits_give_the_same_numbers_under_any_limits(spark, configure, monkeypatch):

@@ -27,19 +27,20 @@ SWEEP_SETTINGS = {
 class BlockedMatrices:
     """The ``(group, row, column, weight)`` table ``entries``: one matrix for each ``group``, numbered from 0.
 
-    Matrix ``g`` has ``slots[g]`` slots, and every slot is a partition. By a hash of its key, each row is dealt to
-    the *block* in one of them, and each column to the *shard* in one. Keys may be of any sortable type and need
-    not be dense. A block depends only on its entries, so one that is lost with an executor is rebuilt identically.
+    By a hash of its key, each row of matrix ``g`` is dealt to one of ``blocks[g]`` blocks, and each column to one
+    of ``shards[g]`` shards. A *slot* is a partition with at most one of each. Keys may be of any sortable type.
+    A block depends only on its entries, so one that is lost with an executor is rebuilt identically.
     """
 
-    def __init__(self, entries: DataFrame, slots: Sequence[int]):
-        self.spark, self._slots, self.slot_count = entries.sparkSession, list(slots), sum(slots)
+    def __init__(self, entries: DataFrame, blocks: Sequence[int], shards: Sequence[int]):
+        self.spark = entries.sparkSession
+        *self._first_slots, self.slot_count = accumulate(map(max, blocks, shards), initial=0)
         self.row_type, self.column_type = type_of(entries, "row"), type_of(entries, "column")
         schema = (
             f"slot int, group int, row_keys array<{self.row_type}>, column_keys array<{self.column_type}>, "
             "shards array<int>, by_row binary, by_column binary"
         )
-        dealt = entries.withColumns({"slot": self._slot_of("row"), "shard": self._slot_of("column")})
+        dealt = entries.withColumns({"slot": self._slot_of("row", blocks), "shard": self._slot_of("column", shards)})
         self._sweeping = self.spark.newSession()
         for name, value in SWEEP_SETTINGS.items():
             self._sweeping.conf.set(name, value)
@@ -52,17 +53,17 @@ class BlockedMatrices:
         return rows.toDF(*rows.columns).repartitionById(self.slot_count, "slot")
 
     def save(self, rows: DataFrame) -> ScratchTable:
-        """Write rows to shared storage, to be read by the jobs of the sweeps."""
-        return ScratchTable(rows, spark=self._sweeping)
+        """Write rows to shared storage, with a folder per slot, to be read by the jobs of the sweeps."""
+        return ScratchTable(rows, ("slot",), self._sweeping)
 
     def column_uses(self) -> DataFrame:
         """``(group, block, slot, column)``: the columns that each block uses, with the slot of their shard."""
         used = F.inline(F.arrays_zip("shards", "column_keys")).alias("slot", "column")
         return self._packed.select("group", F.col("slot").alias("block"), used)
 
-    def _slot_of(self, key: str) -> Column:
-        firsts, counts = F.lit([*accumulate(self._slots, initial=0)]), F.lit(self._slots)
-        return (F.get(firsts, "group") + F.pmod(F.xxhash64(key), F.get(counts, "group"))).cast("int")
+    def _slot_of(self, key: str, counts: Sequence[int]) -> Column:
+        first, count = (F.get(F.lit(list(numbers)), "group") for numbers in (self._first_slots, counts))
+        return (first + F.pmod(F.xxhash64(key), count)).cast("int")
 
 
 def unpack_block(packed: pa.Table) -> Block:

@@ -4,9 +4,9 @@ A panel is a tall, narrow matrix with one row for each column of a sparse matrix
 its rows of a new panel from the panels so far and sends them to the blocks that use them. The blocks multiply,
 and the shards add up what comes back, which is the panel's *image*.
 
-Each panel is written to shared storage once and then stays cached in its shard's partition, so a sweep shuffles
-only the newest panel and its image. Only small sums over all rows, such as inner products, reach the caller.
-Several matrices, told apart by ``group``, share the same jobs.
+Each panel is written to shared storage once, with a folder per shard, from which that shard's tasks read it. So a
+sweep shuffles only the newest panel and its image, and a lost executor loses nothing. Only small sums over all rows,
+such as inner products, reach the caller. Several matrices, told apart by ``group``, share the same jobs.
 """
 
 import math
@@ -16,6 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +25,7 @@ from undertone.linalg.arrays import from_bytes, places_of, to_bytes, to_matrix,
 from undertone.linalg.matrix import BlockedMatrices, one_list, unpack_block
 from undertone.linalg.products import FAN_IN, VALUES_PER_ENTRY, block_count
 from undertone.linalg.sparse import Block
+from undertone.sources.files import FileSystem, open_folder
 from undertone.sources.scratch import ScratchTable
 
 # From a group's panels and the latest image, the rows of something new. It must treat every row on its own.
@@ -32,7 +34,7 @@ Step = Callable[[int, list[np.ndarray]], list[np.ndarray]]
 Measure = Callable[[list[np.ndarray]], np.ndarray]
 Kernel = Callable[[Block, np.ndarray], np.ndarray]
 
-SHARD_BYTES = 64 << 20
+SHARD_BYTES = 16 << 20
 
 MESSAGES = "slot int, sender int, values binary"
 SWEPT = "slot int, group int, panel binary, image binary, measured binary"
@@ -52,9 +54,9 @@ class Panels:
         first = start(uses.drop("block").distinct())
         sides = matrices.to_slots(uses).groupBy("slot").cogroup(matrices.to_slots(first).groupBy("slot"))
         schema = f"slot int, group int, keys array<{matrices.column_type}>, routes binary, image binary"
-        self._latest = matrices.save(sides.applyInArrow(_new_shard, schema)).rows
-        self._shards = self._joined = matrices.to_slots(self._latest.drop("image")).persist()
-        self._stored: list[tuple[ScratchTable, DataFrame]] = []
+        self._first = matrices.save(sides.applyInArrow(_new_shard, schema))
+        self._shards = matrices.to_slots(self._first.rows.drop("image")).persist()
+        self._stored: list[ScratchTable] = []
 
     def sweep(self, step: Step, kernel: Kernel, measure: Measure, replace: bool = False) -> dict[int, np.ndarray]:
         """Store the panels of ``step`` side by side as one, and take the image of the last of them.
@@ -62,9 +64,10 @@ class Panels:
         The image is the sum of ``kernel(block, panel)`` over all blocks. With ``replace``, the earlier panels are
         given up. Returns each group's ``measure`` of the new state.
         """
+        read = self._reader()
 
         def finish(shard: pa.Table, products: pa.Table) -> pa.Table:
-            panels = _panels_in(shard)
+            panels = read(shard)
             added = step(shard["group"][0].as_py(), panels)
             panel, image = np.hstack(added), np.zeros(added[-1].shape)
             for (_, rows), values in zip(_routes(shard), _received(products), strict=True):
@@ -78,15 +81,13 @@ class Panels:
             product = kernel(unpack_block(packed), panel)
             return pa.table(_messages(packed["slot"][0], _rows_by_value(_shards_of(packed)), product))
 
-        state, blocks = self._state(), self._matrices.blocks.drop("row_keys")
-        products = self._matrices.to_slots(self._with_blocks(state, step, blocks, multiply, MESSAGES))
-        sides = state.groupBy("slot").cogroup(products.groupBy("slot"))
+        blocks = self._matrices.blocks.drop("row_keys")
+        products = self._matrices.to_slots(self._with_blocks(step, blocks, multiply, MESSAGES))
+        sides = self._shards.drop("keys").groupBy("slot").cogroup(products.groupBy("slot"))
         table = self._matrices.save(sides.applyInArrow(finish, SWEPT))
         if replace:
             self._give_up_panels()
-        panel = table.rows.select("slot", F.col("panel").alias(f"panel_{len(self._stored)}"))
-        self._stored.append((table, self._matrices.to_slots(panel).persist()))
-        self._joined, self._latest = _side_by_side(self._joined, self._stored[-1][1]), table.rows
+        self._stored.append(table)
         return self._totals(table.rows)
 
     def total(self, step: Step, measure: Measure) -> dict[int, np.ndarray]:
@@ -95,13 +96,12 @@ class Panels:
         def measured(shard: pa.RecordBatch, panels: list[np.ndarray]) -> pa.RecordBatch:
             return shard.select(["slot", "group"]).append_column("measured", [to_bytes(measure(panels))])
 
-        return self._totals(_per_shard(self._state(), step, measured, "slot int, group int, measured binary"))
+        return self._totals(self._per_shard(step, measured, "slot int, group int, measured binary"))
 
     def column_vectors(self, step: Step) -> DataFrame:
         """The last panel of ``step`` as a ``(group, key, vector)`` table."""
         schema = f"group int, key {self._matrices.column_type}, vector array<double>"
-        state = self._state(without="routes")
-        return _per_shard(state, step, lambda shard, panels: _keyed(shard, "keys", panels[-1]), schema)
+        return self._per_shard(step, lambda shard, panels: _keyed(shard, "keys", panels[-1]), schema, "keys")
 
     def row_vectors(self, step: Step, kernel: Kernel) -> DataFrame:
         """``kernel(block, last panel of step)``, a row per row of the matrix, as a ``(group, key, vector)`` table."""
@@ -110,26 +110,33 @@ class Panels:
             return pa.table(_keyed(packed, "row_keys", kernel(unpack_block(packed), panel)))
 
         schema = f"group int, key {self._matrices.row_type}, vector array<double>"
-        return self._with_blocks(self._state(), step, self._matrices.blocks, multiply, schema)
+        return self._with_blocks(step, self._matrices.blocks, multiply, schema)
 
     def release(self) -> None:
         self._give_up_panels()
         self._shards.unpersist()
 
     def _give_up_panels(self) -> None:
-        self._joined = self._shards
         while self._stored:
-            table, cached = self._stored.pop()
-            cached.unpersist()
-            table.discard()
+            self._stored.pop().discard()
 
-    def _state(self, without: str = "keys") -> DataFrame:
-        """A row per shard: ``slot``, ``group``, either ``keys`` or ``routes``, the panels and the image."""
-        return _side_by_side(self._joined, self._matrices.to_slots(self._latest.select("slot", "image"))).drop(without)
+    def _reader(self) -> Callable[[pa.RecordBatch | pa.Table], list[np.ndarray]]:
+        """A function for tasks that gives a shard's rows of the panels so far, and of the latest image."""
+        parts = [*((table, "panel") for table in self._stored), ([self._first, *self._stored][-1], "image")]
+        storage = FileSystem(self._matrices.spark, self._first.path)
+        locations = [(storage.qualified(table.path), column) for table, column in parts]
+        return lambda shard: [_read_part(*location, shard["slot"][0].as_py()) for location in locations]
 
-    def _with_blocks(
-        self, state: DataFrame, step: Step, blocks: DataFrame, work: Callable[..., pa.Table], schema: str
-    ) -> DataFrame:
+    def _per_shard(self, step: Step, emit: Callable[..., pa.RecordBatch], schema: str, *columns: str) -> DataFrame:
+        read = self._reader()
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for shard in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+                yield emit(shard, step(shard["group"][0].as_py(), read(shard)))
+
+        return self._shards.select("slot", "group", *columns).mapInArrow(run, schema)
+
+    def _with_blocks(self, step: Step, blocks: DataFrame, work: Callable[..., pa.Table], schema: str) -> DataFrame:
         """Run ``work`` on every block together with its rows of the last panel of ``step``."""
 
         def send(shard: pa.RecordBatch, panels: list[np.ndarray]) -> pa.RecordBatch:
@@ -141,7 +148,7 @@ class Panels:
             panel[np.argsort(_shards_of(packed), kind="stable")] = arrived
             return work(packed, panel)
 
-        sent = self._matrices.to_slots(_per_shard(state, step, send, MESSAGES))
+        sent = self._matrices.to_slots(self._per_shard(step, send, MESSAGES, "routes"))
         return blocks.drop("column_keys").groupBy("slot").cogroup(sent.groupBy("slot")).applyInArrow(run, schema)
 
     def _totals(self, shards: DataFrame) -> dict[int, np.ndarray]:
@@ -177,12 +184,10 @@ def open_panels(
     from the panels must be written before the block ends.
     """
     spark, load = entries.sparkSession, max(1, width // VALUES_PER_ENTRY // 4)
-    slots = [
-        max(block_count(spark, size.entries * load), math.ceil(8 * size.columns * capacity / SHARD_BYTES))
-        for size in sizes
-    ]
+    blocks = [block_count(spark, size.entries * load) for size in sizes]
+    shards = [max(2, math.ceil(8 * size.columns * capacity / SHARD_BYTES)) for size in sizes]
     with ExitStack() as cleanup:
-        matrices = BlockedMatrices(entries, slots)
+        matrices = BlockedMatrices(entries, blocks, shards)
         cleanup.callback(matrices.blocks.unpersist)
         panels = Panels(matrices, start, measure_bytes=16 * width * capacity)
         cleanup.callback(panels.release)
@@ -198,20 +203,10 @@ def _new_shard(uses: pa.Table, first: pa.Table) -> pa.Table:
     return pa.table({"slot": first["slot"][:1], "group": first["group"][:1]} | packed)
 
 
-def _side_by_side(shards: DataFrame, more: DataFrame) -> DataFrame:
-    return shards.join(more.hint("shuffle_hash"), "slot")
-
-
-def _per_shard(state: DataFrame, step: Step, emit: Callable[..., pa.RecordBatch], schema: str) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
-            yield emit(shard, step(shard["group"][0].as_py(), _panels_in(shard)))
-
-    return state.mapInArrow(run, schema)
-
-
-def _panels_in(shard: pa.RecordBatch | pa.Table) -> list[np.ndarray]:
-    return [from_bytes(column[0].as_buffer()) for column in shard.columns[3:]]
+def _read_part(location: str, column: str, slot: int) -> np.ndarray:
+    files, folder = open_folder(location)
+    part = pq.read_table(f"{folder}/slot={slot}", columns=[column], filesystem=files, use_threads=False)
+    return from_bytes(part[column][0].as_buffer())
 
 
 def _routes(shard: pa.RecordBatch | pa.Table) -> list[tuple[int, np.ndarray]]:
