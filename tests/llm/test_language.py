@@ -1,3 +1,4 @@
+import random
 from zlib import crc32
 
 import numpy as np
@@ -62,6 +63,28 @@ def test_a_tie_goes_to_the_first_language_and_no_labels_give_no_language(spark):
         assert_rows(identify_languages(labelled, model).select("lang_pred", "score"), [expected] * 2)
 
 
+def test_a_foreign_footer_in_the_labelled_text_does_not_claim_documents_that_share_it(spark):
+    def shuffled_words(language: str, seed: int, words: int) -> str:
+        known = dict(SENTENCES)[language].replace(".", "").split()
+        return " ".join(random.Random(seed).choices(known, k=words))
+
+    footer = shuffled_words("en", 1000, 30)
+    labelled = [("en", shuffled_words("en", seed, 8)) for seed in range(40)]
+    labelled += [("de", f"{shuffled_words('de', seed, 8)}\n{footer}") for seed in range(40)]
+    cases = [(f"the garden\n{footer}", "en"), (shuffled_words("de", 2000, 5), "de")]
+    documents = small_table(spark, [case[:1] for case in cases], "text string")
+    identified = identify_languages(documents, fit_languages(small_table(spark, labelled, LABELLED)))
+    assert_rows(identified.select("text", "lang_pred"), cases)
+
+
+def test_a_mixed_document_goes_to_the_language_of_most_of_it(spark):
+    english, greek = (dict(SENTENCES)[language] + " " for language in ("en", "el"))
+    cases = [(english * 5 + greek * 9 + english * 5, "en"), (english * 2 + greek * 9 + english * 2, "el")]
+    documents = small_table(spark, [case[:1] for case in cases], "text string")
+    identified = identify_languages(documents, fit_languages(small_table(spark, SENTENCES, LABELLED)))
+    assert_rows(identified.where(is_identified()).select("text", "lang_pred"), cases)
+
+
 def test_a_prediction_does_not_depend_on_neighbouring_rows(spark, corpus):
     model = queries.language_model(spark, corpus)
     documents = small_table(spark, enumerate(ODD_TEXTS), "doc_id int, text string")

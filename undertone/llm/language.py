@@ -2,11 +2,13 @@
 
 Each language has a suffix automaton of some labelled text. A document is cut into the longest phrases that occur
 in that text; the closer the language, the fewer phrases it needs. A phrase costs the logarithm of the reference's
-length, so a language does not win merely by having more labelled text.
+length, so a language does not win merely by having more labelled text. Phrases are counted per stretch of text, and
+no stretch can count more than so much against a language, so a mixed document goes to the language of most of it.
 """
 
+import re
 from dataclasses import dataclass
-from itertools import groupby, islice
+from itertools import chain, compress, groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,15 +31,28 @@ PASSAGES = 400
 # Drawn beyond what is asked for, so that chance does not leave even a tiny sample empty.
 SPARE_DRAWS = 30
 
+SENTENCE_BREAK = re.compile(r"(?<=[.!?])\s+|\n")
+
+# A labelled sentence is in another language if that one needs less than this share of the phrases.
+STRAY_SHARE = 0.75
+
 # More distinct labels than this cannot be languages, and are refused.
 MOST_LANGUAGES = 500
 
 # Text that needs this many phrases per byte matches little but single letters: it is in no known language.
 FOREIGN_PHRASE_RATE = 0.6
 
+# Within a stretch of this many bytes, a language is charged at most so many phrases per character more than the best.
+# Otherwise a short quotation with letters that the main language lacks would outweigh all the rest.
+STRETCH_BYTES = 64
+MOST_EXTRA_PHRASES = 0.2
+
 # Two bytes that UTF-8 never uses keep phrases from running from one text, or one passage, into the next.
 TEXT_BREAK, PASSAGE_BREAK = 0xFF, 0xFE
 
+# The upper two bits of a byte that does not begin a character.
+CONTINUATION = 0x80
+
 # ASCII digits, punctuation and white space say little about a language and are all read as a space.
 READ_AS = np.array([byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256)], np.uint8)
 
@@ -53,9 +68,13 @@ class LanguageModel:
             return np.full(len(texts), UNDETERMINED), nothing, np.ma.masked_all(len(texts))
         letters, starts = _letters(texts, TEXT_BREAK)
         sizes = np.diff(starts, append=len(letters)) - 1
-        phrases = np.array([_phrase_counts(automaton, letters, starts) for automaton in self.automata.values()])
+        stretches, firsts = _stretches(starts, sizes)
+        phrases = np.array([_phrase_counts(automaton, letters, stretches) for automaton in self.automata.values()])
         phrase_bits = np.log2([[automaton.length] for automaton in self.automata.values()])
-        normalised = phrases * (phrase_bits / phrase_bits.max())
+        phrases = phrases * (phrase_bits / phrase_bits.max())
+        characters = _counts_from(stretches, (letters & 0xC0) != CONTINUATION)
+        ceiling = phrases.min(axis=0) + MOST_EXTRA_PHRASES * characters
+        normalised = np.add.reduceat(np.minimum(phrases, ceiling), firsts, axis=1)
 
         fewest = normalised.min(axis=0)
         rivals = np.vstack([normalised, FOREIGN_PHRASE_RATE * sizes])
@@ -72,7 +91,8 @@ def fit_languages(
     """Learn every non-null ``lang`` that has a text with a letter.
 
     The model is fitted on a bounded sample: at most ``passages`` distinct passages of ``PASSAGE_CHARS`` characters
-    per language, drawn by hash. Copies of a text therefore count once, and row order does not matter.
+    per language, drawn by hash. Copies of a text therefore count once, and row order does not matter. Sentences
+    that are clearly in another of the languages, such as quotations, footers and mislabelled text, are not learned.
     """
     rows = labelled.select(named(lang).cast("string").alias("lang"), text_or_empty(text).alias("text"))
     texts = _thinned(rows.where(F.isnotnull("lang") & F.col("text").rlike(LETTER)), passages)
@@ -80,11 +100,11 @@ def fit_languages(
     cut = materialize(texts.select("lang", passage).where(F.col("text").rlike(LETTER)).distinct())
     sample = _thinned(cut, 2 * passages).select("lang", "draw", "text")
 
-    automata = {}
+    sentences = {}
     for language, own in groupby(sorted(sample.collect()), key=lambda row: row.lang):
-        reference, _ = _letters(pa.array([row.text for row in islice(own, passages)]), PASSAGE_BREAK)
-        automata[language] = SuffixAutomaton(reference.tobytes())
-    return LanguageModel(automata)
+        found = chain.from_iterable(SENTENCE_BREAK.split(row.text) for row in islice(own, passages))
+        sentences[language] = list(dict.fromkeys(filter(None, found)))
+    return LanguageModel({language: _automaton(own) for language, own in _without_strays(sentences).items()})
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
@@ -116,6 +136,38 @@ def _thinned(rows: DataFrame, size: int) -> DataFrame:
     return drawn.where(F.col("draw") * F.col("texts") <= size + SPARE_DRAWS)
 
 
+def _without_strays(sentences: dict[str, list[str]]) -> dict[str, list[str]]:
+    """Parse each half of the sample against the other half, and leave out what another language parses far better.
+
+    A reference matches its own sentences in one phrase. An English footer in the Spanish reference would therefore
+    make short English documents with that footer Spanish. A language that would lose half of its sentences or more
+    has too little text to be judged, or a close relative, and keeps them all.
+    """
+    halves = [(own[: len(own) // 2], own[len(own) // 2 :]) for own in sentences.values()]
+    native = [[] for _ in halves]
+    for judged, known in [(0, 1), (1, 0)]:
+        labels = np.repeat(np.arange(len(halves)), [len(pair[judged]) for pair in halves])
+        if not labels.size:
+            continue
+        letters, starts = _letters(pa.array([text for pair in halves for text in pair[judged]]), TEXT_BREAK)
+        as_labelled, fewest = np.zeros(len(labels)), np.full(len(labels), np.inf)
+        for label, pair in enumerate(halves):
+            if pair[known]:
+                automaton = _automaton(pair[known])
+                bits = _phrase_counts(automaton, letters, starts) * np.log2(automaton.length)
+                as_labelled, fewest = np.where(labels == label, bits, as_labelled), np.minimum(fewest, bits)
+        for label, verdicts in enumerate(native):
+            verdicts.extend((fewest >= STRAY_SHARE * as_labelled)[labels == label])
+    return {
+        language: list(compress(own, verdicts)) if 2 * sum(verdicts) > len(own) else own
+        for (language, own), verdicts in zip(sentences.items(), native)
+    }
+
+
+def _automaton(sentences: list[str]) -> SuffixAutomaton:
+    return SuffixAutomaton(_letters(pa.array(sentences), PASSAGE_BREAK)[0].tobytes())
+
+
 def _letters(texts: pa.Array, text_break: int) -> tuple[np.ndarray, np.ndarray]:
     """Each text as a break and then its lower-cased words between single spaces, and the place of each break."""
     data, offsets = buffers_of(pc.utf8_lower(texts))
@@ -126,6 +178,16 @@ def _letters(texts: pa.Array, text_break: int) -> tuple[np.ndarray, np.ndarray]:
     return letters, np.flatnonzero(letters == text_break)
 
 
+def _stretches(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the stretches of all texts start, and the number of each text's first one. Every text has one or more."""
+    counts = np.maximum(sizes // STRETCH_BYTES, 1)
+    firsts = np.cumsum(counts) - counts
+    return np.repeat(starts - firsts * STRETCH_BYTES, counts) + np.arange(counts.sum()) * STRETCH_BYTES, firsts
+
+
 def _phrase_counts(automaton: SuffixAutomaton, letters: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    phrases = np.flatnonzero(automaton.phrase_starts(letters))
-    return np.diff(np.searchsorted(phrases, starts), append=len(phrases)) - 1
+    return _counts_from(starts, automaton.phrase_starts(letters) & (letters != TEXT_BREAK))
+
+
+def _counts_from(starts: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    return np.add.reduceat(marks, starts, dtype=np.int32)
