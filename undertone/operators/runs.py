@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from undertone.operators.evaluation import CUTOFFS, GroundTruth, mean_metrics, query_metrics, within_r
+from undertone.operators.joins import lookup_join
 from undertone.operators.ranking import dense_ids, number_rows, top_rows
 from undertone.sources.scratch import materialize
 
@@ -51,7 +52,8 @@ def compare_runs(hits: DataFrame, truth: GroundTruth) -> DataFrame:
     marked = within_r(truth.mark(rank_runs(hits, truth.deepest)))
     precisions = query_metrics(marked, ["run_name"], cutoffs=())
     sides = F.explode(F.create_map("run_a", F.lit(1), "run_b", F.lit(-1))).alias("run_name", "sign")
-    signed = _run_pairs(hits).select("*", sides).join(precisions, "run_name", "left")
+    pairs = materialize(_run_pairs(hits))
+    signed = lookup_join(precisions, pairs.select("*", sides), "run_name").unionByName(pairs, allowMissingColumns=True)
     differences = signed.groupBy("run_a", "run_b", "query_id").agg(F.sum(F.col("sign") * F.col("ap")).alias("d"))
 
     d, n = F.col("d"), truth.size
