@@ -45,6 +45,13 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+def rows_scanned(frame: DataFrame) -> int:
+    """How many rows the Parquet reader decodes for a plan of one scan and no shuffle."""
+    frame.collect()
+    scan = frame._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def files_under(folder: Path) -> dict[Path, int]:
     return {file: file.stat().st_mtime_ns for file in Path(folder).rglob("*") if file.is_file()}
 

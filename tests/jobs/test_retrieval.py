@@ -175,4 +175,4 @@ def test_cells_are_made_once_and_kept_with_the_model(spark, folder):
 
 
 def test_the_terms_of_all_standing_queries_reach_the_scan_of_the_postings(spark, folder):
-    assert "In(term, [" in plan_of(retrieval.keyword_search(spark, folder))
+    assert "In(bucket, [" in plan_of(retrieval.keyword_search(spark, folder))

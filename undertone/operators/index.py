@@ -16,6 +16,9 @@ from undertone.operators.ranking import dense_ids, number_rows
 from undertone.sources.store import Store, Version
 from undertone.sources.tables import spread
 
+# For searching, terms are dealt to this many buckets. It bounds the filter that any set of terms becomes.
+TERM_BUCKETS = 1 << 16
+
 
 @dataclass(frozen=True)
 class Index:
@@ -23,8 +26,8 @@ class Index:
 
     Its ``entries`` table has a row per posting, and a row without a term per document, so that
     documents without terms are on record too. Each file covers some documents and is sorted by term.
-    Building it therefore needs no shuffle, no posting list is ever in one place, and a search for a few
-    terms still skips most pages.
+    Building it therefore needs no shuffle, no posting list is ever in one place, and an update finds a
+    document's old entries in one file.
     """
 
     saved: Version
@@ -68,6 +71,23 @@ class Index:
         """``(term, df, occurrences)``."""
         return self.saved.read("terms")
 
+    def postings_of(self, terms: DataFrame) -> DataFrame:
+        """The postings of every ``term`` in a table, and of the few terms that share a bucket with one.
+
+        They come from a copy in order of buckets, which is saved with this version on first use. However many
+        terms there are, the scan skips the row groups of all other buckets. A common term spans several files.
+        """
+        bucket = F.pmod(F.xxhash64("term"), F.lit(TERM_BUCKETS)).cast("int").alias("bucket")
+
+        def arrange(store: Store) -> Version:
+            order = ["bucket", "term", "doc_id"]
+            arranged = self.postings.select(bucket, "*").repartitionByRange(*order).sortWithinPartitions(*order)
+            return store.write({"postings": arranged})
+
+        postings = self.saved.derived("by-term", arrange).read("postings")
+        wanted = ", ".join(str(number) for (number,) in terms.select(bucket).distinct().collect())
+        return postings.where(f"bucket IN ({wanted})" if wanted else "false").drop("bucket")
+
     def weights(self, weighting: Weighting = "tfidf") -> DataFrame:
         """The postings with their ``df`` and ``weight``: the term-document matrix as a coordinate table."""
         return self.weigh(weight=weighting)

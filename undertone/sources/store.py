@@ -30,6 +30,15 @@ REWRITE_SHARE = 0.25
 # Streams keep this many versions, so a reader has that many batches of time to finish.
 KEPT_VERSIONS = 10
 
+# Updates look up documents and terms that are scattered by hash, so minima and maxima cannot rule out a row group.
+# Bloom filters can. They are sized to their row group, from 1 KiB to 1 MiB.
+LOOKUP_OPTIONS = {
+    "parquet.bloom.filter.enabled#doc_id": "true",
+    "parquet.bloom.filter.enabled#term": "true",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+    "parquet.bloom.filter.candidates.number": "11",
+}
+
 # By store, the folders that this program wrote. No other folder is ever removed.
 _drafted_in_this_run: dict[str, set[str]] = defaultdict(set)
 _published_in_this_run: dict[str, set[str]] = defaultdict(set)
@@ -230,7 +239,7 @@ class Store:
 
     def _write_folder(self, name: str, frame: DataFrame) -> tuple[str, int]:
         folder = f"{self.path}/data/{name}-{uuid4().hex}"
-        frame.write.options(**PARQUET_OPTIONS).parquet(folder)
+        frame.write.options(**PARQUET_OPTIONS, **LOOKUP_OPTIONS).parquet(folder)
         _drafted_in_this_run[self.path].add(folder)
         return folder, self._files.size(folder)
 
