@@ -1,4 +1,5 @@
 import random
+import time
 
 import duckdb
 import pytest
@@ -75,6 +76,15 @@ def test_very_long_lines_and_a_crowd_of_variants(spark):
     assert_rows(cleaned.where("n_removed = 0").select("doc_id"), [(0,), (2,), (3,)])
 
 
+def test_lines_of_millions_of_characters_take_seconds(spark):
+    long = "".join(random.Random(1).choices("abcdefé🙂 ", k=3_000_000))
+    rows = list(enumerate([long, long[:2_000_000] + long[2_000_001:], f"{long}x", f"x{long[1:-1]}y"]))
+    started = time.monotonic()
+    cleaned = remove_repeated_lines(small_table(spark, rows, DOCUMENTS))
+    assert_rows(cleaned.select("doc_id", "n_removed"), [(0, 0), (1, 1), (2, 1), (3, 0)])
+    assert time.monotonic() - started < 60
+
+
 def test_the_corpus_matches_its_sql_without_python(spark, tables):
     cleaned = queries.line_dedup(spark, str(tables))
     assert not any(word in plan_of(cleaned) for word in ("Python", "Arrow", "Cartesian"))

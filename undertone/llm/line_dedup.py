@@ -108,17 +108,30 @@ def _half_keys(line: Column) -> Column:
 def _without_blocks(lines: DataFrame) -> DataFrame:
     """``(place, context, stretch)``: each block of a line, and the hash of the line without it.
 
-    Blocks are laid out on the longer line of a pair; as the shorter one, a line gives up one character less.
-    Their width is the square root of the length, which balances the work here against that of the next step.
+    Blocks are laid out on the longer line of a pair. As the shorter one, a line gives up one character less, and
+    its later blocks start one character earlier. Their width is the square root of the length, and a context is
+    made of the hashes of the other blocks, so the work is linear in the length.
     """
-    roles = lines.select("*", F.length("line").alias("length"), F.explode(F.lit([0, 1])).alias("lacking"))
-    longer = F.col("length") + F.col("lacking")
-    width = F.ceil(F.sqrt(longer)).cast("int")
-    start = F.col("start")
-    taken = F.least(width, longer - start) - F.col("lacking")
-    context = F.xxhash64(longer, start, F.left("line", start), F.substr("line", start + taken + 1))
-    blocks = roles.withColumn("start", F.explode(F.sequence(F.lit(0), longer - 1, width)))
-    return blocks.select("place", context.alias("context"), F.substr("line", start + 1, taken).alias("stretch"))
+    lacking, width, block = F.col("lacking"), F.col("width"), F.col("block")
+    roles = lines.withColumn("lacking", F.explode(F.lit([0, 1]))).withColumn("longer", F.length("line") + lacking)
+    roles = roles.withColumn("width", F.ceil(F.sqrt("longer")).cast("int"))
+
+    def cut(line: Column) -> Column:
+        return F.regexp_extract_all(line, F.concat(F.lit("(?s).{1,"), width.cast("string"), F.lit("}+")), 0)
+
+    def hashes(blocks: Column) -> Column:
+        return F.transform(blocks, lambda one: F.xxhash64(one))
+
+    shifted = F.concat(F.repeat(F.lit(" "), lacking), "line")
+    hashed = roles.withColumn("blocks", cut(F.col("line")))
+    hashed = hashed.withColumns({"leading": hashes(F.col("blocks")), "trailing": hashes(cut(shifted))})
+    others = [F.slice("leading", 1, block), F.slice("trailing", block + 2, width)]
+    taken = F.least(width, F.col("longer") - block * width) - lacking
+    return hashed.withColumn("block", F.explode(F.sequence(F.lit(0), F.size("trailing") - 1))).select(
+        "place",
+        F.xxhash64("longer", block, *others).alias("context"),
+        F.left(F.coalesce(F.get("blocks", block), F.lit("")), taken).alias("stretch"),
+    )
 
 
 def _shared(deletions: DataFrame) -> DataFrame:
