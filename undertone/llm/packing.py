@@ -70,7 +70,11 @@ def pack_pieces(pieces: DataFrame, shards: int, window: int = WINDOW) -> DataFra
     ordered = dealt.repartition("sequence_id").sortWithinPartitions(
         "sequence_id", F.desc("length"), "doc_id", "start", *simple
     )
-    return ordered.mapInArrow(partial(_place, window, shards), StructType(pieces.schema.fields + placement.fields))
+    # ``mapInArrow`` cannot resolve names with dots, so the other columns travel by position.
+    names = ["length" if name.lower() == "length" else f"_{place}" for place, name in enumerate(pieces.columns)]
+    schema = StructType(pieces.toDF(*names).schema.fields + placement.fields)
+    placed = ordered.toDF(*names, "sequence_id").mapInArrow(partial(_place, window, shards), schema)
+    return placed.toDF(*pieces.columns, *placement.names)
 
 
 def assemble_sequences(packed: DataFrame, pad_id: int, window: int = WINDOW) -> DataFrame:
