@@ -10,7 +10,7 @@ from tests.helpers import plan_of, rows
 from tests.llm.samples import DOCUMENTS, ODD_TEXTS
 from undertone.llm import queries
 from undertone.llm.segments import maximal_segments
-from undertone.llm.toxicity import fit_toxicity, score_toxicity
+from undertone.llm.toxicity import ExtremeValues, fit_toxicity, score_toxicity
 from undertone.sources.tables import small_table
 
 LABELS = "doc_id bigint, toxic int"
@@ -71,6 +71,23 @@ def test_clean_odd_and_repeated_rows_get_the_lowest_score(spark, model):
     assert all(0 < row["score"] < 0.1 for row in rows(scored))
 
 
+def test_weak_segments_add_up_and_chance_seldom_does():
+    law, draw = ExtremeValues(rate=0.002, decay=0.7), np.random.default_rng(0)
+    rising = [law.evidence(scores, 1000) for scores in ([], [1.0], [4.0], [4.0] * 2, [4.0] * 5, [5000.0])]
+    assert law.p_value(4.0, 1000) > 0.05 and rising[0] == 0 and rising == sorted(set(rising))
+    by_chance = [law.evidence(draw.exponential(1 / 0.7, draw.poisson(2)).tolist(), 1000) for _ in range(20_000)]
+    assert 0.005 < np.mean(np.expm1(by_chance) > -np.log(0.01)) < 0.02
+
+
+def test_a_rare_kind_of_abuse_is_learned_beside_a_common_one(spark):
+    endings = [" blerg"] * 100 + [" snarfle"] * 4 + [""] * 300
+    documents = small_table(spark, [(at, filler(at, 60) + ending) for at, ending in enumerate(endings)], DOCUMENTS)
+    labels = small_table(spark, [(at, int(bool(ending))) for at, ending in enumerate(endings)], LABELS)
+    unseen = small_table(spark, [(1, f"snarfle {filler(-2, 60)}"), (2, filler(-2, 60))], DOCUMENTS)
+    scored = rows(score_toxicity(unseen, fit_toxicity(documents, labels)))
+    assert sorted((row["doc_id"], row["predicted"]) for row in scored) == [(1, 1), (2, 0)]
+
+
 def test_one_class_alone_finds_no_passage(spark):
     documents = small_table(spark, [(1, "blerg"), (2, "w1")], DOCUMENTS)
     scored = rows(score_toxicity(documents, fit_toxicity(documents, small_table(spark, [(2, 0)], LABELS))))

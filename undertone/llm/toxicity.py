@@ -6,7 +6,8 @@
 3. In clean text of ``n`` words, segments of score ``s`` or more occur ``K n exp(-lambda s)`` times, so the best
    one follows an extreme-value law (Karlin and Altschul 1990). That tells which segments are significant, and
    puts short and long documents on one scale.
-4. The surprise of a document's significant passages is summed, and a logistic curve turns it into a probability.
+4. The best segments of a document are judged together by the law of their sum (Karlin and Altschul 1993), and a
+   logistic curve turns that into a probability.
 
 Both calibrations use scores for which each labelled document was left out of the word counts.
 """
@@ -16,11 +17,12 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, partial
-from math import exp, expm1, log, log1p
+from itertools import accumulate
+from math import exp, expm1, lgamma, log, log1p
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from undertone.llm.batches import slice_bounds, with_summary_columns
@@ -67,9 +69,21 @@ class ExtremeValues:
         return -expm1(-exp(-self.surprise(score, words)))
 
     def evidence(self, scores: list[float], words: int) -> float:
-        """The summed surprise of the significant segments, on a logarithmic scale."""
-        significant = [score for score in scores if self.p_value(score, words) <= SIGNIFICANCE]
-        return log1p(sum(self.surprise(score, words) for score in significant))
+        """How unlikely the best few segments are together, on a logarithmic scale.
+
+        The surprises of the ``r`` best add up to ``x`` or more with a chance near ``exp(-x) x^(r-1) / (r! (r-1)!)``.
+        The most telling ``r`` counts, and each further one that is tried doubles the chance.
+        """
+        if not scores:
+            return 0.0
+        surprises = sorted((self.surprise(score, words) for score in scores), reverse=True)
+        chance = self.p_value(max(scores), words)
+        strongest = -log(chance) if chance else surprises[0]
+        for further, total in enumerate(accumulate(surprise for surprise in surprises if surprise > 0)):
+            # The formula describes the tail, which begins at its peak.
+            total = max(total, further)
+            strongest = max(strongest, total - further * log(2 * total) + lgamma(further + 2) + lgamma(further + 1))
+        return log1p(strongest)
 
 
 @dataclass(frozen=True)
@@ -111,21 +125,22 @@ def fit_toxicity(
     keeps the ``lexicon_size`` strongest terms. Null ids and labels are ignored, and a document with both labels
     is toxic. Copies and near copies count once. Without examples of both classes no passage is ever found, and
     every text gets the same score.
+
+    Toxic examples in which a first lexicon finds no passage are counted again on their own. The terms of a rare
+    language or kind of abuse stand out among these long before they would among all toxic examples.
     """
     with scratch_scope():
         drawn, thinning = _drawn_labels(labels, labels_per_class, doc_id)
         texts = documents.select(named(doc_id).alias("id"), text_or_empty(text).alias("text"))
         examples = materialize(_examples(texts, drawn))
-        counted = examples.mapInArrow(_count_terms, "term string, toxic bigint, clean bigint")
-        counts = materialize(counted.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
-        log_odds, *left_out = _lexicons(counts, lexicon_size)
-        schema = "toxic int, words bigint, scores array<double>"
-        trials = sorted(examples.mapInArrow(partial(_left_out_scores, left_out), schema).collect())
-
-    # The exponential tail is fitted by maximum likelihood, with one segment of score 1 as a prior.
-    chance_scores = [1.0] + [score for trial in trials if not trial.toxic for score in trial.scores]
-    clean_words = 1 + sum(trial.words for trial in trials if not trial.toxic)
-    clean = ExtremeValues(rate=len(chance_scores) / clean_words, decay=len(chance_scores) / sum(chance_scores))
+        counts = _term_counts(examples)
+        _, *left_out = _lexicons(counts, counts.limit(0), lexicon_size)
+        first = ToxicityModel(left_out[1], _clean_law(_trials(examples.where("toxic = 0"), left_out)), 0.0, 0.0)
+        unexplained = score_toxicity(examples.where("toxic = 1"), first).where(F.col("p_value") > SIGNIFICANCE)
+        log_odds, *left_out = _lexicons(counts, _term_counts(unexplained), lexicon_size)
+        trials = _trials(examples, left_out)
+
+    clean = _clean_law(trials)
     evidence = np.array([clean.evidence(trial.scores, trial.words) for trial in trials])
     intercept, slope = _fit_curve(evidence, np.array([trial.toxic for trial in trials]))
     return ToxicityModel(log_odds, clean, intercept + thinning, slope)
@@ -136,7 +151,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text
 
     ``passages`` lists every significant segment of the whole text, from code point ``start`` (counted from 0) up to
     ``stop``. ``p_value`` is that of the best segment. A null or wordless text has no passage, a ``p_value`` of 1
-    and the lowest score.
+    and the lowest score. Several segments can make a text toxic although none of them is significant alone.
     """
     return with_summary_columns(documents, text_or_empty(text), model.judge, SCORES)
 
@@ -186,6 +201,11 @@ def _classes(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array]
             yield from ((toxic, texts[start:stop]) for start, stop in slice_bounds(texts))
 
 
+def _term_counts(examples: DataFrame) -> DataFrame:
+    counted = examples.select("toxic", "text").mapInArrow(_count_terms, "term string, toxic bigint, clean bigint")
+    return materialize(counted.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
+
+
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count the documents that hold each term, so that one repetitive text cannot make a word toxic."""
     for toxic, texts in _classes(batches):
@@ -197,29 +217,55 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(columns, ["term", "toxic", "clean"])
 
 
-def _lexicons(counts: DataFrame, size: int) -> list[dict[str, float]]:
-    """The log-odds of the terms that outweigh the drift: from all counts, without a clean holder, without a toxic."""
+def _lexicons(counts: DataFrame, recounts: DataFrame, size: int) -> list[dict[str, float]]:
+    """The log-odds of the terms that outweigh the drift: from all counts, without a clean holder, without a toxic.
+
+    ``recounts`` are the counts of the unexplained toxic examples alone.
+    """
     toxic_total, clean_total = counts.agg(F.sum("toxic"), F.sum("clean")).first()
     if not toxic_total or not clean_total:
         return [{}, {}, {}]
-    weigh = partial(_log_odds, toxic_total / (toxic_total + clean_total))
-    toxic, clean = F.col("toxic"), F.col("clean")
-    variants = [weigh(toxic, clean), weigh(toxic, F.greatest(clean - 1, F.lit(0))), weigh(toxic - 1, clean)]
-    weighed = counts.where(toxic > 0).select("term", F.array(*variants).alias("weights"))
+    unexplained_total = recounts.agg(F.sum("toxic")).first()[0] or toxic_total
+    weigh = partial(_log_odds, *(total / (total + clean_total) for total in (toxic_total, unexplained_total)))
+    toxic, unexplained, clean = F.col("toxic"), F.col("unexplained"), F.col("clean")
+    variants = [
+        weigh(toxic, unexplained, clean),
+        weigh(toxic, unexplained, F.greatest(clean - 1, F.lit(0))),
+        weigh(toxic - 1, F.greatest(unexplained - 1, F.lit(0)), clean),
+    ]
+    both = counts.where(toxic > 0).join(recounts.select("term", toxic.alias("unexplained")), "term", "left").fillna(0)
+    weighed = both.select("term", F.array(*variants).alias("weights"))
     strength = F.array_max("weights")
     strongest = weighed.where(strength > DRIFT).orderBy(strength.desc(), "term").take(size)
     return [{term: weights[variant] for term, weights in strongest} for variant in range(len(variants))]
 
 
-def _log_odds(toxic_share: float, toxic: Column, clean: Column) -> Column:
+def _log_odds(share: float, unexplained_share: float, toxic: Column, unexplained: Column, clean: Column) -> Column:
     """The posterior log-odds of a term, discounted by the probability that its lean is mere chance."""
-    shares = [(toxic, toxic_share), (clean, 1 - toxic_share)]
-    toxic_rate, clean_rate = (count / share + PRIOR_COUNT for count, share in shares)
+    toxic_rate, clean_rate = toxic / share + PRIOR_COUNT, clean / (1 - share) + PRIOR_COUNT
+    lean = F.greatest(_lean(share, toxic, clean), _lean(unexplained_share, unexplained, clean))
+    return F.log(toxic_rate / clean_rate) / (1 + PRIOR_ODDS_AGAINST * F.exp(-lean))
+
+
+def _lean(share: float, toxic: Column, clean: Column) -> Column:
+    """The log-likelihood ratio for more than ``share`` of a term's holders being toxic; 0 if no more of them are."""
     log_likelihood_ratio = sum(
-        F.when(count > 0, count * F.log(F.try_divide(count, (toxic + clean) * share))).otherwise(0.0)
-        for count, share in shares
+        F.when(count > 0, count * F.log(F.try_divide(count, (toxic + clean) * expected))).otherwise(0.0)
+        for count, expected in [(toxic, share), (clean, 1 - share)]
     )
-    return F.log(toxic_rate / clean_rate) / (1 + PRIOR_ODDS_AGAINST * F.exp(-log_likelihood_ratio))
+    return F.when(toxic > (toxic + clean) * share, log_likelihood_ratio).otherwise(0.0)
+
+
+def _trials(examples: DataFrame, lexicons: list[dict]) -> list[Row]:
+    schema = "toxic int, words bigint, scores array<double>"
+    return sorted(examples.mapInArrow(partial(_left_out_scores, lexicons), schema).collect())
+
+
+def _clean_law(trials: list[Row]) -> ExtremeValues:
+    """Fit the exponential tail by maximum likelihood, with one segment of score 1 as a prior."""
+    chance_scores = [1.0] + [score for trial in trials if not trial.toxic for score in trial.scores]
+    clean_words = 1 + sum(trial.words for trial in trials if not trial.toxic)
+    return ExtremeValues(rate=len(chance_scores) / clean_words, decay=len(chance_scores) / sum(chance_scores))
 
 
 def _left_out_scores(lexicons: list[dict], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
