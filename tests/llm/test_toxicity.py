@@ -2,6 +2,7 @@ import random
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -10,7 +11,7 @@ from tests.helpers import plan_of, rows
 from tests.llm.samples import DOCUMENTS, ODD_TEXTS
 from undertone.llm import queries
 from undertone.llm.segments import maximal_segments
-from undertone.llm.toxicity import ExtremeValues, fit_toxicity, score_toxicity
+from undertone.llm.toxicity import WORD, ExtremeValues, fit_toxicity, score_toxicity, split_words
 from undertone.sources.tables import small_table
 
 LABELS = "doc_id bigint, toxic int"
@@ -38,6 +39,12 @@ def test_the_scan_finds_all_maximal_segments(scores):
     assert maximal_segments(np.array(scores, float)) == best_segments_by_search(scores, 0, len(scores))
 
 
+@given(texts=st.lists(st.text(), min_size=1))
+def test_words_are_those_of_the_pattern(texts):
+    words, offsets = split_words(pa.array(texts))
+    assert [words[start:stop].to_pylist() for start, stop in zip(offsets, offsets[1:])] == [*map(WORD.findall, texts)]
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     texts = [filler(at, 60) + f" {INSULTS[at % 3]}" * (at % 5 == 0) for at in range(400)]

@@ -13,6 +13,7 @@ Both calibrations use scores for which each labelled document was left out of th
 """
 
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -22,10 +23,11 @@ from math import exp, expm1, lgamma, log, log1p
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from undertone.llm.batches import slice_bounds, with_summary_columns
+from undertone.llm.batches import binary_array, buffers_of, slice_bounds, with_summary_columns
 from undertone.llm.columns import named, text_or_empty
 from undertone.llm.fingerprints import sketch
 from undertone.llm.segments import Segment, maximal_segments
@@ -156,6 +158,19 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text
     return with_summary_columns(documents, text_or_empty(text), model.judge, SCORES)
 
 
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The matches of ``WORD`` in all texts, end to end, and the offsets of each text's words among them."""
+    data, offsets = buffers_of(texts)
+    code_points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4")
+    starts_character = (data & 0xC0) != 0x80
+    in_word = _word_characters()[code_points][np.cumsum(starts_character, dtype=np.int32) - 1]
+    continues = np.append(False, in_word)
+    continues[offsets] = False
+    starts_word = in_word & ~continues[:-1]
+    words = binary_array(data[in_word], np.flatnonzero(np.append(starts_word[in_word], True)))
+    return words.cast(pa.large_string()), np.searchsorted(np.flatnonzero(starts_word), offsets)
+
+
 def _terms(word: str) -> list[str]:
     word = word.lower()
     return [word, *(word[:length] + "*" for length in STEM_LENGTHS if length <= len(word))]
@@ -163,14 +178,28 @@ def _terms(word: str) -> list[str]:
 
 def _scan(texts: pa.Array, log_odds: dict[str, float]) -> Iterator[tuple[str, int, list[Segment]]]:
     """Each text with its number of words and its maximal segments. A word scores as its strongest term."""
-
-    @cache
-    def score(word: str) -> float:
-        return max([log_odds.get(term, 0.0) for term in _terms(word)]) - DRIFT
-
-    for text in texts.to_pylist():
-        scores = np.fromiter(map(score, WORD.findall(text)), float)
-        yield text, len(scores), maximal_segments(scores)
+    words, firsts = split_words(texts)
+    words = words.dictionary_encode()
+    lowered = pa.array(map(str.lower, words.dictionary.to_numpy(zero_copy_only=False)), pa.string())
+    known, weights = pa.array(list(log_odds), pa.string()), np.array([*log_odds.values(), 0.0])
+
+    def weigh(terms: pa.Array) -> np.ndarray:
+        return weights[pc.index_in(terms, known).fill_null(-1).to_numpy()]
+
+    strongest, lengths = weigh(lowered), pc.utf8_length(lowered).to_numpy()
+    for length in STEM_LENGTHS:
+        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(lowered, 0, length), "*", "")
+        strongest = np.where(lengths >= length, np.maximum(strongest, weigh(stems)), strongest)
+    scores = strongest[words.indices.to_numpy()] - DRIFT
+    for text, own in zip(texts.to_pylist(), np.split(scores, firsts[1:-1])):
+        yield text, len(own), maximal_segments(own)
+
+
+@cache
+def _word_characters() -> np.ndarray:
+    """By code point, whether ``WORD`` matches it."""
+    characters = np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1")
+    return np.strings.isalnum(characters) | (characters == "_")
 
 
 def _drawn_labels(labels: DataFrame, per_class: int, doc_id: str) -> tuple[DataFrame, float]:
