@@ -1,3 +1,6 @@
+import time
+from pathlib import Path
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -8,11 +11,19 @@ from tests.helpers import assert_rows, plan_of, rows
 from undertone.limits import BROADCAST_BYTES, TASK_ROWS
 from undertone.linalg import panels, products
 from undertone.linalg.arrays import to_matrix
-from undertone.linalg.lanczos import Projection, leading_eigenpairs, panel_width
-from undertone.linalg.panels import Panels
+from undertone.linalg.lanczos import Projection, gram_product, leading_eigenpairs, panel_width
+from undertone.linalg.panels import Panels, Size, open_panels, random_vector
 from undertone.linalg.products import matrix_total, weighted_sums
 from undertone.linalg.sparse import Block, SparseRows
-from undertone.linalg.svd import CONVERGED, Factors, may_lack_repeats, singular_triplets, truncated_svd
+from undertone.linalg.svd import (
+    CONVERGED,
+    Factors,
+    MatrixShape,
+    iterates_on_documents,
+    may_lack_repeats,
+    singular_triplets,
+    truncated_svd,
+)
 from undertone.sources.scratch import materialize
 from undertone.sources.tables import small_table
 
@@ -131,6 +142,45 @@ def test_stored_panels_are_not_shuffled_again(spark):
     assert (tree.count("InMemoryRelation"), tree.count("Exchange")) == (2, 3)
 
 
+def test_sweeps_leave_neither_old_images_nor_shuffle_files_on_disk(spark):
+    matrix = sparse_matrix(60, 50)
+    entries = spark.createDataFrame(entries_of(matrix)).toDF("row", "column", "weight").selectExpr("0 AS group", "*")
+    disks = spark._jsc.sc().env().blockManager().diskBlockManager()
+    folders = [Path(folder.toString()) for folder in disks.localDirs()]
+
+    def start(keys):
+        return keys.withColumn("vector", random_vector(2, 0))
+
+    def sweep(opened: Panels) -> None:
+        opened.sweep(lambda group, held: held[-1:], gram_product, lambda held: held[-1].T @ held[-1])
+
+    def shuffle_files() -> set[Path]:
+        return {file for folder in folders for file in folder.glob("*/shuffle_*.data")}
+
+    with open_panels(entries, [Size(matrix.size, 50)], start, 2, 8) as opened:
+        sweep(opened)
+        earlier = shuffle_files()
+        sweep(opened)
+        sweep(opened)
+        deadline = time.monotonic() + 5
+        while shuffle_files() - earlier and time.monotonic() < deadline:
+            time.sleep(0.05)
+        assert not shuffle_files() - earlier
+        parts = [spark.read.parquet(table.path).select("part").distinct().count() for table in opened._stored]
+        assert parts == [1, 1, 2]
+
+
+def test_narrow_panels_and_bundled_blocks_give_the_same_factors(spark, configure, monkeypatch):
+    monkeypatch.setattr("undertone.linalg.svd.MANY_ENTRIES", 1000)
+    configure({TASK_ROWS.setting: 500})
+    assert_distributed_svd(spark, sparse_matrix(40, 300), 6)
+
+
+def test_a_large_corpus_is_iterated_on_its_terms_even_if_it_has_somewhat_fewer_documents():
+    assert not iterates_on_documents([MatrixShape(terms=300_000, documents=200_000, entries=9_000_000, term_bytes=0)])
+    assert iterates_on_documents([MatrixShape(terms=300_000, documents=2000, entries=9_000_000, term_bytes=0)])
+
+
 def test_loose_and_warm_started_fits_give_the_same_numbers_under_any_limits(spark, configure, monkeypatch):
     before, after = (spark.createDataFrame(entries_of(sparse_matrix(500, 400, seed))) for seed in (0, 1))
 
