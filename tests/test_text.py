@@ -1,4 +1,6 @@
 import duckdb
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.helpers import plan_of, tuples
 from tests.memos import corpus_of
 from undertone.functions.stemming import COMPOUND_SUFFIXES, DERIVED_SUFFIXES, FINAL_SUFFIXES, stem
-from undertone.functions.text import NOT_UNICODE_WORD, normalize
+from undertone.functions.text import NOT_UNICODE_WORD, _slices, normalize
 from undertone.operators import analysis
 from undertone.operators.analysis import Analyzer, english_stop_words, read_stop_words
 from undertone.plans import text_sql
@@ -100,3 +102,18 @@ def test_an_oversized_stop_list_is_refused(memos, monkeypatch):
 
 def test_english_stop_words_are_removed_by_default(spark):
     assert tuples(Analyzer().analyze(corpus_of(spark, {0: "The cats of Rome"}), "text", [])) == [(["cat", "rome"],)]
+
+
+def test_a_batch_is_analysed_in_bounded_slices_with_the_same_result(spark, monkeypatch):
+    texts = [None, "cats and ponies", "", "hopping " * 30, "cats", None, "falling cats falling", "sky"] * 3
+    corpus, analyzer = corpus_of(spark, dict(enumerate(texts))).coalesce(1), Analyzer(["and"])
+
+    def analysed() -> list:
+        return corpus.select("doc_id", F.sort_array(analyzer.counts("text")), analyzer.stems("text")).collect()
+
+    whole = analysed()
+    monkeypatch.setattr("undertone.functions.text.SLICE_BYTES", 20)
+    assert analysed() == whole
+    slices = [piece.to_pylist() for piece in _slices([pa.array(texts)], pc.binary_length)]
+    assert [text for piece in slices for text in piece] == texts
+    assert all(sum(len(text or "") for text in piece[:-1]) < 20 for piece in slices)
