@@ -44,7 +44,7 @@ def fit_topics(index: Index, topics: int, path: str, tolerance: float = TOLERANC
     with scratch_scope(), open_panels(entries, sizes, start, topics, 3 * topics) as panels:
         step, unsettled = partial(_with_probabilities, np.ones(topics)), shape.entries > 0
         while unsettled:
-            totals, changes = panels.sweep(step, _expected_counts, _totals_and_changes, replace=True)[0]
+            totals, changes = panels.advance(step, _expected_counts, _totals_and_changes)[0]
             step, unsettled = partial(_with_probabilities, totals), changes.sum() / 2 > tolerance * totals.sum()
         mixes = panels.row_vectors(step, _mixes).select("key", "vector").toDF("doc_id", "vector")
         tables = {
@@ -88,11 +88,11 @@ def _expected_counts(block: Block, probabilities: np.ndarray) -> np.ndarray:
 
 
 def _with_probabilities(totals: np.ndarray, group: int, panels: list[np.ndarray]) -> list[np.ndarray]:
-    """The latest counts, which are kept to compare the next with, and the probabilities that they give."""
+    """The latest counts, to compare the next with, and the probabilities that they give."""
     return [panels[-1], (panels[-1] + SMOOTHING) / totals]
 
 
 def _totals_and_changes(panels: list[np.ndarray]) -> np.ndarray:
-    stored, counts = panels
-    earlier = stored[:, : counts.shape[1]]
+    swept, counts = panels
+    earlier = swept[:, : counts.shape[1]]
     return np.vstack([(counts + SMOOTHING).sum(axis=0), np.abs(counts - earlier).sum(axis=0)])
