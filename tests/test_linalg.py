@@ -1,4 +1,5 @@
 import time
+from functools import reduce
 from pathlib import Path
 
 import numpy as np
@@ -6,6 +7,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrame
 
 from tests.helpers import assert_rows, plan_of, rows
 from undertone.limits import BROADCAST_BYTES, TASK_ROWS
@@ -24,7 +26,7 @@ from undertone.linalg.svd import (
     singular_triplets,
     truncated_svd,
 )
-from undertone.sources.scratch import materialize
+from undertone.sources.scratch import ScratchTable, materialize
 from undertone.sources.tables import small_table
 
 
@@ -228,3 +230,55 @@ def test_matrix_totals_are_merged_in_a_tree_when_they_are_too_large_to_fetch(spa
     pattern = np.arange(6.0).reshape(2, 3)
     total = matrix_total(spark.range(0, 100, 1, 5), lambda batch: batch["id"].to_numpy().sum() * pattern, (2, 3))
     np.testing.assert_array_equal(total, 4950 * pattern)
+
+
+@pytest.fixture
+def many_slots(configure, monkeypatch):
+    """Limits under which a small matrix has more shards and bundles than the session has cores."""
+    configure({TASK_ROWS.setting: 400})
+    monkeypatch.setattr(panels, "BUNDLE_BYTES", 1000)
+
+
+@pytest.mark.parametrize("shape", [(200, 40), (40, 200)])
+def test_factors_that_are_made_in_waves_are_whole(spark, many_slots, shape):
+    matrix = sparse_matrix(*shape)
+    with truncated_svd(spark.createDataFrame(entries_of(matrix)), 6) as svd:
+        assert len(svd.term_portions) + len(svd.document_portions) > 2
+        sides = (reduce(DataFrame.union, side) for side in (svd.term_portions, svd.document_portions))
+        assert_is_svd(matrix, 6, *arrays_of(Factors(svd.sigma, *sides)))
+
+
+def test_a_restart_removes_old_panels_before_it_has_written_all_new_ones(spark, many_slots, monkeypatch):
+    matrix, old_shards = sparse_matrix(200, 40), []
+    entries = spark.createDataFrame(entries_of(matrix)).toDF("row", "column", "weight").selectExpr("0 AS group", "*")
+    append = ScratchTable.append
+
+    def start(keys):
+        return keys.withColumn("vector", random_vector(2, 0))
+
+    def products_of(held: list[np.ndarray]) -> np.ndarray:
+        return np.hstack(held).T @ np.hstack(held)
+
+    def counting_append(table: ScratchTable, frame: DataFrame) -> None:
+        old_shards.append(spark.read.parquet(opened._stored[0].path).select("slot").distinct().count())
+        append(table, frame)
+
+    monkeypatch.setattr(ScratchTable, "append", counting_append)
+    monkeypatch.setattr(panels, "SHARD_BYTES", 450)
+    with open_panels(entries, [Size(400, 40)], start, 2, 8) as opened:
+        opened.sweep(lambda group, held: held[-1:], gram_product, products_of)
+        first = to_matrix(opened.column_vectors(lambda group, held: held[:1]).toArrow().sort_by("key")["vector"])
+        measured = opened.sweep(lambda group, held: [2 * held[0], held[1]], gram_product, products_of, True)[0]
+    gram = matrix.T @ matrix
+    np.testing.assert_allclose(measured, products_of([2 * first, gram @ first, gram @ gram @ first]))
+    assert old_shards == [2]
+
+
+@pytest.mark.parametrize("distinct, columns, entry_bytes", [(3, 200, 2), (1000, 70_000, 6), (70_001, 1000, 14)])
+def test_stored_sparse_rows_are_compact_and_lose_no_bit(distinct, columns, entry_bytes):
+    places = np.arange(70_001)
+    sparse = SparseRows.of(places % 7, places % columns, np.sqrt(places % distinct))
+    stored = sparse.to_bytes()
+    assert len(stored) < (entry_bytes + 0.2) * len(places)
+    for read, written in zip(SparseRows.from_bytes(stored), sparse):
+        np.testing.assert_array_equal(read, written)

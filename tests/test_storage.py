@@ -1,4 +1,5 @@
 import shutil
+import time
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -111,3 +112,20 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(named) == "hdfs:///checkpoints/undertone"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session_stub("yarn", {}))
+
+
+def test_a_table_saved_in_portions_is_whole_and_leaves_no_shuffle_files(spark, tmp_path):
+    disks = spark._jsc.sc().env().blockManager().diskBlockManager()
+    folders = [Path(folder.toString()) for folder in disks.localDirs()]
+
+    def shuffle_files() -> set[Path]:
+        return {file for folder in folders for file in folder.glob("*/shuffle_*.data")}
+
+    store, earlier, settings = Store(spark, tmp_path), shuffle_files(), spark.conf.getAll
+    store.publish(store.write({"ids": [spark.range(first, first + 5).repartition(3, "id") for first in (0, 5)]}))
+    deadline = time.monotonic() + 5
+    while shuffle_files() - earlier and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert not shuffle_files() - earlier
+    assert spark.conf.getAll == settings
+    assert tuples(store.latest().read("ids")) == [(number,) for number in range(10)]
