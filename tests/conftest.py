@@ -52,6 +52,14 @@ def configure(spark):
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def scratch_bytes(tmp_path, monkeypatch):
+    """Give one test a scratch folder of its own, and a function that measures the tables in it."""
+    folder = tmp_path / "shared"
+    monkeypatch.setattr("undertone.sources.scratch.shared_folder", lambda spark: str(folder))
+    return lambda: sum(file.stat().st_size for file in folder.rglob("*.parquet"))
+
+
 @pytest.fixture
 def tight_limits(configure):
     """Limits so low that a few rows take the paths meant for data that is too large to broadcast."""

@@ -282,3 +282,16 @@ def test_stored_sparse_rows_are_compact_and_lose_no_bit(distinct, columns, entry
     assert len(stored) < (entry_bytes + 0.2) * len(places)
     for read, written in zip(SparseRows.from_bytes(stored), sparse):
         np.testing.assert_array_equal(read, written)
+
+
+def test_the_starting_vectors_are_removed_by_the_first_sweep(spark, scratch_bytes):
+    matrix = sparse_matrix(5, 500)
+    entries = spark.createDataFrame(entries_of(matrix)).toDF("row", "column", "weight").selectExpr("0 AS group", "*")
+
+    def start(keys):
+        return keys.withColumn("vector", random_vector(100, 0))
+
+    with open_panels(entries, [Size(matrix.size, 500)], start, 100, 100) as opened:
+        opened.advance(lambda group, held: held[-1:], gram_product, lambda held: held[-1].sum(0, keepdims=True))
+        assert 8 * 500 * 100 < scratch_bytes() < 1.5 * 8 * 500 * 100
+    assert scratch_bytes() == 0
