@@ -295,3 +295,16 @@ def test_the_starting_vectors_are_removed_by_the_first_sweep(spark, scratch_byte
         opened.advance(lambda group, held: held[-1:], gram_product, lambda held: held[-1].sum(0, keepdims=True))
         assert 8 * 500 * 100 < scratch_bytes() < 1.5 * 8 * 500 * 100
     assert scratch_bytes() == 0
+
+
+@pytest.mark.parametrize("shape, bundle_bytes", [((200, 40), 1 << 20), ((40, 200), 12_000)])
+def test_a_large_factor_is_multiplied_where_it_is_stored(spark, configure, monkeypatch, shape, bundle_bytes):
+    configure({TASK_ROWS.setting: 200})
+    monkeypatch.setattr("undertone.linalg.svd.COPIED_BYTES", 0)
+    monkeypatch.setattr(panels, "BUNDLE_BYTES", bundle_bytes)
+    matrix = sparse_matrix(*shape)
+    with truncated_svd(spark.createDataFrame(entries_of(matrix)), 6) as svd:
+        assert_is_svd(matrix, 6, *arrays_of(svd))
+        for portion in (*svd.term_portions, *svd.document_portions):
+            tree = plan_of(portion).split("\n\n")[0]
+            assert (tree.count("InMemoryRelation"), tree.count("Exchange")) == (1, 1)
