@@ -308,3 +308,8 @@ def test_a_large_factor_is_multiplied_where_it_is_stored(spark, configure, monke
         for portion in (*svd.term_portions, *svd.document_portions):
             tree = plan_of(portion).split("\n\n")[0]
             assert (tree.count("InMemoryRelation"), tree.count("Exchange")) == (1, 1)
+
+
+@pytest.mark.parametrize("terms, documents", [(3_000_000, 500_000), (6_000_000, 1_500_000)])
+def test_long_documents_keep_the_working_vectors_on_their_side_however_many_entries_they_have(terms, documents):
+    assert iterates_on_documents([MatrixShape(terms, documents, entries=280 * documents, term_bytes=0)])
