@@ -24,6 +24,7 @@ from undertone.linalg.svd import (
     iterates_on_documents,
     may_lack_repeats,
     singular_triplets,
+    stored_vectors,
     truncated_svd,
 )
 from undertone.sources.scratch import ScratchTable, materialize
@@ -313,3 +314,21 @@ def test_a_large_factor_is_multiplied_where_it_is_stored(spark, configure, monke
 @pytest.mark.parametrize("terms, documents", [(3_000_000, 500_000), (6_000_000, 1_500_000)])
 def test_long_documents_keep_the_working_vectors_on_their_side_however_many_entries_they_have(terms, documents):
     assert iterates_on_documents([MatrixShape(terms, documents, entries=280 * documents, term_bytes=0)])
+
+
+def test_a_large_converged_fit_stores_fewer_vectors_and_finds_the_same_factors():
+    matrix, rank, width, stored = sparse_matrix(900, 700), 60, 10, []
+
+    class CountingPanels(DensePanels):
+        def sweep(self, *arguments):
+            measured = super().sweep(*arguments)
+            stored.append(sum(panel.shape[1] for panel in self.panels[:-1]))
+            return measured
+
+    capacity = stored_vectors([Size(entries=10**8, columns=10**6)], rank, width, CONVERGED)
+    dense, start = CountingPanels(matrix, width), Projection(700, np.full(width, 700**0.5))
+    (pairs,) = leading_eigenpairs(dense, [start], rank, width, CONVERGED, capacity=capacity)
+    sigma, column_side, row_side = singular_triplets(pairs, by_document=True)
+    whole = np.hstack(dense.panels)
+    assert_is_svd(matrix, rank, sigma, matrix @ (whole @ row_side), whole @ column_side)
+    assert max(stored) < 2.5 * rank
