@@ -14,6 +14,7 @@ from undertone.limits import BROADCAST_BYTES, TASK_ROWS
 from undertone.linalg import panels, products
 from undertone.linalg.arrays import to_matrix
 from undertone.linalg.lanczos import Projection, gram_product, leading_eigenpairs, panel_width
+from undertone.linalg.matrix import BlockedMatrices
 from undertone.linalg.panels import Panels, Size, open_panels, random_vector
 from undertone.linalg.products import matrix_total, weighted_sums
 from undertone.linalg.sparse import Block, SparseRows
@@ -332,3 +333,19 @@ def test_a_large_converged_fit_stores_fewer_vectors_and_finds_the_same_factors()
     whole = np.hstack(dense.panels)
     assert_is_svd(matrix, rank, sigma, matrix @ (whole @ row_side), whole @ column_side)
     assert max(stored) < 2.5 * rank
+
+
+def test_many_blocks_are_packed_in_turns_without_losing_an_entry(spark, monkeypatch):
+    listed, append, packed = entries_of(sparse_matrix(300, 20)), ScratchTable.append, []
+    entries = spark.createDataFrame(listed).toDF("row", "column", "weight").selectExpr("0 AS group", "*")
+
+    def counting_append(table: ScratchTable, frame: DataFrame) -> None:
+        packed.append(table.rows.count())
+        append(table, frame)
+
+    monkeypatch.setattr(ScratchTable, "append", counting_append)
+    matrices = BlockedMatrices(entries, blocks=[18], bundles=[2], shards=[2])
+    weights = [block.by_row.weights for slot in (0, 1) for *_, block in matrices.open_bundle(slot).blocks()]
+    matrices.release()
+    assert packed == [8, 16]
+    np.testing.assert_array_equal(np.sort(np.concatenate(weights)), np.sort(listed["weight"]))
