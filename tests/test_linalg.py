@@ -349,3 +349,14 @@ def test_many_blocks_are_packed_in_turns_without_losing_an_entry(spark, monkeypa
     matrices.release()
     assert packed == [8, 16]
     np.testing.assert_array_equal(np.sort(np.concatenate(weights)), np.sort(listed["weight"]))
+
+
+@pytest.mark.parametrize("shape, frees", [((30, 400), True), ((400, 30), False)])
+def test_what_only_the_document_vectors_need_is_freed_before_the_term_vectors(spark, scratch_bytes, shape, frees):
+    matrix = sparse_matrix(*shape)
+    with truncated_svd(spark.createDataFrame(entries_of(matrix)), 4) as svd:
+        documents, held = spark.createDataFrame(svd.document_vectors.toArrow()), scratch_bytes()
+        svd.release_documents()
+        assert (scratch_bytes() < held) == frees
+        spark.catalog.clearCache()
+        assert_is_svd(matrix, 4, *arrays_of(Factors(svd.sigma, svd.term_vectors, documents)))
