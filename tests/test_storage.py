@@ -129,3 +129,12 @@ def test_a_table_saved_in_portions_is_whole_and_leaves_no_shuffle_files(spark, t
     assert not shuffle_files() - earlier
     assert spark.conf.getAll == settings
     assert tuples(store.latest().read("ids")) == [(number,) for number in range(10)]
+
+
+def test_a_saved_table_is_smaller_than_plain_parquet_and_has_the_same_rows(spark, tmp_path):
+    words = spark.range(0, 20_000, 1, 1).selectExpr("id", "md5(string(id)) AS word")
+    words.write.parquet(str(tmp_path / "plain"))
+    saved = Store(spark, tmp_path / "store").write({"words": words})
+    plain_bytes = sum(file.stat().st_size for file in files_under(tmp_path / "plain"))
+    assert sum(saved.tables["words"].folder_bytes.values()) < 0.7 * plain_bytes
+    assert tuples(saved.read("words")) == tuples(words)
