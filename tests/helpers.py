@@ -1,13 +1,15 @@
 """Comparisons shared by the tests."""
 
+import time
 from collections import defaultdict
-from contextlib import redirect_stdout
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def rows(frame: DataFrame) -> list[dict]:
@@ -56,6 +58,26 @@ def files_under(folder: Path) -> dict[Path, int]:
     return {file: file.stat().st_mtime_ns for file in Path(folder).rglob("*") if file.is_file()}
 
 
+@contextmanager
+def leaving_no_shuffle_over(spark: SparkSession, size: int) -> Iterator[None]:
+    """Fail if the block leaves a shuffle file of more than ``size`` bytes. Spark removes them with a short delay."""
+    disks = spark._jsc.sc().env().blockManager().diskBlockManager()
+    folders = [Path(folder.toString()) for folder in disks.localDirs()]
+
+    def large_files() -> set[Path]:
+        try:
+            return {file for own in folders for file in own.glob("*/shuffle_*.data") if file.stat().st_size > size}
+        except FileNotFoundError:
+            return large_files()
+
+    earlier = large_files()
+    yield
+    deadline = time.monotonic() + 5
+    while large_files() - earlier and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert not large_files() - earlier
+
+
 def open_database(folder: str) -> duckdb.DuckDBPyConnection:
     database = duckdb.connect()
     for file in Path(folder).glob("*.parquet"):

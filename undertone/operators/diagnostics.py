@@ -1,5 +1,6 @@
 """What a fitted model keeps, what it loses, and what its components mean."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,13 +12,17 @@ from undertone.functions import vectors
 from undertone.functions.weights import Weighting
 from undertone.linalg.arrays import to_matrix
 from undertone.linalg.cosines import SCORE_DECIMALS, TIE_SLACK
-from undertone.linalg.products import matrix_total
+from undertone.linalg.products import block_of, matrix_total
 from undertone.operators.index import Index
 from undertone.operators.lexical import document_norms
 from undertone.operators.model import Model
 from undertone.operators.ranking import best_first, top_rows
 from undertone.sources.tables import small_table
 
+# Two models' term vectors are joined in portions of about this size, but in no more portions than this.
+JOINED_BYTES = 512 << 20
+MOST_PORTIONS = 8
+
 
 def spectrum_energy(model: Model, index: Index, weighting: Weighting | None = None) -> DataFrame:
     """``(k, component_share, kept_share)``: the share of the matrix's squared entries that each rank keeps.
@@ -71,10 +76,15 @@ def model_drift(before: Model, after: Model) -> DataFrame:
     """``(angle_no, cosine)`` for the principal angles between two models' term spaces; 1 means unmoved."""
     spark = before.saved.spark
     shared = before.term_vectors.toDF("term", "before").join(after.term_vectors.toDF("term", "after"), "term")
-    overlap = matrix_total(
-        shared.drop("term"),
-        lambda batch: to_matrix(batch["before"]).T @ to_matrix(batch["after"]),
-        (before.rank, after.rank),
+    size = sum(sum(model.saved.tables["term_vectors"].folder_bytes.values()) for model in (before, after))
+    portions = min(math.ceil(size / JOINED_BYTES), MOST_PORTIONS)
+    overlap = sum(
+        matrix_total(
+            shared.where(block_of("term", portions) == portion).drop("term"),
+            lambda batch: to_matrix(batch["before"]).T @ to_matrix(batch["after"]),
+            (before.rank, after.rank),
+        )
+        for portion in range(portions)
     )
     cosines = np.linalg.svd(overlap, compute_uv=False).clip(0, 1).tolist()
     return small_table(spark, enumerate(cosines, 1), "angle_no int, cosine double")
