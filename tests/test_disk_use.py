@@ -5,6 +5,8 @@ import pytest
 from tests.helpers import assert_rows, leaving_no_shuffle_over
 from undertone import Analyzer, build_index, fit_model
 from undertone.operators import diagnostics
+from undertone.operators.neighbours import divide_into_cells
+from undertone.sources.store import Store
 
 
 @pytest.fixture(scope="module")
@@ -28,3 +30,16 @@ def test_drift_is_added_up_over_portions_of_the_terms(spark, model, monkeypatch)
     monkeypatch.setattr(diagnostics, "JOINED_BYTES", 100_000)
     with leaving_no_shuffle_over(spark, 10_000):
         assert_rows(diagnostics.model_drift(model, model), [(angle, 1.0) for angle in range(1, 41)])
+
+
+def test_no_other_copy_of_the_items_is_stored_while_their_cells_are_written(spark, model, scratch_bytes, tmp_path):
+    held = []
+
+    class MeasuringStore(Store):
+        def write(self, *arguments):
+            held.append(scratch_bytes())
+            return super().write(*arguments)
+
+    with leaving_no_shuffle_over(spark, 200_000):
+        cells = divide_into_cells(model.document_vectors, [model.document_vectors], MeasuringStore(spark, tmp_path))
+    assert held == [0, 0] and cells.read("items").count() == 3000
