@@ -2,10 +2,11 @@
 
 import pytest
 
-from tests.helpers import assert_rows, leaving_no_shuffle_over
+from tests.helpers import assert_rows, grouped, leaving_no_shuffle_over
 from undertone import Analyzer, build_index, fit_model
 from undertone.operators import diagnostics
 from undertone.operators.neighbours import divide_into_cells
+from undertone.operators.themes import cluster_documents
 from undertone.sources.store import Store
 
 
@@ -43,3 +44,9 @@ def test_no_other_copy_of_the_items_is_stored_while_their_cells_are_written(spar
     with leaving_no_shuffle_over(spark, 200_000):
         cells = divide_into_cells(model.document_vectors, [model.document_vectors], MeasuringStore(spark, tmp_path))
     assert held == [0, 0] and cells.read("items").count() == 3000
+
+
+def test_clustering_stores_no_copy_of_the_document_vectors(model, scratch_bytes):
+    clusters = grouped(cluster_documents(model, 3), "cluster_id")
+    assert sorted(clusters) == [0, 1, 2] and sum(map(len, clusters.values())) == 3000
+    assert scratch_bytes() == 0

@@ -27,15 +27,17 @@ def cluster_documents(model: Model, clusters: int = 20, seed: int = 0) -> DataFr
     ``distance`` is to the mean of the document's cluster. No cluster is empty unless there are fewer
     distinct vectors than clusters.
     """
-    points = materialize(model.document_vectors.select("doc_id", vectors.unit(F.col("vector")).alias("vector")))
-    placed = points.dropna().withColumn("features", array_to_vector(F.col("vector")))
+    documents, has_direction = model.document_vectors, vectors.norm(F.col("vector")) > 0
+    # K-means caches its own input, so the few other passes scale V as they read it.
+    points = documents.where(has_direction).select("doc_id", vectors.unit(F.col("vector")).alias("vector"))
+    placed = points.withColumn("features", array_to_vector(F.col("vector")))
     if clusters < 2 or placed.isEmpty():
         placed = placed.withColumn("cluster_id", F.lit(0))
     else:
         means = KMeans(k=clusters, maxIter=100, tol=1e-3, seed=seed, predictionCol="cluster_id")
         placed = means.fit(placed).transform(placed)
     measured = _without_empty_clusters(placed, clusters).select("doc_id", "cluster_id", "distance")
-    return measured.unionByName(points.where("vector IS NULL").select("doc_id"), allowMissingColumns=True)
+    return measured.unionByName(documents.where(~has_direction).select("doc_id"), allowMissingColumns=True)
 
 
 def train_classifier(model: Model, labels: DataFrame) -> PipelineModel | None:
