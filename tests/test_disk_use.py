@@ -1,8 +1,9 @@
 """Work on a saved model must not keep further copies of its vectors, or of the matches of its queries."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.helpers import assert_rows, grouped, leaving_no_shuffle_over
+from tests.helpers import assert_rows, grouped, leaving_no_shuffle_over, rows
 from undertone import Analyzer, build_index, fit_model
 from undertone.operators import diagnostics
 from undertone.operators.neighbours import divide_into_cells
@@ -50,3 +51,11 @@ def test_clustering_stores_no_copy_of_the_document_vectors(model, scratch_bytes)
     clusters = grouped(cluster_documents(model, 3), "cluster_id")
     assert sorted(clusters) == [0, 1, 2] and sum(map(len, clusters.values())) == 3000
     assert scratch_bytes() == 0
+
+
+def test_folding_in_shuffles_only_the_term_vectors_that_it_uses(spark, index, model):
+    is_first = F.col("doc_id") == 0
+    with leaving_no_shuffle_over(spark, 20_000):
+        projected = model.project(index.weights().where(is_first), "doc_id")
+        (folded,) = rows(projected)
+    assert folded["vector"] == pytest.approx(model.document_vectors.where(is_first).first().vector, abs=1e-9)
