@@ -3,9 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_rows, grouped, leaving_no_shuffle_over, rows
+from tests.helpers import assert_rows, grouped, leaving_no_shuffle_over, rows, tuples
+from tests.memos import queries_of
 from undertone import Analyzer, build_index, fit_model
 from undertone.operators import diagnostics
+from undertone.operators.lexical import without_shared_term, word_matches
 from undertone.operators.neighbours import divide_into_cells
 from undertone.operators.themes import cluster_documents
 from undertone.sources.store import Store
@@ -23,6 +25,11 @@ def model(index, tmp_path_factory):
     return fit_model(index, 40, tmp_path_factory.mktemp("model"), tolerance=0.5)
 
 
+@pytest.fixture(scope="module")
+def searches(spark):
+    return queries_of(spark, *(f"w{number % 30} w{number}" for number in range(30, 130)), "unknown", None)
+
+
 @pytest.fixture(autouse=True)
 def shuffled_joins(configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
@@ -59,3 +66,11 @@ def test_folding_in_shuffles_only_the_term_vectors_that_it_uses(spark, index, mo
         projected = model.project(index.weights().where(is_first), "doc_id")
         (folded,) = rows(projected)
     assert folded["vector"] == pytest.approx(model.document_vectors.where(is_first).first().vector, abs=1e-9)
+
+
+def test_hits_without_a_shared_term_are_found_without_matching_other_documents(spark, index, searches):
+    hits = searches.select("query_id").crossJoin(spark.range(5).toDF("doc_id"))
+    expected = tuples(hits.join(word_matches(index, searches), ["query_id", "doc_id"], "left_anti"))
+    with leaving_no_shuffle_over(spark, 30_000):
+        unmatched = without_shared_term(hits, index, searches)
+        assert tuples(unmatched) == expected and 10 < len(expected) < hits.count()
