@@ -7,6 +7,7 @@ from tests.helpers import assert_rows, grouped, leaving_no_shuffle_over, rows, t
 from tests.memos import queries_of
 from undertone import Analyzer, build_index, fit_model
 from undertone.operators import diagnostics
+from undertone.operators.hybrid import hybrid_search
 from undertone.operators.lexical import without_shared_term, word_matches
 from undertone.operators.neighbours import divide_into_cells
 from undertone.operators.themes import cluster_documents
@@ -74,3 +75,9 @@ def test_hits_without_a_shared_term_are_found_without_matching_other_documents(s
     with leaving_no_shuffle_over(spark, 30_000):
         unmatched = without_shared_term(hits, index, searches)
         assert tuples(unmatched) == expected and 10 < len(expected) < hits.count()
+
+
+def test_hybrid_search_does_not_keep_the_shuffles_behind_its_keyword_scores(spark, index, model, searches):
+    with leaving_no_shuffle_over(spark, 200_000):
+        hits = hybrid_search(model, index, searches, top=1)
+    assert hits.count() == 100
