@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows, grouped, leaving_no_shuffle_over, rows, tuples
 from tests.memos import queries_of
-from undertone import Analyzer, build_index, fit_model
+from undertone import Analyzer, GroundTruth, build_index, fit_model
 from undertone.operators import diagnostics
-from undertone.operators.hybrid import hybrid_search
+from undertone.operators.hybrid import hybrid_search, rerank
 from undertone.operators.lexical import without_shared_term, word_matches
 from undertone.operators.neighbours import divide_into_cells
 from undertone.operators.themes import cluster_documents
@@ -81,3 +81,9 @@ def test_hybrid_search_does_not_keep_the_shuffles_behind_its_keyword_scores(spar
     with leaving_no_shuffle_over(spark, 200_000):
         hits = hybrid_search(model, index, searches, top=1)
     assert hits.count() == 100
+
+
+def test_reranking_does_not_keep_the_matches_of_other_documents(spark, index, model, searches):
+    truth = GroundTruth(searches, searches.selectExpr("query_id", "-1L AS doc_id"))
+    with leaving_no_shuffle_over(spark, 200_000):
+        assert rerank(model, index, searches, truth, depth=3).count() == 300
