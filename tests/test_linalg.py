@@ -17,7 +17,7 @@ from undertone.linalg.lanczos import Projection, gram_product, leading_eigenpair
 from undertone.linalg.matrix import BlockedMatrices
 from undertone.linalg.panels import Panels, Size, open_panels, random_vector
 from undertone.linalg.products import matrix_total, weighted_sums
-from undertone.linalg.sparse import Block, SparseRows
+from undertone.linalg.sparse import Block, SparseRows, build_block
 from undertone.linalg.svd import (
     CONVERGED,
     Factors,
@@ -360,3 +360,21 @@ def test_what_only_the_document_vectors_need_is_freed_before_the_term_vectors(sp
         assert (scratch_bytes() < held) == frees
         spark.catalog.clearCache()
         assert_is_svd(matrix, 4, *arrays_of(Factors(svd.sigma, svd.term_vectors, documents)))
+
+
+@pytest.mark.parametrize("sides", [("row", "column"), ("column", "row")])
+def test_a_stored_matrix_takes_under_two_bytes_an_entry_and_comes_back_exactly(spark, scratch_bytes, sides):
+    cells = spark.range(600_000).where("pmod(xxhash64(id), 6) = 0")
+    weights = cells.selectExpr("0", "id div 300", "id % 300", "ln(2 + id % 300) * IF(id % 11 = 0, 2, 1)")
+    entries = weights.toDF("group", *sides, "weight")
+    matrices = BlockedMatrices(entries, blocks=[1], bundles=[1], shards=[1])
+    ((*_, block),), size = matrices.open_bundle(0).blocks(), scratch_bytes()
+    matrices.release()
+    np.testing.assert_equal(block, build_block(entries.toArrow())[2])
+    assert size < 2 * entries.count()
+
+
+@pytest.mark.parametrize("last_column", [9, 1 << 61])
+def test_sparse_rows_are_laid_out_by_length_and_column_however_wide_the_numbers(last_column):
+    sparse = SparseRows.of(np.array([0, 1, 0, 0]), np.array([last_column, 5, 2, 7]), np.arange(4.0))
+    assert [part.tolist() for part in sparse] == [[1, 0], [1, 3], [5, 2, 7, last_column], [1, 2, 3, 0]]
