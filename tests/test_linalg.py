@@ -378,3 +378,27 @@ def test_a_stored_matrix_takes_under_two_bytes_an_entry_and_comes_back_exactly(s
 def test_sparse_rows_are_laid_out_by_length_and_column_however_wide_the_numbers(last_column):
     sparse = SparseRows.of(np.array([0, 1, 0, 0]), np.array([last_column, 5, 2, 7]), np.arange(4.0))
     assert [part.tolist() for part in sparse] == [[1, 0], [1, 3], [5, 2, 7, last_column], [1, 2, 3, 0]]
+
+
+def test_a_large_sweep_holds_neither_the_old_image_nor_copies_of_its_panel(spark, scratch_bytes, monkeypatch):
+    matrix, save, writes = sparse_matrix(5, 500), BlockedMatrices.save, []
+    entries = spark.createDataFrame(entries_of(matrix)).toDF("row", "column", "weight").selectExpr("0 AS group", "*")
+
+    def start(keys):
+        return keys.withColumn("vector", random_vector(100, 0))
+
+    def sums_of(held: list[np.ndarray]) -> np.ndarray:
+        return np.hstack(held).sum(0, keepdims=True)
+
+    def watched_save(matrices: BlockedMatrices, frame: DataFrame, *by) -> ScratchTable:
+        writes.append((scratch_bytes(), plan_of(frame).split("\n\n")[0]))
+        return save(matrices, frame, *by)
+
+    monkeypatch.setattr(panels, "SHARD_BYTES", 70_000)
+    with open_panels(entries, [Size(matrix.size, 500)], start, 100, 100) as opened:
+        first = to_matrix(opened.column_vectors(lambda group, held: held).toArrow().sort_by("key")["vector"])
+        monkeypatch.setattr(BlockedMatrices, "save", watched_save)
+        measured = opened.sweep(lambda group, held: [held[0][:, :3], 2 * held[0]], gram_product, sums_of)[0]
+    np.testing.assert_allclose(measured, sums_of([first[:, :3], 2 * first, 2 * matrix.T @ matrix @ first]))
+    assert all(size < 1.5 * first.nbytes for size, _ in writes)
+    assert sum(tree.count("Exchange") - tree.count("InMemoryRelation") for _, tree in writes) == 1
