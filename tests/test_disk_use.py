@@ -1,6 +1,7 @@
 """Work on a saved model must not keep further copies of its vectors, or of the matches of its queries."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows, grouped, leaving_no_shuffle_over, rows, tuples
@@ -87,3 +88,20 @@ def test_reranking_does_not_keep_the_matches_of_other_documents(spark, index, mo
     truth = GroundTruth(searches, searches.selectExpr("query_id", "-1L AS doc_id"))
     with leaving_no_shuffle_over(spark, 200_000):
         assert rerank(model, index, searches, truth, depth=3).count() == 300
+
+
+def test_the_working_copy_of_the_term_vectors_shrinks_as_they_are_saved(index, scratch_bytes, tmp_path, monkeypatch):
+    write, held = DataFrameWriter.parquet, []
+
+    def measuring_write(writer: DataFrameWriter, path: str, *arguments) -> None:
+        if "/term_vectors-" in path:
+            held.append(scratch_bytes())
+        write(writer, path, *arguments)
+
+    whole = fit_model(index, 40, tmp_path / "whole", tolerance=0.5)
+    monkeypatch.setattr("undertone.linalg.panels.SHARD_BYTES", 140_000)
+    monkeypatch.setattr(DataFrameWriter, "parquet", measuring_write)
+    in_portions = fit_model(index, 40, tmp_path / "portions", tolerance=0.5)
+    assert held[-1] < 0.7 * held[0]
+    for saved, expected in zip(*(rows(own.term_vectors.orderBy("term")) for own in (in_portions, whole)), strict=True):
+        assert saved == {"term": expected["term"], "vector": pytest.approx(expected["vector"], abs=1e-9)}
